@@ -1,0 +1,41 @@
+"""DuckDB statements of the storing jobs' reports, over views named after the raw tables."""
+
+from martcraft.operators.quality_sql import MARTS_CTE, QUALITY_REPORT_SQL
+
+_MART_ROWS = """
+    select 0 as pos, 'dim_customers' as "table", (select count(*) from dim_customers) as rows
+    union all select 1, 'dim_sellers', (select count(*) from dim_sellers)
+    union all select 2, 'dim_products', (select count(*) from dim_products)
+    union all select 3, 'fct_orders', (select count(*) from fct_orders)
+    union all select 4, 'fct_order_items', (select count(*) from fct_order_items)
+    union all select 5, 'fct_payments', (select count(*) from fct_payments)
+    union all select 6, 'fct_reviews', (select count(*) from fct_reviews)
+    union all select 7, 'dim_customers_unique', (select count(*) from dim_customers_unique)
+"""
+
+RUN_MODELS_SQL = f"""{MARTS_CTE},
+counts as ({_MART_ROWS})
+select "table", rows from counts order by pos
+"""
+
+SNAPSHOT_MARTS_SQL = RUN_MODELS_SQL
+
+BUILD_MARTS_SQL = f"""
+with report as ({QUALITY_REPORT_SQL}),
+failed as (select "table", count(*) filter (where not passed) as failed_checks from report group by 1),
+counts as (
+    {RUN_MODELS_SQL.replace("order by pos", "")}
+    union all select 'category_lookup', (select count(*) from category_lookup)
+)
+select c."table", c.rows, coalesce(f.failed_checks, 0) as failed_checks
+from counts c left join failed f on c."table" = f."table"
+"""
+
+STORE_CATEGORY_LOOKUP_SQL = "select product_category_raw, category_clean, category_group from category_lookup"
+
+REVENUE_BY_GROUP_SQL = f"""{MARTS_CTE}
+select p.category_group, count(distinct i.order_id) as orders, sum(i.item_total) as revenue
+from fct_order_items i join dim_products p on i.product_id = p.product_id
+group by p.category_group
+order by revenue desc, p.category_group
+"""
