@@ -239,3 +239,45 @@ def mart_totals_reconciliation(
         ),
         F.count_if((src == "payments") & ~m).alias("unmatched_payment_rows"),
     )
+
+
+def monthly_delivery_trend(delivered: DataFrame) -> DataFrame:
+    """Delivery performance per purchase month: volume, on-time rate, mean days, late orders."""
+    return (
+        delivered.groupBy(month_start("order_purchase_ts").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            rate("delivered_on_time").alias("on_time_rate"),
+            F.avg("days_to_delivery").alias("avg_days"),
+            F.count_if(F.col("days_late_vs_estimate") > 0).alias("late_orders"),
+        )
+        .orderBy("month")
+    )
+
+
+def seller_delivery_scorecard(
+    fct_order_items: DataFrame, delivered: DataFrame, dim_sellers: DataFrame
+) -> DataFrame:
+    """Delivery performance of every seller with delivered orders, weighted by line.
+
+    Lines pair with delivered orders (repeated lines count twice); the per-seller
+    aggregate is computed before the seller's state is attached, so the join
+    only sees one row per seller.
+    """
+    d = delivered.select("order_id", "delivered_on_time", "days_to_delivery")
+    per_seller = (
+        fct_order_items.select("order_id", "seller_id")
+        .join(d, "order_id", "inner")
+        .where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("line_rows"),
+            rate("delivered_on_time").alias("on_time_rate"),
+            F.avg("days_to_delivery").alias("avg_days"),
+        )
+    )
+    states = dim_sellers.select("seller_id", "seller_state")
+    return per_seller.join(states, "seller_id", "left").select(
+        "seller_id", "seller_state", "orders", "line_rows", "on_time_rate", "avg_days"
+    )

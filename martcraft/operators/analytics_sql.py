@@ -143,3 +143,22 @@ select (select coalesce(sum(item_count), 0) from fct_orders) as item_count_total
        (select coalesce(sum(payment_value), 0) from pays where matched) as payment_value_matched,
        (select count(*) from pays where not coalesce(matched, false)) as unmatched_payment_rows
 """
+
+MONTHLY_DELIVERY_TREND_SQL = f"""
+with delivered as ({DELIVERED_ORDERS_SQL})
+select cast(date_trunc('month', order_purchase_ts) as date) as month, count(*) as orders,
+       avg(cast(delivered_on_time as double)) as on_time_rate, avg(days_to_delivery) as avg_days,
+       count(*) filter (where days_late_vs_estimate > 0) as late_orders
+from delivered group by 1 order by 1
+"""
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL})
+select i.seller_id, s.seller_state, count(distinct i.order_id) as orders, count(*) as line_rows,
+       avg(cast(d.delivered_on_time as double)) as on_time_rate, avg(d.days_to_delivery) as avg_days
+from fct_order_items i
+join delivered d on i.order_id = d.order_id
+left join merchants s on i.seller_id = s.seller_id
+where i.seller_id is not null
+group by i.seller_id, s.seller_state
+"""

@@ -201,6 +201,15 @@ def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return A.mart_totals_reconciliation(m.fct_orders, m.fct_order_items, m.fct_payments, m.orders)
 
 
+def monthly_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.monthly_delivery_trend(_m(spark, root).delivered_orders)
+
+
+def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return A.seller_delivery_scorecard(m.fct_order_items, m.delivered_orders, m.dim_sellers)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""

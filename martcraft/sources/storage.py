@@ -126,8 +126,10 @@ def write_jdbc_table(
     )
 
 
-def _text_split_predicates(column: str, bounds: Sequence[str]) -> list[str]:
+def _text_split_predicates(column: str, bounds: Sequence[str], compare_as: str | None = None) -> list[str]:
     quoted = '"' + column.replace('"', '""') + '"'
+    if compare_as:
+        quoted = f"CAST({quoted} AS {compare_as})"
     lits = ["'" + b.replace("'", "''") + "'" for b in bounds]
     preds = [f"{quoted} < {lits[0]} OR {quoted} IS NULL"]
     preds += [f"{quoted} >= {lo} AND {quoted} < {hi}" for lo, hi in zip(lits, lits[1:])]
@@ -150,6 +152,7 @@ def read_jdbc_table(
     num_partitions: int = 4,
     bounds: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
+    compare_as: str | None = None,
 ) -> DataFrame:
     """Read a whole table from a database schema, in parallel when a split column is given.
 
@@ -157,6 +160,9 @@ def read_jdbc_table(
     partitioning between the column's minimum and maximum.  A text column is split
     by range predicates at ``bounds`` (default: the hexadecimal digit space);
     the first range also takes NULLs, so every row is read exactly once.
+    ``compare_as`` casts the text column inside the predicates (for example
+    ``VARCHAR(128)`` where the stored text type cannot be compared directly);
+    every predicate uses the same cast, so each row still matches exactly one.
     """
     props = dict(properties or {})
     fq = _qualified(schema, table)
@@ -188,7 +194,9 @@ def read_jdbc_table(
             .option("numPartitions", num_partitions)
             .load()
         )
-    preds = _text_split_predicates(partition_column, list(bounds or _default_text_bounds(num_partitions)))
+    preds = _text_split_predicates(
+        partition_column, list(bounds or _default_text_bounds(num_partitions)), compare_as
+    )
     jprops = dict(props)
     return spark.read.jdbc(url, fq, predicates=preds, properties=jprops)
 
