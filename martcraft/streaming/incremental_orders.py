@@ -96,8 +96,12 @@ def upsert_batch(
     ).persist()
     try:
         for source, schema in SOURCES.items():
-            rows = tagged.where(F.col("_source") == source).select(
-                *[f.name for f in schema.fields], "bucket", "batch"
+            # Rebalance groups each bucket's rows into few files; adaptive
+            # execution still splits a bucket that turns out skewed.
+            rows = (
+                tagged.where(F.col("_source") == source)
+                .select(*[f.name for f in schema.fields], "bucket", "batch")
+                .hint("rebalance", "bucket")
             )
             (
                 rows.write.mode("overwrite")
@@ -110,7 +114,7 @@ def upsert_batch(
         tagged.unpersist()
     if not buckets:
         return
-    rebuilt = rebuild_buckets(spark, history_path, buckets, num_buckets)
+    rebuilt = rebuild_buckets(spark, history_path, buckets, num_buckets).hint("rebalance", "bucket")
     (
         rebuilt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

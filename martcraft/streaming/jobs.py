@@ -23,10 +23,10 @@ def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
         table_path(root, "purchases"),
         table_path(root, "order_payments"),
         checkpoint_location=f"{work}/checkpoint",
-        deltas_path=f"{work}/deltas",
+        contributions_path=f"{work}/contributions",
     )
     q.awaitTermination()
-    return MR.read_monthly_revenue(spark, f"{work}/deltas")
+    return MR.read_monthly_revenue(spark, f"{work}/contributions")
 
 
 def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:

@@ -1,113 +1,58 @@
 """Monthly non-canceled orders and payment revenue, kept current from two streams.
 
 Orders and payments arrive as separate streams, in any order: a payment may land
-before its order, and late orders land long after newer ones.  Both streams are
-unioned and grouped by ``order_id``; a per-order state step remembers the order's
-purchase month, whether it counts (purchase time known, status not canceled) and
-how much has been paid so far.  Whenever that changes it emits signed *deltas*
-``(month, orders, revenue_cents)``: a payment adds to its order's month once the
-order is known, and an order that arrives (or arrives again with new values)
-first retracts its previous contribution and then adds the new one.
-
-The deltas go to an append-only Parquet sink, whose commit log makes each trigger
-land exactly once, and the state and offsets live in the checkpoint folder, so a
-restart neither loses nor double-counts rows.  The monthly table is the sum of
-the deltas per month -- a small aggregate over an append-only log -- and equals
-the batch ``monthly_revenue`` over all rows seen so far.  Money is carried as
-integer cents so every sum is exact.
+before its order, and late orders land long after newer ones.  Each order that
+counts (purchase time known, status not canceled) contributes one order to its
+purchase month, and every payment of such an order contributes its value to the
+same month.  That is a stream-stream inner join on ``order_id`` -- Spark keeps
+both sides in its state store, so whichever side comes second still finds its
+partner -- unioned with the counted orders themselves.  The contributions go to
+an append-only Parquet sink whose commit log lands each trigger exactly once,
+while offsets and join state live in the checkpoint folder, so a restart neither
+loses nor double-counts rows.
+
+The monthly table is the sum of the contributions per month: a small aggregate
+over an append-only log, equal to the batch ``monthly_revenue`` over all rows seen
+so far.  Money is carried as integer cents so every sum is exact.  Everything
+runs in the JVM; there is no Python in the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martcraft.functions import month_start
 from martcraft.schemas import ORDERS, PAYMENTS
 from martcraft.streaming.sources import read_stream
 
-CHANGE_SCHEMA = "order_id string, kind string, month date, counts boolean, cents long"
-STATE_SCHEMA = "known boolean, month date, counts boolean, paid long"
-DELTA_SCHEMA = "month date, orders long, revenue_cents long"
-
-
-def order_changes(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Orders and payments as one stream of per-order changes."""
-    o = orders.select(
-        "order_id",
-        F.lit("order").alias("kind"),
-        month_start("order_purchase_ts").alias("month"),
-        (
-            F.col("order_purchase_ts").isNotNull()
-            & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
-        ).alias("counts"),
-        F.lit(None).cast("long").alias("cents"),
-    )
-    p = payments.select(
-        "order_id",
-        F.lit("payment").alias("kind"),
-        F.lit(None).cast("date").alias("month"),
-        F.lit(None).cast("boolean").alias("counts"),
+CONTRIBUTION_SCHEMA = "month date, orders long, revenue_cents long"
+
+
+def counted_orders(orders: DataFrame) -> DataFrame:
+    """Orders that count toward monthly revenue, with their purchase month."""
+    return orders.where(
+        F.col("order_purchase_ts").isNotNull()
+        & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
+    ).select("order_id", month_start("order_purchase_ts").alias("month"))
+
+
+def monthly_contributions(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One +1 row per counted order and one cents row per payment of a counted order."""
+    counted = counted_orders(orders)
+    pays = payments.select(
+        F.col("order_id").alias("paid_order_id"),
         (F.col("payment_value") * 100).cast("long").alias("cents"),
     )
-    return o.unionByName(p)
-
-
-def _order_step(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one order's new rows into its state and emit the monthly deltas."""
-    if state.exists:
-        known, month, counts, paid = state.get
-    else:
-        known, month, counts, paid = False, None, False, 0
-    old = (month, counts) if known else None
-    paid_before = paid
-    latest_order = None
-    for pdf in batches:
-        pays = pdf[pdf["kind"] == "payment"]
-        if len(pays):
-            paid += int(pays["cents"].fillna(0).sum())
-        orders = pdf[pdf["kind"] == "order"]
-        if len(orders):
-            # Several versions of one order in one trigger: keep a deterministic one.
-            pick = orders.sort_values(["month", "counts"], na_position="first").iloc[-1]
-            latest_order = (pick["month"], bool(pick["counts"]))
-    deltas: dict = {}
-
-    def add(m, n, cents):
-        o, c = deltas.get(m, (0, 0))
-        deltas[m] = (o + n, c + cents)
-
-    if latest_order is not None:
-        if old is not None and old[1]:
-            add(old[0], -1, -paid_before)
-        known, (month, counts) = True, latest_order
-        if counts:
-            add(month, 1, paid)
-    elif known and counts and paid != paid_before:
-        add(month, 0, paid - paid_before)
-    state.update((known, month, counts, paid))
-    rows = [(m, n, c) for m, (n, c) in deltas.items() if n or c]
-    if rows:
-        yield pd.DataFrame(rows, columns=["month", "orders", "revenue_cents"])
-
-
-def monthly_revenue_deltas(changes: DataFrame) -> DataFrame:
-    """Per-order state step over the change stream, emitting signed monthly deltas."""
-    return changes.groupBy("order_id").applyInPandasWithState(
-        _order_step,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    paid = counted.join(pays, F.col("order_id") == F.col("paid_order_id"), "inner").select(
+        "month", F.lit(0).cast("long").alias("orders"), F.col("cents").alias("revenue_cents")
+    )
+    placed = counted.select(
+        "month", F.lit(1).cast("long").alias("orders"), F.lit(0).cast("long").alias("revenue_cents")
     )
+    return placed.unionByName(paid)
 
 
 def start_monthly_revenue_stream(
@@ -115,28 +60,28 @@ def start_monthly_revenue_stream(
     orders_path: str,
     payments_path: str,
     checkpoint_location: str,
-    deltas_path: str,
+    contributions_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that appends monthly deltas under ``deltas_path``."""
+    """Start the stream that appends monthly contributions under ``contributions_path``."""
     orders = read_stream(spark, orders_path, ORDERS, max_files_per_trigger)
     payments = read_stream(spark, payments_path, PAYMENTS, max_files_per_trigger)
-    deltas = monthly_revenue_deltas(order_changes(orders, payments))
     writer = (
-        deltas.writeStream.outputMode("append")
+        monthly_contributions(orders, payments)
+        .writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint_location)
-        .option("path", deltas_path)
+        .option("path", contributions_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def monthly_revenue_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Net orders and revenue per month; months without a counted order are absent."""
+def monthly_revenue_from_contributions(contributions: DataFrame) -> DataFrame:
+    """Orders and revenue per month with at least one counted order, ascending."""
     return (
-        deltas.groupBy("month")
+        contributions.groupBy("month")
         .agg(F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("cents"))
         .where(F.col("orders") > 0)
         .select(
@@ -148,10 +93,10 @@ def monthly_revenue_from_deltas(deltas: DataFrame) -> DataFrame:
     )
 
 
-def read_monthly_revenue(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The current monthly table from the delta log."""
+def read_monthly_revenue(spark: SparkSession, contributions_path: str) -> DataFrame:
+    """The current monthly table from the contribution log."""
     try:
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
+        log = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contributions_path)
     except AnalysisException:
-        deltas = spark.createDataFrame([], DELTA_SCHEMA)
-    return monthly_revenue_from_deltas(deltas)
+        log = spark.createDataFrame([], CONTRIBUTION_SCHEMA)
+    return monthly_revenue_from_contributions(log)
