@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BAND_ROWS = 200_000
 DEFAULT_ACCURACY = 10_000
-_MAX_ROUNDS = 12
+_MAX_ROUNDS = 16
+_MAX_ACCURACY = 2_147_483_647
 
 
 def _in_band(c: Column, lo, hi) -> Column:
@@ -30,24 +31,22 @@ def _in_band(c: Column, lo, hi) -> Column:
     return cond
 
 
-def exact_order_statistics(
-    df: DataFrame,
-    column: str,
-    ranks: list[int],
-    max_band_rows: int = DEFAULT_MAX_BAND_ROWS,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> list:
-    """Values at the given 0-based ranks of the ascending non-NULL ``column``.
+def _clusters(ranks: list[int], gap: int = 2) -> list[list[int]]:
+    """Group sorted ranks so each group can share one narrowing band."""
+    groups: list[list[int]] = []
+    for k in ranks:
+        if groups and k - groups[-1][-1] <= gap:
+            groups[-1].append(k)
+        else:
+            groups.append([k])
+    return groups
 
-    ``ranks`` must lie in ``[0, n)``.  Equal values are handled: a band whose
-    bounds are equal resolves at once.
-    """
-    if not ranks:
-        return []
-    c = F.col(column)
+
+def _select(df: DataFrame, c: Column, ranks: list[int], n: int, max_band_rows: int, accuracy: int) -> list:
+    """Values at nearby ``ranks`` by narrowing one value band around them."""
     lo = hi = None
     below = 0  # non-NULL values strictly below lo
-    band_rows = df.where(c.isNotNull()).count()
+    band_rows = n
     for _ in range(_MAX_ROUNDS):
         targets = [k - below for k in ranks]
         if lo is not None and lo == hi:
@@ -69,16 +68,41 @@ def exact_order_statistics(
         ).first()
         under, inside = counts["under"], counts["inside"]
         holds = all(under <= t < under + inside for t in targets)
-        if holds and inside < band_rows:
+        if holds and (inside < band_rows or new_lo == new_hi):
             lo, hi = new_lo, new_hi
             below += under
             band_rows = inside
-        else:
+        elif accuracy < _MAX_ACCURACY:
             # The sketch missed its bound or made no progress: sharpen it.
-            accuracy *= 10
+            accuracy = min(accuracy * 10, _MAX_ACCURACY)
+        else:
+            break
     raise RuntimeError("exact order statistic did not converge")
 
 
+def exact_order_statistics(
+    df: DataFrame,
+    column: str,
+    ranks: list[int],
+    max_band_rows: int = DEFAULT_MAX_BAND_ROWS,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> list:
+    """Values at the given 0-based ranks of the ascending non-NULL ``column``.
+
+    ``ranks`` must lie in ``[0, n)``.  Adjacent ranks (a median's two middle
+    values) share one narrowing; distant ranks are found separately.  Equal values
+    are handled: a band whose bounds are equal resolves at once.
+    """
+    if not ranks:
+        return []
+    c = F.col(column)
+    n = df.where(c.isNotNull()).count()
+    found: dict[int, object] = {}
+    for group in _clusters(sorted(set(ranks))):
+        found.update(zip(group, _select(df, c, group, n, max_band_rows, accuracy)))
+    return [found[k] for k in ranks]
+
+
 def exact_median(df: DataFrame, column: str, reuse: bool = True):
     """Exact median of the non-NULL values (mean of the two middle values for an
     even count); ``None`` when there are none.
