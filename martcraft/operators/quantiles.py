@@ -86,17 +86,19 @@ def exact_order_statistics(
     ranks: list[int],
     max_band_rows: int = DEFAULT_MAX_BAND_ROWS,
     accuracy: int = DEFAULT_ACCURACY,
+    n: int | None = None,
 ) -> list:
     """Values at the given 0-based ranks of the ascending non-NULL ``column``.
 
-    ``ranks`` must lie in ``[0, n)``.  Adjacent ranks (a median's two middle
+    ``ranks`` must lie in ``[0, n)``; pass ``n``, the non-NULL count, if it is
+    already known.  Adjacent ranks (a median's two middle
     values) share one narrowing; distant ranks are found separately.  Equal values
     are handled: a band whose bounds are equal resolves at once.
     """
     if not ranks:
         return []
     c = F.col(column)
-    n = df.where(c.isNotNull()).count()
+    n = df.where(c.isNotNull()).count() if n is None else n
     found: dict[int, object] = {}
     for group in _clusters(sorted(set(ranks))):
         found.update(zip(group, _select(df, c, group, n, max_band_rows, accuracy)))
@@ -119,8 +121,8 @@ def exact_median(df: DataFrame, column: str, reuse: bool = True):
         if n == 0:
             return None
         if n % 2:
-            return float(exact_order_statistics(values, "v", [n // 2])[0])
-        a, b = exact_order_statistics(values, "v", [n // 2 - 1, n // 2])
+            return float(exact_order_statistics(values, "v", [n // 2], n=n)[0])
+        a, b = exact_order_statistics(values, "v", [n // 2 - 1, n // 2], n=n)
         return (float(a) + float(b)) / 2.0
     finally:
         if reuse:

@@ -48,8 +48,17 @@ def store_marts(models: MartSet, location: str | None = None) -> dict[str, DataF
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    counts = [(name, i, df.count()) for i, (name, df) in enumerate(tables.items())]
-    return spark.createDataFrame(counts, "table string, position int, rows bigint")
+    """``(table, position, rows)`` for every table, counted in a single job."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(i).alias("position"), "rows"
+        )
+        for i, (name, df) in enumerate(tables.items())
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def run_models(spark: SparkSession, raw_root: str, location: str | None = None) -> DataFrame:
