@@ -281,3 +281,88 @@ def seller_delivery_scorecard(
     return per_seller.join(states, "seller_id", "left").select(
         "seller_id", "seller_state", "orders", "line_rows", "on_time_rate", "avg_days"
     )
+
+
+def freight_share_by_state(fct_order_items: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Freight against line value per purchase month and customer state.
+
+    Lines pair with their buyer record through the order's ``customer_id``; lines
+    with no purchase time or no known state drop.  ``freight_share`` is freight
+    over price plus freight, NULL when both sum to 0.
+    """
+    states = dim_customers.select("customer_id", "customer_state")
+    j = fct_order_items.select(
+        "order_id", "customer_id", "order_purchase_ts", "price", "freight_value"
+    ).join(states, "customer_id", "inner")
+    agg = (
+        j.where(F.col("order_purchase_ts").isNotNull() & F.col("customer_state").isNotNull())
+        .groupBy(month_start("order_purchase_ts").alias("month"), "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(22,2)").alias("price_total"),
+            F.coalesce(F.sum("freight_value"), F.lit(0)).cast("decimal(22,2)").alias("freight_total"),
+        )
+    )
+    denominator = F.col("price_total").cast("double") + F.col("freight_total").cast("double")
+    return agg.withColumn(
+        "freight_share", F.try_divide(F.col("freight_total").cast("double"), denominator)
+    )
+
+
+def category_delivery_lateness(
+    fct_order_items: DataFrame, delivered: DataFrame, dim_products: DataFrame
+) -> DataFrame:
+    """Delivery performance per product category group, weighted by line.
+
+    Lines pair with delivered orders and with their product (unknown products
+    drop).  ``late_line_share`` is the share of lines with a known lateness that
+    arrived after the estimate; ``avg_days_late`` averages lateness over lines
+    with a known lateness (negative means early).
+    """
+    d = delivered.select("order_id", "delivered_on_time", "days_late_vs_estimate")
+    p = dim_products.select("product_id", "category_group")
+    j = (
+        fct_order_items.select("order_id", "product_id")
+        .join(d, "order_id", "inner")
+        .join(p, "product_id", "inner")
+    )
+    late = F.col("days_late_vs_estimate")
+    return j.groupBy("category_group").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        rate("delivered_on_time").alias("on_time_rate"),
+        F.avg(late).alias("avg_days_late"),
+        F.try_divide(F.count_if(late > 0).cast("double"), F.count(late).cast("double")).alias(
+            "late_line_share"
+        ),
+    )
+
+
+def installment_plan_mix(fct_payments: DataFrame) -> DataFrame:
+    """Payments, orders and value per installment count (NULL is its own group)."""
+    return fct_payments.groupBy("payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").alias("total_value"),
+        F.avg(F.col("payment_value").cast("double")).alias("avg_value"),
+    )
+
+
+def review_text_by_score(reviews: DataFrame) -> DataFrame:
+    """Per review score (NULL its own group): reviews, reviews with a message, and the
+    mean message length in characters and in words, over whole messages.
+
+    A message counts when it has a non-blank character; words are runs of
+    non-space characters.  Reads the raw review table, which keeps the message.
+    """
+    msg = F.col("review_comment_message")
+    stripped = F.regexp_replace(msg, r"^\s+|\s+$", "")
+    has = msg.isNotNull() & (F.length(stripped) > 0)
+    words = F.size(F.split(stripped, r"\s+"))
+    return reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(has).alias("messages"),
+        F.avg(F.when(has, F.length(msg))).alias("avg_message_chars"),
+        F.avg(F.when(has, words)).alias("avg_message_words"),
+    )

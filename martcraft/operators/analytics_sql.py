@@ -162,3 +162,53 @@ left join merchants s on i.seller_id = s.seller_id
 where i.seller_id is not null
 group by i.seller_id, s.seller_state
 """
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
+agg as (
+    select cast(date_trunc('month', i.order_purchase_ts) as date) as month, c.customer_state,
+           count(*) as lines, count(distinct i.order_id) as orders,
+           coalesce(sum(i.price), 0) as price_total, coalesce(sum(i.freight_value), 0) as freight_total
+    from fct_order_items i join shoppers c on i.customer_id = c.customer_id
+    where i.order_purchase_ts is not null and c.customer_state is not null
+    group by 1, 2
+)
+select *, cast(freight_total as double) / nullif(cast(price_total as double) + cast(freight_total as double), 0)
+          as freight_share
+from agg
+"""
+
+CATEGORY_DELIVERY_LATENESS_SQL = f"""
+with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
+dim_products as ({DIM_PRODUCTS_SQL})
+select p.category_group, count(*) as lines, count(distinct i.order_id) as orders,
+       avg(cast(d.delivered_on_time as double)) as on_time_rate,
+       avg(d.days_late_vs_estimate) as avg_days_late,
+       count(*) filter (where d.days_late_vs_estimate > 0) * 1.0
+           / nullif(count(d.days_late_vs_estimate), 0) as late_line_share
+from fct_order_items i
+join delivered d on i.order_id = d.order_id
+join dim_products p on i.product_id = p.product_id
+group by 1
+"""
+
+INSTALLMENT_PLAN_MIX_SQL = f"""
+with fct_payments as ({FCT_PAYMENTS_SQL})
+select payment_installments, count(*) as payments, count(distinct order_id) as orders,
+       sum(payment_value) as total_value, avg(cast(payment_value as double)) as avg_value
+from fct_payments group by 1
+"""
+
+REVIEW_TEXT_BY_SCORE_SQL = r"""
+with r as (
+    select review_score, review_comment_message as msg,
+           regexp_replace(review_comment_message, '^\s+|\s+$', '', 'g') as stripped
+    from order_reviews
+)
+select review_score, count(*) as reviews,
+       count(*) filter (where length(stripped) > 0) as messages,
+       avg(length(msg)) filter (where length(stripped) > 0) as avg_message_chars,
+       avg(len(string_split_regex(stripped, '\s+'))) filter (where length(stripped) > 0)
+           as avg_message_words
+from r group by 1
+"""

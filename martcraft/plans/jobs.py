@@ -210,6 +210,24 @@ def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_delivery_scorecard(m.fct_order_items, m.delivered_orders, m.dim_sellers)
 
 
+def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return A.freight_share_by_state(m.fct_order_items, m.dim_customers)
+
+
+def category_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return A.category_delivery_lateness(m.fct_order_items, m.delivered_orders, m.dim_products)
+
+
+def installment_plan_mix(spark: SparkSession, root: str) -> DataFrame:
+    return A.installment_plan_mix(_m(spark, root).fct_payments)
+
+
+def review_text_by_score(spark: SparkSession, root: str) -> DataFrame:
+    return A.review_text_by_score(_m(spark, root).raw("order_reviews"))
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""

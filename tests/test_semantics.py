@@ -117,3 +117,23 @@ def test_marts_do_not_depend_on_partitioning(spark):
     m2 = MartSet(spark, raw={**{t: m.raw(t) for t in ("shoppers", "merchants", "product_catalog", "category_lookup")}, **raw})
     assert m.fct_orders.exceptAll(m2.fct_orders).count() == 0
     assert m2.fct_orders.exceptAll(m.fct_orders).count() == 0
+
+
+def test_review_text_counts_whole_messages(spark):
+    from martcraft.operators.analytics import review_text_by_score
+    from martcraft.schemas import RAW_REVIEWS
+
+    # Messages made up for the test: leading line break, blank-only, emoji, long text.
+    long_text = "muito bom " * 2000
+    rows = [
+        ("r1", "o1", 5, None, "\nchegou rápido 👍", ts(1, 1), None),
+        ("r2", "o2", 5, None, " \t\r\n ", ts(1, 1), None),
+        ("r3", "o3", 5, None, long_text, ts(1, 1), None),
+        ("r4", "o4", 1, None, None, ts(1, 1), None),
+    ]
+    out = {r["review_score"]: r for r in review_text_by_score(spark.createDataFrame(rows, RAW_REVIEWS)).collect()}
+    five = out[5]
+    assert five["reviews"] == 3 and five["messages"] == 2
+    assert five["avg_message_words"] == (3 + 4000) / 2
+    assert five["avg_message_chars"] == (len("\nchegou rápido 👍") + len(long_text)) / 2
+    assert out[1]["messages"] == 0 and out[1]["avg_message_words"] is None
