@@ -12,6 +12,7 @@ is a distributed aggregate; only its small result reaches the caller.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,12 +178,25 @@ def _delivery_kpi_aggregates(median: F.Column) -> list[F.Column]:
 def delivery_kpis(delivered: DataFrame) -> DataFrame:
     """Delivery headline figures with the exact median of delivery days.
 
-    A NULL lateness (no estimate) is neither on time nor late.  The median is found
-    by distributed selection (see ``quantiles``) and joins the other figures as a
-    constant.  With no rows: counts 0, the rest NULL.
+    A NULL lateness (no estimate) is neither on time nor late.  The four columns
+    the figures need are persisted once, so the upstream plan runs a single time
+    for the aggregate pass and the few passes of the distributed exact median (see
+    ``quantiles``); the result is the one-row table of figures.  With no rows:
+    counts 0, the rest NULL.
     """
-    median = exact_median(delivered, "days_to_delivery")
-    return delivered.agg(*_delivery_kpi_aggregates(F.lit(median).cast("double")))
+    spark = delivered.sparkSession
+    cols = delivered.select(
+        "delivered_on_time", "days_to_delivery", "days_late_vs_estimate", "hours_to_approval"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        figures = cols.agg(*_delivery_kpi_aggregates(F.lit(None).cast("double")))
+        row = figures.first()
+        median = exact_median(cols, "days_to_delivery", reuse=False)
+    finally:
+        cols.unpersist()
+    values = row.asDict()
+    values["median_days"] = median
+    return spark.createDataFrame([tuple(values[c] for c in figures.columns)], figures.schema)
 
 
 def delivery_kpis_approx_median(delivered: DataFrame, accuracy: int = 10_000) -> DataFrame:
