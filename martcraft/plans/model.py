@@ -131,3 +131,36 @@ class MartSet:
 
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.mart(name) for name in MART_NAMES}
+
+
+class StoredMarts:
+    """The marts as stored, behind the same attributes as ``MartSet``.
+
+    ``loader`` maps a mart name to its DataFrame, for example
+    ``lambda t: load_table(spark, t, snapshot_root=...)`` or ``spark.table``.  The
+    pages and reports then read the stored tables instead of rebuilding them.
+    """
+
+    def __init__(self, spark: SparkSession, loader):
+        self.spark = spark
+        self._loader = loader
+        self._cache: dict[str, DataFrame] = {}
+
+    def mart(self, name: str) -> DataFrame:
+        if name not in MART_NAMES:
+            raise KeyError(f"unknown mart {name!r}")
+        if name not in self._cache:
+            self._cache[name] = self._loader(name)
+        return self._cache[name]
+
+    def marts(self) -> dict[str, DataFrame]:
+        return {name: self.mart(name) for name in MART_NAMES}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in MART_NAMES:
+            return self.mart(name)
+        raise AttributeError(name)
+
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        return R.delivered_orders(self.mart("fct_orders"), self.mart("dim_customers"))

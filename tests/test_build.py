@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 
 from martcraft.plans import build as B
 from martcraft.plans import pages as P
@@ -60,3 +61,36 @@ def test_pages_have_every_section(spark):
     # worst_sellers is empty here: no seller reaches 50 delivered orders at this size
     assert {r["section"] for r in ops} == {"kpis", "histogram", "tail", "state_performance", "late_buckets"}
     assert len([r for r in ops if r["section"] == "late_buckets"]) == 6
+
+
+def test_pages_from_snapshots_equal_pages_from_raw(spark, scratch_dir):
+    from martcraft.plans.model import StoredMarts
+    from martcraft.sources.storage import load_table
+
+    root = f"{data_root()}/sf0.001"
+    out = f"{scratch_dir}/snap-{uuid.uuid4().hex}"
+    B.snapshot_stored_marts(spark, root, out, f"{scratch_dir}/wh-{uuid.uuid4().hex}")
+    stored = StoredMarts(spark, lambda t: load_table(spark, t, snapshot_root=out))
+    raw = MartSet(spark, root)
+    def records(df):
+        return {(r["section"], r["position"]): json.loads(r["record"]) for r in df.collect()}
+
+    for page in (P.executive_overview_page, P.delivery_operations_page):
+        a, b = records(page(stored)), records(page(raw))
+        assert a.keys() == b.keys()
+        for key in a:
+            assert a[key].keys() == b[key].keys()
+            for field, value in a[key].items():
+                if isinstance(value, float):
+                    assert value == pytest.approx(b[key][field], rel=1e-9), (key, field)
+                else:
+                    assert value == b[key][field], (key, field)
+
+
+def test_facts_keep_their_input_rows(spark):
+    m = MartSet(spark, f"{data_root()}/odd")
+    assert m.fct_orders.count() == m.raw("purchases").count()
+    assert m.fct_order_items.count() == m.raw("order_lines").count()
+    assert m.fct_payments.count() == m.raw("order_payments").count()
+    assert m.fct_reviews.count() == m.raw("order_reviews").count()
+    assert m.dim_customers.count() == m.raw("shoppers").count()
