@@ -223,8 +223,27 @@ def load_table(
     return read_parquet_mart(spark, snapshot_root, table)
 
 
-def sql_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run caller-supplied SQL in which each given table resolves by its bare name."""
-    for name, df in tables.items():
+def sql_query(
+    spark: SparkSession,
+    sql: str,
+    tables: Mapping[str, DataFrame] | None = None,
+    jdbc: JdbcConfig | None = None,
+) -> DataFrame:
+    """Run caller-supplied SQL in which each mart resolves by its bare name.
+
+    With ``tables``, each is registered as a temporary view and Spark runs the
+    query.  With ``jdbc``, the database runs it (the reader's ``query`` option)
+    and Spark reads the result; bare names then resolve in the database's own
+    search path.
+    """
+    if jdbc is not None:
+        return (
+            spark.read.format("jdbc")
+            .option("url", jdbc.url)
+            .options(**dict(jdbc.properties))
+            .option("query", sql)
+            .load()
+        )
+    for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)

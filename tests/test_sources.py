@@ -124,3 +124,13 @@ def test_sql_query_resolves_bare_names(spark):
     tables = raw_tables(spark)
     out = storage.sql_query(spark, "select count(*) as n from purchases p join shoppers s using (customer_id)", tables)
     assert out.first()["n"] == 6
+
+
+def test_sql_query_can_run_in_the_database(spark):
+    url = f"jdbc:derby:memory:q_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.range(10).select(F.col("id").cast("int").alias("k"))
+    storage.write_jdbc_table(df, url, "nums", "analytics", props)
+    cfg = storage.JdbcConfig(url=url, properties=props)
+    out = storage.sql_query(spark, 'SELECT COUNT(*) AS n FROM analytics.nums WHERE "k" >= 5', jdbc=cfg)
+    assert out.first()[0] == 5
