@@ -1,7 +1,9 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join and union helpers: a size check before broadcasting, and n-ary unions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +23,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Union by column name of many DataFrames, paired up as a balanced tree.
+
+    Chaining ``unionByName`` one at a time re-analyses an ever larger plan at
+    every step; pairing keeps the plan shallow and the analysis cheap.
+    """
+    if not parts:
+        raise ValueError("nothing to union")
+    level = list(parts)
+    while len(level) > 1:
+        nxt = [a.unionByName(b) for a, b in zip(level[::2], level[1::2])]
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]

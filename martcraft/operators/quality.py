@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martcraft.operators.joins import union_all
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL (empty strings and blanks are not NULL)."""
@@ -167,9 +169,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = MART
     for rule in rules:
         if rule.check != "not_null":
             parts.append(_failures(rule, tables))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = union_all(parts)
     position = spark.createDataFrame(
         [(r.table, r.column, r.check, i) for i, r in enumerate(rules)],
         "table string, column string, check string, position int",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.operators import marts as M
+from martcraft.operators.joins import union_all
 from martcraft.operators.quality import EXAMPLE_RULES, MART_RULES, example_models, quality_report
 from martcraft.plans.model import MART_NAMES, MartSet
 from martcraft.session import warehouse_root
@@ -55,10 +56,7 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
         )
         for i, (name, df) in enumerate(tables.items())
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def run_models(spark: SparkSession, raw_root: str, location: str | None = None) -> DataFrame:

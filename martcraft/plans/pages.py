@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martcraft.operators import reports as R
+from martcraft.operators.joins import union_all
 from martcraft.plans.model import MartSet
 
 
@@ -26,17 +27,10 @@ def _section(name: str, df: DataFrame, order: list) -> DataFrame:
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def executive_overview_page(models: MartSet, top_categories_limit: int = 10, states_shown: int = 15) -> DataFrame:
     """KPI tiles, monthly revenue, top categories, orders by state and the leader's share."""
     states = R.state_orders(models.fct_orders, models.dim_customers)
-    return _union([
+    return union_all([
         _section("kpis", R.executive_kpis(models.fct_orders), []),
         _section("monthly_revenue", R.monthly_revenue(models.fct_orders), ["month"]),
         _section(
@@ -57,7 +51,7 @@ def delivery_operations_page(models: MartSet) -> DataFrame:
     """KPI tiles, delivery histogram and tail, state performance, lateness bands and
     the worst sellers."""
     d = models.delivered_orders
-    return _union([
+    return union_all([
         _section("kpis", R.delivery_kpis(d), []),
         _section("histogram", R.delivery_histogram(d), ["bin_start"]),
         _section("tail", R.delivery_tail(d), []),
