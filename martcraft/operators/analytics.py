@@ -366,3 +366,61 @@ def review_text_by_score(reviews: DataFrame) -> DataFrame:
         F.avg(F.when(has, F.length(msg))).alias("avg_message_chars"),
         F.avg(F.when(has, words)).alias("avg_message_words"),
     )
+
+
+def repeat_rate_by_first_delivery(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Whether people order again, by how their first order was delivered.
+
+    Orders pair with buyer records as for the person dimension; orders without a
+    purchase time are left out.  A person's first order is the earliest purchase
+    (a tie goes to the lowest order id); ``first_on_time`` is its
+    ``delivered_on_time`` (NULL when it was not delivered).  ``repeat_persons``
+    placed two or more distinct orders.  The first order is one ``min`` over a
+    struct led by the purchase time, a partial aggregate per person.
+    """
+    people = dim_customers.select("customer_id", "customer_unique_id")
+    pairs = (
+        fct_orders.where(F.col("order_purchase_ts").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_ts", "delivered_on_time")
+        .join(people, "customer_id", "inner")
+    )
+    per_person = pairs.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_ts", "order_id", "delivered_on_time")).alias("first"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return (
+        per_person.groupBy(F.col("first.delivered_on_time").alias("first_on_time"))
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count_if(F.col("orders") >= 2).alias("repeat_persons"),
+        )
+        .withColumn("repeat_rate", F.col("repeat_persons") / F.col("persons"))
+    )
+
+
+def state_pair_delivery(
+    fct_order_items: DataFrame, delivered: DataFrame, dim_sellers: DataFrame
+) -> DataFrame:
+    """Delivery days and on-time rate per (seller state, customer state), weighted by line.
+
+    Lines pair with delivered orders (which carry the buyer's state) and with
+    their seller; pairs with a NULL state on either side drop.  Lines are first
+    reduced per (seller, order) so the seller lookup joins fewer rows.
+    """
+    d = delivered.select("order_id", "customer_state", "delivered_on_time", "days_to_delivery")
+    per_seller_order = (
+        fct_order_items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    j = per_seller_order.join(d, "order_id", "inner").join(
+        dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner"
+    )
+    j = j.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+    weight = F.col("lines").cast("double")
+    return j.groupBy("seller_state", "customer_state").agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        (F.sum(F.col("days_to_delivery") * weight) / F.sum(weight)).alias("avg_days"),
+        (F.sum(F.col("delivered_on_time").cast("double") * weight) / F.sum(weight)).alias("on_time_rate"),
+    )

@@ -212,3 +212,32 @@ select review_score, count(*) as reviews,
            as avg_message_words
 from r group by 1
 """
+
+REPEAT_RATE_BY_FIRST_DELIVERY_SQL = f"""
+with fct_orders as ({FCT_ORDERS_SQL}),
+pairs as (
+    select c.customer_unique_id as person, o.order_id, o.order_purchase_ts, o.delivered_on_time
+    from fct_orders o join shoppers c on o.customer_id = c.customer_id
+    where o.order_purchase_ts is not null
+),
+ranked as (
+    select *, row_number() over (partition by person order by order_purchase_ts, order_id) as rn,
+           count(distinct order_id) over (partition by person) as orders
+    from pairs
+)
+select delivered_on_time as first_on_time, count(*) as persons,
+       count(*) filter (where orders >= 2) as repeat_persons,
+       count(*) filter (where orders >= 2) / count(*) as repeat_rate
+from ranked where rn = 1 group by 1
+"""
+
+STATE_PAIR_DELIVERY_SQL = f"""
+with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL})
+select s.seller_state, d.customer_state, count(*) as lines, count(distinct i.order_id) as orders,
+       avg(d.days_to_delivery) as avg_days, avg(cast(d.delivered_on_time as double)) as on_time_rate
+from fct_order_items i
+join delivered d on i.order_id = d.order_id
+join merchants s on i.seller_id = s.seller_id
+where i.seller_id is not null and s.seller_state is not null and d.customer_state is not null
+group by 1, 2
+"""

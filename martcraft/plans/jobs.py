@@ -228,6 +228,16 @@ def review_text_by_score(spark: SparkSession, root: str) -> DataFrame:
     return A.review_text_by_score(_m(spark, root).raw("order_reviews"))
 
 
+def repeat_rate_by_first_delivery(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return A.repeat_rate_by_first_delivery(m.dim_customers, m.fct_orders)
+
+
+def state_pair_delivery(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return A.state_pair_delivery(m.fct_order_items, m.delivered_orders, m.dim_sellers)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""
