@@ -28,212 +28,260 @@ def _m(spark: SparkSession, root: str) -> MartSet:
 
 # staging
 def stage_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer records, typed: two ids, zip prefix as text, city, state; values unchanged."""
     return _m(spark, root).customers
 
 
 def stage_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers, typed: id, zip prefix as text, city, state; values unchanged."""
     return _m(spark, root).sellers
 
 
 def stage_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products, typed: id, raw category as given, seven integer attributes."""
     return _m(spark, root).products
 
 
 def stage_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, typed: two ids, status and five timestamps without time zone."""
     return _m(spark, root).orders
 
 
 def stage_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines, typed: ids, line number, shipping deadline, price and freight as money."""
     return _m(spark, root).order_items
 
 
 def stage_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, typed: order, sequence, type, installments and value."""
     return _m(spark, root).payments
 
 
 def stage_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, typed: two ids, score, title and two timestamps (no message)."""
     return _m(spark, root).reviews
 
 
 # marts
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension at per-order grain, not de-duplicated."""
     return _m(spark, root).dim_customers
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Seller dimension: one row per seller."""
     return _m(spark, root).dim_sellers
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with clean category name and group, and volume."""
     return _m(spark, root).dim_products
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact: one row per order with line, payment and review rollups and timings."""
     return _m(spark, root).fct_orders
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line fact: one row per line with key, order context and line total."""
     return _m(spark, root).fct_order_items
 
 
 def fct_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment fact: one row per payment with key, order context and installment flag."""
     return _m(spark, root).fct_payments
 
 
 def fct_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review fact: one row per review and order with sentiment and response timings."""
     return _m(spark, root).fct_reviews
 
 
 def dim_customers_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Person dimension: lifetime orders and value, activity span, latest location."""
     return _m(spark, root).dim_customers_unique
 
 
 # executive overview
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures over delivered orders, for the executive page's tiles."""
     return R.executive_kpis(_m(spark, root).fct_orders)
 
 
 def executive_kpis_approx_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The executive figures with a sketch-based distinct buyer count."""
     return R.executive_kpis_approx_customers(_m(spark, root).fct_orders)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and payment revenue per purchase month, canceled orders excluded."""
     return R.monthly_revenue(_m(spark, root).fct_orders)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories with the most line revenue, all statuses."""
     m = _m(spark, root)
     return R.top_categories(m.fct_order_items, m.dim_products, limit=10)
 
 
 def state_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and payment revenue per customer state, busiest first."""
     m = _m(spark, root)
     return R.state_orders(m.fct_orders, m.dim_customers)
 
 
 def top_state_share(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest state and its share of all orders with a known state."""
     m = _m(spark, root)
     return R.top_state_share(R.state_orders(m.fct_orders, m.dim_customers))
 
 
 # delivery operations
 def delivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders with a delivery time and on-time flag, plus buyer state."""
     return _m(spark, root).delivered_orders
 
 
 def delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery headline figures with the exact median of delivery days."""
     return R.delivery_kpis(_m(spark, root).delivered_orders)
 
 
 def delivery_kpis_approx_median(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery headline figures with a sketch median (single pass)."""
     return R.delivery_kpis_approx_median(_m(spark, root).delivered_orders)
 
 
 def delivery_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per one-day bin of delivery time, up to 60 days."""
     return R.delivery_histogram(_m(spark, root).delivered_orders, max_days=60, bins=60)
 
 
 def delivery_tail(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders that took more than 60 days, count and share."""
     return R.delivery_tail(_m(spark, root).delivered_orders, max_days=60)
 
 
 def state_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """On-time rate and mean days for the 15 busiest customer states."""
     return R.state_delivery_performance(_m(spark, root).delivered_orders, limit=15)
 
 
 def late_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders in six lateness bands against the estimate, with shares."""
     return R.late_buckets(_m(spark, root).delivered_orders)
 
 
 def worst_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 sellers (50+ delivered orders) with the lowest line-weighted on-time rate."""
     m = _m(spark, root)
     return R.worst_sellers(m.fct_order_items, m.delivered_orders, min_orders=50, limit=15)
 
 
 # pages
 def executive_overview_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every section of the executive overview page as one tidy table."""
     return P.executive_overview_page(_m(spark, root))
 
 
 def delivery_operations_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every section of the delivery operations page as one tidy table."""
     return P.delivery_operations_page(_m(spark, root))
 
 
 # further analyses
 def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order review score per category, each order counted once per category."""
     m = _m(spark, root)
     return A.category_review_scores(m.fct_order_items, m.dim_products, m.fct_orders)
 
 
 def lateness_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Review counts per lateness band and sentiment: does lateness sour reviews?"""
     m = _m(spark, root)
     return A.lateness_review_sentiment(m.fct_reviews, m.delivered_orders)
 
 
 def state_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Non-canceled orders and payment revenue per purchase month and state."""
     m = _m(spark, root)
     return A.state_monthly_revenue(m.fct_orders, m.dim_customers)
 
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payment method mix: counts, orders, value and share, installment use."""
     return A.payment_type_mix(_m(spark, root).fct_payments)
 
 
 def repeat_purchase_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many people placed one, two, three or more orders."""
     return A.repeat_purchase_distribution(_m(spark, root).dim_customers_unique)
 
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """People by first purchase month and how many order in each later month."""
     m = _m(spark, root)
     return A.monthly_cohort_retention(m.dim_customers, m.fct_orders)
 
 
 def top_customers_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 people with the highest lifetime payment total."""
     return A.top_customers_by_value(_m(spark, root).dim_customers_unique, limit=100)
 
 
 def review_response_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per review month: volume, titled share, response hours, negative share."""
     return A.review_response_by_month(_m(spark, root).fct_reviews)
 
 
 def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks that order rollups agree with the line and payment facts."""
     m = _m(spark, root)
     return A.mart_totals_reconciliation(m.fct_orders, m.fct_order_items, m.fct_payments, m.orders)
 
 
 def monthly_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery volume, on-time rate, mean days and late orders per purchase month."""
     return A.monthly_delivery_trend(_m(spark, root).delivered_orders)
 
 
 def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Line-weighted delivery performance for every seller with deliveries."""
     m = _m(spark, root)
     return A.seller_delivery_scorecard(m.fct_order_items, m.delivered_orders, m.dim_sellers)
 
 
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Freight against line value per purchase month and customer state."""
     m = _m(spark, root)
     return A.freight_share_by_state(m.fct_order_items, m.dim_customers)
 
 
 def category_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Line-weighted on-time rate and lateness per category group."""
     m = _m(spark, root)
     return A.category_delivery_lateness(m.fct_order_items, m.delivered_orders, m.dim_products)
 
 
 def installment_plan_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, orders and value per installment count."""
     return A.installment_plan_mix(_m(spark, root).fct_payments)
 
 
 def review_text_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Message presence and mean length in characters and words per review score."""
     return A.review_text_by_score(_m(spark, root).raw("order_reviews"))
 
 
 def repeat_rate_by_first_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people who order again, by how their first order was delivered."""
     m = _m(spark, root)
     return A.repeat_rate_by_first_delivery(m.dim_customers, m.fct_orders)
 
 
 def state_pair_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Line-weighted delivery days and on-time rate per seller and buyer state."""
     m = _m(spark, root)
     return A.state_pair_delivery(m.fct_order_items, m.delivered_orders, m.dim_sellers)
 
@@ -261,28 +309,34 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 42 mart and lookup rules, one row each with failures and pass flag."""
     m = _m(spark, root)
     return Q.quality_report({**m.marts(), "category_lookup": m.category_lookup}, Q.MART_RULES)
 
 
 # storing and serving
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh: store lookup and marts, run the 42 rules, report per table."""
     return B.build_marts(spark, root)
 
 
 def run_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the eight marts without rules; rows per mart."""
     return B.run_models(spark, root)
 
 
 def test_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Store the marts, then run all 46 rules including the example models'."""
     return B.test_marts(spark, root)
 
 
 def store_category_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Store the category lookup as a table and read it back."""
     return B.store_category_lookup(spark, _m(spark, root).category_lookup)
 
 
 def snapshot_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the stored marts and write zstd level 9 Parquet snapshots."""
     return B.snapshot_stored_marts(spark, root, f"{warehouse_root(spark)}/martcraft_snapshots")
 
 

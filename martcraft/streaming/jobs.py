@@ -17,6 +17,7 @@ from martcraft.streaming import review_sentiment as RS
 
 
 def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly non-canceled orders and revenue, kept by a stream over orders and payments."""
     work = scratch_path(spark, "orders-stream-monthly-revenue")
     q = MR.start_monthly_revenue_stream(
         spark,
@@ -30,6 +31,7 @@ def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily review counts per sentiment, kept by a stream over the review table."""
     work = scratch_path(spark, "reviews-stream-daily-sentiment")
     q = RS.start_daily_sentiment_stream(
         spark,
@@ -42,6 +44,7 @@ def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_fct_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact upserted by a stream over orders, lines, payments and reviews."""
     work = scratch_path(spark, "incremental-fct-orders")
     q = I.start_incremental_fct_orders(
         spark,
