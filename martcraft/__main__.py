@@ -13,7 +13,8 @@ import inspect
 import sys
 
 from martcraft.plans import jobs as batch_jobs
-from martcraft.session import build_session
+from martcraft.session import build_session, size_shuffle_partitions
+from martcraft.sources.raw import RAW_TABLES, table_path
 from martcraft.streaming import jobs as stream_jobs
 
 
@@ -31,7 +32,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("landing", nargs="?", help="folder holding <table>.parquet per raw table")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; unset on a cluster")
-    parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument(
+        "--shuffle-partitions", type=int, default=None,
+        help="fixed count; by default sized from the landing tables' bytes",
+    )
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -45,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.landing:
         parser.error("give a known JOB and a LANDING_FOLDER (see --list)")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.shuffle_partitions is None:
+        size_shuffle_partitions(spark, [table_path(args.landing, t) for t in RAW_TABLES])
     result = jobs[args.job](spark, args.landing)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

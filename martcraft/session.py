@@ -81,3 +81,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables: the session's ``spark.sql.warehouse.dir``."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size on storage of the given files or folders (missing paths count 0)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return int(total)
+
+
+def size_shuffle_partitions(
+    spark: SparkSession,
+    paths: list[str],
+    target_bytes: int = 256 * 1024 * 1024,
+    expansion: float = 3.0,
+    minimum: int | None = None,
+) -> int:
+    """Set ``spark.sql.shuffle.partitions`` for inputs of the given size and return it.
+
+    Compressed columnar input grows when decoded and shuffled, so the estimate is
+    input bytes x ``expansion`` / ``target_bytes``, never below the default
+    parallelism.  Adaptive execution then coalesces partitions that turn out small.
+    """
+    floor = minimum or spark.sparkContext.defaultParallelism
+    estimate = int(input_bytes(spark, paths) * expansion / target_bytes) + 1
+    partitions = max(floor, estimate)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions

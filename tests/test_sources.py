@@ -9,6 +9,7 @@ from martcraft import schemas
 from martcraft.sources import raw as raw_sources
 from martcraft.sources import storage
 
+from .conftest import data_root
 from .worked_example import raw_tables, ts
 
 
@@ -134,3 +135,19 @@ def test_sql_query_can_run_in_the_database(spark):
     cfg = storage.JdbcConfig(url=url, properties=props)
     out = storage.sql_query(spark, 'SELECT COUNT(*) AS n FROM analytics.nums WHERE "k" >= 5', jdbc=cfg)
     assert out.first()[0] == 5
+
+
+def test_shuffle_partitions_are_sized_from_input_bytes(spark):
+    from martcraft.session import input_bytes, size_shuffle_partitions
+    from martcraft.sources.raw import RAW_TABLES, table_path
+
+    root = f"{data_root()}/sf0.1"
+    paths = [table_path(root, t) for t in RAW_TABLES]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, paths) > 1_000_000
+        assert input_bytes(spark, [f"{root}/no_such_table.parquet"]) == 0
+        n = size_shuffle_partitions(spark, paths, target_bytes=1_000_000, minimum=1)
+        assert n == int(spark.conf.get("spark.sql.shuffle.partitions")) and n > 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
