@@ -11,6 +11,8 @@ and every mart is built even when an upstream rule fails.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,27 @@ def store_category_lookup(
     return materialize(lookup, "category_lookup", location or default_location(spark))
 
 
-def store_marts(models: MartSet, location: str | None = None) -> dict[str, DataFrame]:
-    """Build and store the eight marts; returns the stored tables by name."""
+def store_marts(
+    models: MartSet, location: str | None = None, parallel_jobs: int = 4
+) -> dict[str, DataFrame]:
+    """Build and store the eight marts; returns the stored tables by name.
+
+    The seven marts built from raw tables are independent, so up to
+    ``parallel_jobs`` of them are written at once (Spark runs concurrent jobs
+    side by side, filling the slots one job's stragglers leave idle).
+    ``dim_customers_unique`` follows, built from the stored ``dim_customers`` and
+    ``fct_orders``.
+    """
     spark = models.spark
     location = location or default_location(spark)
-    stored: dict[str, DataFrame] = {}
-    for name in MART_NAMES:
-        if name == "dim_customers_unique":
-            df = M.dim_customers_unique(stored["dim_customers"], stored["fct_orders"])
-        else:
-            df = models.mart(name)
-        stored[name] = materialize(df, name, location)
-    return stored
+    first = [name for name in MART_NAMES if name != "dim_customers_unique"]
+    frames = {name: models.mart(name) for name in first}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = {name: pool.submit(materialize, frames[name], name, location) for name in first}
+        stored = {name: futures[name].result() for name in first}
+    people = M.dim_customers_unique(stored["dim_customers"], stored["fct_orders"])
+    stored["dim_customers_unique"] = materialize(people, "dim_customers_unique", location)
+    return {name: stored[name] for name in MART_NAMES}
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
