@@ -171,11 +171,14 @@ def review_response_by_month(fct_reviews: DataFrame) -> DataFrame:
     )
 
 
-def daily_review_sentiment(fct_reviews_or_reviews: DataFrame) -> DataFrame:
-    """Review rows per creation date and sentiment (a NULL sentiment is its own group)."""
-    df = fct_reviews_or_reviews
-    sent = F.col("review_sentiment") if "review_sentiment" in df.columns else sentiment("review_score")
-    return df.groupBy(
+def daily_review_sentiment(reviews: DataFrame) -> DataFrame:
+    """Review rows per creation date and sentiment (a NULL sentiment is its own group).
+
+    Takes the review fact or raw reviews (sentiment is then derived from the
+    score); works on a batch or a streaming DataFrame alike.
+    """
+    sent = F.col("review_sentiment") if "review_sentiment" in reviews.columns else sentiment("review_score")
+    return reviews.groupBy(
         F.to_date("review_creation_ts").alias("review_date"), sent.alias("review_sentiment")
     ).agg(F.count(F.lit(1)).alias("reviews"))
 

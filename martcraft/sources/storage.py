@@ -36,10 +36,11 @@ def materialize(
 ) -> DataFrame:
     """Store ``df`` under ``name`` and return the stored relation.
 
-    ``as_="table"`` writes Parquet to ``<location>/<name>`` (default location: the
-    session's warehouse folder under ``martcraft/``), replacing any previous contents, and registers a
-    catalog table over it; a rerun replaces rather than appends.  ``as_="view"``
-    defines a temporary view instead.  ``df`` must not read the table it replaces.
+    ``as_="table"`` writes Parquet to ``<location>/<name>`` (default location:
+    ``martcraft/`` under the session's warehouse folder), replacing any previous
+    contents, and registers a catalog table over it; a rerun replaces rather than
+    appends.  ``as_="view"`` defines a temporary view instead.  ``df`` must not
+    read the table it replaces.
     """
     spark = df.sparkSession
     if as_ == "view":

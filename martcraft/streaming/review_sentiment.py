@@ -11,22 +11,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martcraft.functions import sentiment
+from martcraft.operators.analytics import daily_review_sentiment
 from martcraft.schemas import RAW_REVIEWS
 from martcraft.streaming.sources import read_stream
 
 
-def daily_sentiment_counts(reviews: DataFrame) -> DataFrame:
-    """Rows per (review_date, review_sentiment); a NULL score is its own group."""
-    return reviews.groupBy(
-        F.to_date("review_creation_ts").alias("review_date"),
-        sentiment("review_score").alias("review_sentiment"),
-    ).agg(F.count(F.lit(1)).alias("reviews"))
-
-
 def start_daily_sentiment_stream(
     spark: SparkSession,
     reviews_path: str,
@@ -37,7 +28,7 @@ def start_daily_sentiment_stream(
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once current input is done."""
     stream = read_stream(spark, reviews_path, RAW_REVIEWS, max_files_per_trigger)
-    counts = daily_sentiment_counts(stream)
+    counts = daily_review_sentiment(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
