@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.operators import analytics as A
+from martcraft.operators import marts as M
 from martcraft.operators import quality as Q
 from martcraft.operators import reports as R
 from martcraft.plans import build as B
 from martcraft.plans import pages as P
 from martcraft.plans.model import MartSet
 from martcraft.session import warehouse_root
+from martcraft.sources.storage import materialize
 from martcraft.sources.storage import sql_query as run_sql
 
 
@@ -62,45 +64,57 @@ def stage_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _m(spark, root).reviews
 
 
-# marts
+# marts: each job refreshes its stored table and returns the stored rows
+def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return materialize(df, name, B.default_location(spark))
+
+
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customer dimension at per-order grain, not de-duplicated."""
-    return _m(spark, root).dim_customers
+    """Customer dimension at per-order grain, not de-duplicated; stored as a table."""
+    return _store(spark, "dim_customers", _m(spark, root).dim_customers)
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """Seller dimension: one row per seller."""
-    return _m(spark, root).dim_sellers
+    """Seller dimension: one row per seller; stored as a table."""
+    return _store(spark, "dim_sellers", _m(spark, root).dim_sellers)
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    """Product dimension with clean category name and group, and volume."""
-    return _m(spark, root).dim_products
+    """Product dimension with clean category name and group, and volume; stored as a table."""
+    return _store(spark, "dim_products", _m(spark, root).dim_products)
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order fact: one row per order with line, payment and review rollups and timings."""
-    return _m(spark, root).fct_orders
+    """Order fact: one row per order with line, payment and review rollups and timings;
+    stored as a table."""
+    return _store(spark, "fct_orders", _m(spark, root).fct_orders)
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Order-line fact: one row per line with key, order context and line total."""
-    return _m(spark, root).fct_order_items
+    """Order-line fact: one row per line with key, order context and line total; stored."""
+    return _store(spark, "fct_order_items", _m(spark, root).fct_order_items)
 
 
 def fct_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Payment fact: one row per payment with key, order context and installment flag."""
-    return _m(spark, root).fct_payments
+    """Payment fact: one row per payment with key, order context and installment flag; stored."""
+    return _store(spark, "fct_payments", _m(spark, root).fct_payments)
 
 
 def fct_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Review fact: one row per review and order with sentiment and response timings."""
-    return _m(spark, root).fct_reviews
+    """Review fact: one row per review and order with sentiment and response timings; stored."""
+    return _store(spark, "fct_reviews", _m(spark, root).fct_reviews)
 
 
 def dim_customers_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Person dimension: lifetime orders and value, activity span, latest location."""
-    return _m(spark, root).dim_customers_unique
+    """Person dimension: lifetime orders and value, activity span, latest location.
+
+    Stores ``dim_customers`` and ``fct_orders`` first and builds from the stored
+    tables, then stores the result.
+    """
+    m = _m(spark, root)
+    customers = _store(spark, "dim_customers", m.dim_customers)
+    orders = _store(spark, "fct_orders", m.fct_orders)
+    return _store(spark, "dim_customers_unique", M.dim_customers_unique(customers, orders))
 
 
 # executive overview

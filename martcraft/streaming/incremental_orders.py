@@ -58,12 +58,19 @@ def _change_stream(spark: SparkSession, paths: dict[str, str], max_files_per_tri
 
 
 def _history(spark: SparkSession, history_path: str, source: str, buckets: list[int]) -> DataFrame:
+    """A source's history rows in the given buckets, with their batch id.
+
+    A source with no rows yet has no files to read; it yields an empty table
+    of the same shape.
+    """
     schema = SOURCES[source]
+    columns = ["batch", *[f.name for f in schema.fields]]
     try:
         h = spark.read.parquet(f"{history_path}/{source}")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return h.where(F.col("bucket").isin(buckets)).select("batch", *[f.name for f in schema.fields])
+        empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
+        return empty.select(*columns)
+    return h.where(F.col("bucket").isin(buckets)).select(*columns)
 
 
 def _latest_orders(orders: DataFrame) -> DataFrame:

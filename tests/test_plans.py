@@ -3,12 +3,17 @@
 import pytest
 
 from martcraft.plans import jobs
+from martcraft.plans.model import MartSet
 
 from .conftest import data_root
 
-BATCH_JOBS = [
+MARTS = [
     "fct_orders", "fct_order_items", "fct_payments", "fct_reviews", "dim_products",
-    "dim_customers_unique", "executive_kpis", "monthly_revenue", "top_categories", "state_orders",
+    "dim_customers_unique", "dim_customers", "dim_sellers",
+]
+
+BATCH_JOBS = [
+    "executive_kpis", "monthly_revenue", "top_categories", "state_orders",
     "top_state_share", "delivered_orders", "delivery_kpis_approx_median", "delivery_histogram",
     "delivery_tail", "state_delivery_performance", "late_buckets", "worst_sellers",
     "category_review_scores", "lateness_review_sentiment", "state_monthly_revenue",
@@ -23,16 +28,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@pytest.mark.parametrize("name", BATCH_JOBS + MARTS)
 def test_no_python_and_no_cartesian_product(spark, name):
-    df = getattr(jobs, name)(spark, f"{data_root()}/sf0.001")
+    root = f"{data_root()}/sf0.001"
+    df = MartSet(spark, root).mart(name) if name in MARTS else getattr(jobs, name)(spark, root)
     plan = plan_of(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
 def test_category_lookup_is_broadcast(spark):
-    plan = plan_of(jobs.dim_products(spark, f"{data_root()}/sf0.001"))
+    plan = plan_of(MartSet(spark, f"{data_root()}/sf0.001").dim_products)
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
 
 
@@ -40,7 +46,7 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
         text = plan_of(jobs.delivered_orders(spark, f"{data_root()}/sf0.001"))
-        scan = plan_of(jobs.fct_orders(spark, f"{data_root()}/sf0.001"))
+        scan = plan_of(MartSet(spark, f"{data_root()}/sf0.001").fct_orders)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(order_status,delivered)" in text
@@ -49,6 +55,6 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
 
 
 def test_line_rollup_aggregates_before_its_shuffle(spark):
-    plan = plan_of(jobs.fct_orders(spark, f"{data_root()}/sf0.001"))
+    plan = plan_of(MartSet(spark, f"{data_root()}/sf0.001").fct_orders)
     # a partial aggregate sits below every exchange of the line rollup
     assert "partial_count" in plan and "partial_sum" in plan

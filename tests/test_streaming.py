@@ -87,3 +87,29 @@ def test_incremental_fct_orders_equals_batch_after_late_children(spark, scratch_
     want = m.fct_orders
     assert got.count() == want.count() == 6
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_incremental_fct_orders_when_orders_arrive_last(spark, scratch_dir):
+    """The first triggers see only child rows; orders come in a later run."""
+    m = models(spark)
+    work = f"{scratch_dir}/up-{uuid.uuid4().hex}"
+    tables = {
+        "orders": m.raw("purchases"),
+        "order_items": m.raw("order_lines"),
+        "payments": m.raw("order_payments"),
+        "reviews": m.raw("order_reviews").drop("review_comment_message"),
+    }
+    for name in ("order_items", "payments", "reviews"):
+        land(spark, work, name, tables[name], 0)
+    spark.createDataFrame([], tables["orders"].schema).write.mode("append").parquet(f"{work}/orders/part0")
+    paths = {name: f"{work}/{name}/*" for name in tables}
+    args = dict(
+        checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", table_path=f"{work}/fct",
+        num_buckets=4,
+    )
+    I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
+    assert I.read_stored_fct_orders(spark, f"{work}/fct").count() == 0
+    land(spark, work, "orders", tables["orders"], 1)
+    I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
+    got = I.read_stored_fct_orders(spark, f"{work}/fct")
+    assert got.exceptAll(m.fct_orders).count() == 0 and m.fct_orders.exceptAll(got).count() == 0
