@@ -10,6 +10,8 @@ warehouse folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.operators import analytics as A
@@ -108,12 +110,14 @@ def fct_reviews(spark: SparkSession, root: str) -> DataFrame:
 def dim_customers_unique(spark: SparkSession, root: str) -> DataFrame:
     """Person dimension: lifetime orders and value, activity span, latest location.
 
-    Stores ``dim_customers`` and ``fct_orders`` first and builds from the stored
-    tables, then stores the result.
+    Stores ``dim_customers`` and ``fct_orders`` first (side by side) and builds
+    from the stored tables, then stores the result.
     """
     m = _m(spark, root)
-    customers = _store(spark, "dim_customers", m.dim_customers)
-    orders = _store(spark, "fct_orders", m.fct_orders)
+    inputs = {"dim_customers": m.dim_customers, "fct_orders": m.fct_orders}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {name: pool.submit(_store, spark, name, df) for name, df in inputs.items()}
+        customers, orders = futures["dim_customers"].result(), futures["fct_orders"].result()
     return _store(spark, "dim_customers_unique", M.dim_customers_unique(customers, orders))
 
 
