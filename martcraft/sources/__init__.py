@@ -4,6 +4,7 @@ from martcraft.sources.raw import (
     RAW_TABLES,
     read_category_lookup_csv,
     read_raw_csv,
+    read_raw_csv_tables,
     read_raw_table,
     table_path,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "read_jdbc_table",
     "read_parquet_mart",
     "read_raw_csv",
+    "read_raw_csv_tables",
     "read_raw_table",
     "snapshot_marts",
     "sql_query",

@@ -76,3 +76,21 @@ def read_raw_csv(
 def read_category_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the category lookup from CSV: three text columns, the blank key as NULL."""
     return _csv_reader(spark, CATEGORY_LOOKUP, multiline=False).csv(path)
+
+
+def read_raw_csv_tables(
+    spark: SparkSession, root: str, tables: tuple[str, ...] = RAW_TABLES
+) -> dict[str, DataFrame]:
+    """Every raw table from CSV exports under ``root`` (``<table>.csv``, a file or a
+    folder of files), all columns as text.
+
+    Staging then casts each column to its declared type, so a ``MartSet`` built on
+    these frames gives the same marts as one built on the Parquet landing tables.
+    Only the review table holds free text with line breaks, so only it is read
+    multi-line; the others split across tasks.
+    """
+    base = root.rstrip("/")
+    return {
+        t: read_raw_csv(spark, f"{base}/{t}.csv", RAW_SCHEMAS[t], multiline=(t == "order_reviews"))
+        for t in tables
+    }

@@ -94,3 +94,13 @@ def test_facts_keep_their_input_rows(spark):
     assert m.fct_payments.count() == m.raw("order_payments").count()
     assert m.fct_reviews.count() == m.raw("order_reviews").count()
     assert m.dim_customers.count() == m.raw("shoppers").count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from martcraft.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    assert "late_buckets" in listed and "orders_stream_monthly_revenue" in listed
+    assert main(["late_buckets", f"{data_root()}/sf0.001", "--shuffle-partitions", "8", "--rows", "6"]) == 0
+    assert "On-time / early" in capsys.readouterr().out

@@ -151,3 +151,28 @@ def test_shuffle_partitions_are_sized_from_input_bytes(spark):
         assert n == int(spark.conf.get("spark.sql.shuffle.partitions")) and n > 3
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_marts_from_csv_exports_equal_marts_from_parquet(spark, scratch_dir):
+    from martcraft.plans.model import MartSet
+    from martcraft.sources.raw import RAW_TABLES, read_raw_csv_tables, read_raw_table
+
+    root = f"{data_root()}/sf0.001"
+    csv_root = f"{scratch_dir}/csv-landing-{uuid.uuid4().hex}"
+    for t in RAW_TABLES:
+        write_csv(read_raw_table(spark, root, t), f"{csv_root}/{t}.csv")
+    from_csv = MartSet(spark, raw=read_raw_csv_tables(spark, csv_root))
+    from_parquet = MartSet(spark, root)
+
+    def blank_as_null(df):
+        # a CSV export writes NULL and '' alike, so compare with '' read as NULL
+        return df.select(*[
+            F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ])
+
+    for name in ("fct_orders", "fct_reviews", "dim_products", "dim_customers_unique"):
+        a, b = from_csv.mart(name), blank_as_null(from_parquet.mart(name))
+        assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
