@@ -286,14 +286,19 @@ def late_buckets(delivered: DataFrame, edges=LATE_BAND_EDGES, labels=LATE_BAND_L
 
 
 def worst_sellers(
-    fct_order_items: DataFrame, delivered: DataFrame, min_orders: int = 50, limit: int = 15
+    fct_order_items: DataFrame,
+    delivered: DataFrame,
+    min_orders: int = 50,
+    limit: int = 15,
+    keep_rate: bool = False,
 ) -> DataFrame:
     """Sellers with the lowest item-weighted on-time rate among those with at least
     ``min_orders`` delivered orders.
 
     Each line of a delivered order counts (repeated lines twice), while ``orders``
     is distinct.  Ranking uses the unrounded rate, ties to the lower seller; the
-    shown percentage and days are rounded to one decimal, half to even.
+    shown percentage and days are rounded to one decimal, half to even.  With
+    ``keep_rate`` the unrounded ``on_time_rate`` is kept as a last column.
     """
     d = delivered.select("order_id", "delivered_on_time", "days_to_delivery")
     j = fct_order_items.select("order_id", "seller_id").join(d, "order_id", "inner")
@@ -313,6 +318,7 @@ def worst_sellers(
             "orders",
             round_half_even(F.col("on_time_rate") * 100, 1).alias("on_time_pct"),
             round_half_even("avg_days", 1).alias("avg_days"),
+            *(["on_time_rate"] if keep_rate else []),
         )
     )
 

@@ -63,7 +63,7 @@ def delivery_operations_page(models: MartSet) -> DataFrame:
         _section("late_buckets", R.late_buckets(d), ["bucket_order"]),
         _section(
             "worst_sellers",
-            R.worst_sellers(models.fct_order_items, d),
-            ["on_time_pct", "seller_id"],
+            R.worst_sellers(models.fct_order_items, d, keep_rate=True),
+            ["on_time_rate", "seller_id"],
         ),
     ])
