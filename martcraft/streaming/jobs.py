@@ -15,6 +15,10 @@ from martcraft.streaming import incremental_orders as I
 from martcraft.streaming import monthly_revenue as MR
 from martcraft.streaming import review_sentiment as RS
 
+# Files taken per micro-batch: a landing folder with millions of files is drained
+# in bounded steps instead of one enormous first trigger.
+FILES_PER_TRIGGER = 1000
+
 
 def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly non-canceled orders and revenue, kept by a stream over orders and payments."""
@@ -25,6 +29,7 @@ def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
         table_path(root, "order_payments"),
         checkpoint_location=f"{work}/checkpoint",
         contributions_path=f"{work}/contributions",
+        max_files_per_trigger=FILES_PER_TRIGGER,
     )
     q.awaitTermination()
     return MR.read_monthly_revenue(spark, f"{work}/contributions")
@@ -38,6 +43,7 @@ def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
         table_path(root, "order_reviews"),
         checkpoint_location=f"{work}/checkpoint",
         output_path=f"{work}/result",
+        max_files_per_trigger=FILES_PER_TRIGGER,
     )
     q.awaitTermination()
     return RS.read_daily_sentiment(spark, f"{work}/result")
@@ -57,6 +63,7 @@ def incremental_fct_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
         checkpoint_location=f"{work}/checkpoint",
         history_path=f"{work}/history",
         table_path=f"{work}/fct_orders",
+        max_files_per_trigger=FILES_PER_TRIGGER,
     )
     q.awaitTermination()
     return I.read_stored_fct_orders(spark, f"{work}/fct_orders")
