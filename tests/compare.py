@@ -13,7 +13,7 @@ def _norm(v):
             return ("nan",)
         return round(v, 6)
     if isinstance(v, Decimal):
-        return Decimal(v).normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
