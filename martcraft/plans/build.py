@@ -21,7 +21,7 @@ from martcraft.operators.joins import union_all
 from martcraft.operators.quality import EXAMPLE_RULES, MART_RULES, example_models, quality_report
 from martcraft.plans.model import MART_NAMES, MartSet
 from martcraft.session import warehouse_root
-from martcraft.sources.storage import materialize, snapshot_marts
+from martcraft.sources.storage import JdbcConfig, materialize, snapshot_marts, write_jdbc_table
 
 
 def default_location(spark: SparkSession) -> str:
@@ -127,3 +127,15 @@ def snapshot_stored_marts(
     """Refresh the stored marts, then write each as a zstd level 9 Parquet snapshot."""
     stored = store_marts(MartSet(spark, raw_root), location)
     return snapshot_marts(stored, out_dir, zstd_level=9)
+
+
+def publish_marts(marts: dict[str, DataFrame], jdbc: JdbcConfig) -> DataFrame:
+    """Write each mart to the database schema named in ``jdbc``, replacing the
+    previous table, so tools (and ``load_table`` with that configuration) can
+    read the marts from the database.  Returns ``(table, rows)``."""
+    if not marts:
+        raise ValueError("no marts to publish")
+    spark = next(iter(marts.values())).sparkSession
+    for name, df in marts.items():
+        write_jdbc_table(df, jdbc.url, name, jdbc.schema, jdbc.properties)
+    return _row_counts(spark, marts).orderBy("position").select("table", "rows")

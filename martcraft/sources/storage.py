@@ -169,7 +169,11 @@ def read_jdbc_table(
     fq = _qualified(schema, table)
 
     def reader():
-        return spark.read.format("jdbc").option("url", url).options(**props)
+        # Marts hold timestamps without a time zone; read database timestamps back as such.
+        return (
+            spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", True)
+            .options(**props)
+        )
 
     if not partition_column or num_partitions <= 1:
         return reader().option("dbtable", fq).load()
@@ -198,7 +202,7 @@ def read_jdbc_table(
     preds = _text_split_predicates(
         partition_column, list(bounds or _default_text_bounds(num_partitions)), compare_as
     )
-    jprops = dict(props)
+    jprops = {**props, "preferTimestampNTZ": "true"}
     return spark.read.jdbc(url, fq, predicates=preds, properties=jprops)
 
 

@@ -176,3 +176,22 @@ def test_marts_from_csv_exports_equal_marts_from_parquet(spark, scratch_dir):
         a, b = from_csv.mart(name), blank_as_null(from_parquet.mart(name))
         assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_marts_published_to_a_database_load_back(spark):
+    from martcraft.plans.build import publish_marts
+    from martcraft.plans.model import MartSet
+
+    m = MartSet(spark, raw=raw_tables(spark))
+    # An in-memory embedded database inside this JVM; no port is opened.
+    cfg = storage.JdbcConfig(
+        url=f"jdbc:derby:memory:p_{uuid.uuid4().hex};create=true",
+        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    marts = {"fct_orders": m.fct_orders, "dim_sellers": m.dim_sellers}
+    counts = {r["table"]: r["rows"] for r in publish_marts(marts, cfg).collect()}
+    assert counts == {"fct_orders": 6, "dim_sellers": 2}
+    for name, df in marts.items():
+        back = storage.load_table(spark, name, jdbc=cfg)
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
