@@ -1,6 +1,6 @@
 """Run one job from the command line and print its result.
 
-    python -m martcraft JOB LANDING_FOLDER [--master local[8]] [--rows 50] [--out PATH]
+    python -m martcraft JOB LANDING_FOLDER [--master local[8]] [--rows 50] [--out PATH] [--explain]
 
 JOB is any function in ``martcraft.plans.jobs`` or ``martcraft.streaming.jobs``;
 ``--list`` prints them.  With ``--out`` the result is written as Parquet instead.
@@ -39,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--explain", action="store_true",
+        help="print the job's formatted physical plan instead of running it",
+    )
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -52,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.shuffle_partitions is None:
         size_shuffle_partitions(spark, [table_path(args.landing, t) for t in RAW_TABLES])
     result = jobs[args.job](spark, args.landing)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)

@@ -104,3 +104,12 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert "late_buckets" in listed and "orders_stream_monthly_revenue" in listed
     assert main(["late_buckets", f"{data_root()}/sf0.001", "--shuffle-partitions", "8", "--rows", "6"]) == 0
     assert "On-time / early" in capsys.readouterr().out
+
+
+def test_command_line_explains_a_plan(spark, capsys):
+    from martcraft.__main__ import main
+
+    root = f"{data_root()}/sf0.001"
+    assert main(["monthly_revenue", root, "--shuffle-partitions", "8", "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out
