@@ -113,3 +113,19 @@ def test_command_line_explains_a_plan(spark, capsys):
     assert main(["monthly_revenue", root, "--shuffle-partitions", "8", "--explain"]) == 0
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "PushedFilters" in out
+
+
+def test_failed_rules_are_reported_and_strict_raises(spark, scratch_dir):
+    from .worked_example import ORDERS, raw_tables
+
+    # A landing folder made up for the test: one order row arrives twice.
+    landing = f"{scratch_dir}/landing-{uuid.uuid4().hex}"
+    for name, df in raw_tables(spark, purchases=ORDERS + [ORDERS[0]]).items():
+        df.write.parquet(f"{landing}/{name}.parquet")
+    location = f"{scratch_dir}/wh-{uuid.uuid4().hex}"
+    report = {r["table"]: r["failed_checks"] for r in B.build_marts(spark, landing, location).collect()}
+    assert report["fct_orders"] == 1  # order_id is no longer unique
+    assert report["dim_sellers"] == 0
+    assert spark.table("dim_customers_unique").count() == 3  # built despite the failure
+    with pytest.raises(RuntimeError, match="fct_orders"):
+        B.build_marts(spark, landing, location, strict=True)
