@@ -137,3 +137,13 @@ def test_review_text_counts_whole_messages(spark):
     assert five["avg_message_words"] == (3 + 4000) / 2
     assert five["avg_message_chars"] == (len("\nchegou rápido 👍") + len(long_text)) / 2
     assert out[1]["messages"] == 0 and out[1]["avg_message_words"] is None
+
+
+def test_custom_lateness_bands(spark):
+    import pytest
+
+    df = spark.createDataFrame([(-1.0,), (1.0,), (5.0,), (None,)], "days_late_vs_estimate double")
+    rows = [tuple(r) for r in R.late_buckets(df, edges=(0, 2), labels=("early", "soon", "late")).collect()]
+    assert [(b, o, n) for b, o, n, _ in rows] == [("early", 1, 1), ("soon", 2, 1), ("late", 3, 1)]
+    with pytest.raises(ValueError):
+        R.late_buckets(df, edges=(0, 2), labels=("early", "late"))
