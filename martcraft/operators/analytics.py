@@ -427,3 +427,41 @@ def state_pair_delivery(
         (F.sum(F.col("days_to_delivery") * weight) / F.sum(weight)).alias("avg_days"),
         (F.sum(F.col("delivered_on_time").cast("double") * weight) / F.sum(weight)).alias("on_time_rate"),
     )
+
+
+def seller_revenue_concentration(fct_order_items: DataFrame) -> DataFrame:
+    """How concentrated line revenue is among sellers, per purchase month.
+
+    Over lines of orders that are not canceled (a NULL status is kept) with a
+    purchase time and a seller: ``sellers`` with revenue that month, ``revenue``
+    (sum of price), ``hhi`` -- the Herfindahl index, the sum of squared seller
+    shares (1 means one seller holds everything) -- and the largest seller's id
+    and share (a tie goes to the lower seller id).  Two partial aggregates, per
+    (month, seller) then per month, so no month's sellers are ever ranked or
+    gathered in one place.
+    """
+    lines = fct_order_items.where(
+        F.col("order_purchase_ts").isNotNull()
+        & F.col("seller_id").isNotNull()
+        & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
+    )
+    per_seller = lines.groupBy(
+        month_start("order_purchase_ts").alias("month"), "seller_id"
+    ).agg(F.sum("price").alias("seller_revenue"))
+    r = F.col("seller_revenue").cast("double")
+    per_month = per_seller.groupBy("month").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("seller_revenue").alias("revenue"),
+        F.sum(r * r).alias("sum_sq"),
+        F.min_by("seller_id", F.struct((-r).alias("neg"), F.col("seller_id"))).alias("top_seller_id"),
+        F.max("seller_revenue").alias("top_revenue"),
+    )
+    total = F.col("revenue").cast("double")
+    return per_month.select(
+        "month",
+        "sellers",
+        F.col("revenue").cast("decimal(32,2)").alias("revenue"),
+        F.try_divide(F.col("sum_sq"), total * total).alias("hhi"),
+        "top_seller_id",
+        F.try_divide(F.col("top_revenue").cast("double"), total).alias("top_seller_share"),
+    ).orderBy("month")

@@ -241,3 +241,26 @@ join merchants s on i.seller_id = s.seller_id
 where i.seller_id is not null and s.seller_state is not null and d.customer_state is not null
 group by 1, 2
 """
+
+SELLER_REVENUE_CONCENTRATION_SQL = f"""
+with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
+per_seller as (
+    select cast(date_trunc('month', order_purchase_ts) as date) as month, seller_id,
+           sum(price) as seller_revenue
+    from fct_order_items
+    where order_purchase_ts is not null and seller_id is not null
+      and order_status is distinct from 'canceled'
+    group by 1, 2
+),
+ranked as (
+    select *, row_number() over (partition by month order by seller_revenue desc, seller_id) as rn
+    from per_seller
+)
+select month, count(*) as sellers, sum(seller_revenue) as revenue,
+       sum(cast(seller_revenue as double) * cast(seller_revenue as double))
+           / nullif(cast(sum(seller_revenue) as double) * cast(sum(seller_revenue) as double), 0) as hhi,
+       max(seller_id) filter (where rn = 1) as top_seller_id,
+       cast(max(seller_revenue) as double) / nullif(cast(sum(seller_revenue) as double), 0)
+           as top_seller_share
+from ranked group by 1 order by 1
+"""

@@ -304,6 +304,11 @@ def state_pair_delivery(spark: SparkSession, root: str) -> DataFrame:
     return A.state_pair_delivery(m.fct_order_items, m.delivered_orders, m.dim_sellers)
 
 
+def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase month: sellers, revenue, Herfindahl index and the top seller's share."""
+    return A.seller_revenue_concentration(_m(spark, root).fct_order_items)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""
