@@ -20,7 +20,9 @@ BATCH_JOBS = [
     "payment_type_mix", "repeat_purchase_distribution", "monthly_cohort_retention",
     "top_customers_by_value", "review_response_by_month", "mart_totals_reconciliation",
     "monthly_delivery_trend", "seller_delivery_scorecard", "quality_report",
-    "executive_overview_page", "check_relationship",
+    "executive_overview_page", "check_relationship", "freight_share_by_state",
+    "category_delivery_lateness", "installment_plan_mix", "review_text_by_score",
+    "repeat_rate_by_first_delivery", "state_pair_delivery", "seller_revenue_concentration",
 ]
 
 
