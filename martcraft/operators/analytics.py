@@ -6,12 +6,15 @@ are 0, NULL group keys drop unless stated, and each is a distributed aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martcraft.functions import month_start, pct_of, rate, sentiment
 from martcraft.operators.marts import customer_orders
+from martcraft.operators.ranking import rank_within_groups
 from martcraft.operators.reports import late_band_columns
 
 _REVENUE = T.DecimalType(32, 2)
@@ -465,3 +468,41 @@ def seller_revenue_concentration(fct_order_items: DataFrame) -> DataFrame:
         "top_seller_id",
         F.try_divide(F.col("top_revenue").cast("double"), total).alias("top_seller_share"),
     ).orderBy("month")
+
+
+def seller_revenue_top_share(
+    fct_order_items: DataFrame, fractions: Sequence[float] = (0.01, 0.1, 0.5)
+) -> DataFrame:
+    """Share of each purchase month's line revenue held by its top sellers.
+
+    Lines are taken as for ``seller_revenue_concentration``.  For each fraction f
+    the top ceil(f x sellers) sellers of the month by revenue (ties to the lower
+    seller id) are counted; ``top_1pct_share``, ``top_10pct_share`` and
+    ``top_50pct_share`` are their revenue over the month's revenue.  Sellers are
+    ranked with ``rank_within_groups``, so a month with very many sellers is
+    never sorted in one task.
+    """
+    lines = fct_order_items.where(
+        F.col("order_purchase_ts").isNotNull()
+        & F.col("seller_id").isNotNull()
+        & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
+    )
+    per_seller = lines.groupBy(
+        month_start("order_purchase_ts").alias("month"), "seller_id"
+    ).agg(F.sum("price").alias("seller_revenue"))
+    ranked = rank_within_groups(
+        per_seller, ["month"], [F.col("seller_revenue").desc(), F.col("seller_id").asc()]
+    )
+    total = F.sum(F.col("seller_revenue").cast("double"))
+    shares = []
+    for f in fractions:
+        # exact decimal arithmetic: 30 x 0.1 must give 3, not 3.0000000000000004
+        cutoff = F.ceil(F.col("group_size") * F.lit(str(f)).cast("decimal(12,9)"))
+        top = F.sum(F.when(F.col("group_rank") <= cutoff, F.col("seller_revenue").cast("double")))
+        label = f"top_{f * 100:g}pct_share".replace(".", "_")
+        shares.append(F.try_divide(F.coalesce(top, F.lit(0.0)), total).alias(label))
+    return (
+        ranked.groupBy("month")
+        .agg(F.count(F.lit(1)).alias("sellers"), *shares)
+        .orderBy("month")
+    )

@@ -264,3 +264,28 @@ select month, count(*) as sellers, sum(seller_revenue) as revenue,
            as top_seller_share
 from ranked group by 1 order by 1
 """
+
+SELLER_REVENUE_TOP_SHARE_SQL = f"""
+with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
+per_seller as (
+    select cast(date_trunc('month', order_purchase_ts) as date) as month, seller_id,
+           sum(price) as seller_revenue
+    from fct_order_items
+    where order_purchase_ts is not null and seller_id is not null
+      and order_status is distinct from 'canceled'
+    group by 1, 2
+),
+ranked as (
+    select *, row_number() over (partition by month order by seller_revenue desc, seller_id) as rn,
+           count(*) over (partition by month) as n
+    from per_seller
+)
+select month, count(*) as sellers,
+       coalesce(sum(cast(seller_revenue as double)) filter (where rn <= ceil(n * 0.01)), 0)
+           / nullif(sum(cast(seller_revenue as double)), 0) as top_1pct_share,
+       coalesce(sum(cast(seller_revenue as double)) filter (where rn <= ceil(n * 0.1)), 0)
+           / nullif(sum(cast(seller_revenue as double)), 0) as top_10pct_share,
+       coalesce(sum(cast(seller_revenue as double)) filter (where rn <= ceil(n * 0.5)), 0)
+           / nullif(sum(cast(seller_revenue as double)), 0) as top_50pct_share
+from ranked group by 1 order by 1
+"""

@@ -309,6 +309,11 @@ def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_revenue_concentration(_m(spark, root).fct_order_items)
 
 
+def seller_revenue_top_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase month: the revenue share of the top 1%, 10% and 50% of sellers."""
+    return A.seller_revenue_top_share(_m(spark, root).fct_order_items)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""
