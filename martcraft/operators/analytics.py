@@ -506,3 +506,33 @@ def seller_revenue_top_share(
         .agg(F.count(F.lit(1)).alias("sellers"), *shares)
         .orderBy("month")
     )
+
+
+def repeat_rate_by_first_lateness(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Whether people order again, by the lateness band of their first order.
+
+    As ``repeat_rate_by_first_delivery``, but grouped by the first order's
+    lateness band against its estimate (``bucket`` and ``bucket_order`` as in the
+    lateness report; NULL when the first order has no known lateness).
+    """
+    people = dim_customers.select("customer_id", "customer_unique_id")
+    pairs = (
+        fct_orders.where(F.col("order_purchase_ts").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_ts", "days_late_vs_estimate")
+        .join(people, "customer_id", "inner")
+    )
+    per_person = pairs.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_ts", "order_id", "days_late_vs_estimate")).alias("first"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return (
+        per_person.select(
+            *late_band_columns("first.days_late_vs_estimate"), "orders"
+        )
+        .groupBy("bucket", "bucket_order")
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.count_if(F.col("orders") >= 2).alias("repeat_persons"),
+        )
+        .withColumn("repeat_rate", F.col("repeat_persons") / F.col("persons"))
+    )

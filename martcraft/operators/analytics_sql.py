@@ -289,3 +289,39 @@ select month, count(*) as sellers,
            / nullif(sum(cast(seller_revenue as double)), 0) as top_50pct_share
 from ranked group by 1 order by 1
 """
+
+REPEAT_RATE_BY_FIRST_LATENESS_SQL = f"""
+with fct_orders as ({FCT_ORDERS_SQL}),
+bands as (
+    select * from (values
+        ('On-time / early', 1), ('1–3 days late', 2), ('4–7 days late', 3),
+        ('8–14 days late', 4), ('15–30 days late', 5), ('30+ days late', 6)
+    ) as t(bucket, bucket_order)
+),
+pairs as (
+    select c.customer_unique_id as person, o.order_id, o.order_purchase_ts, o.days_late_vs_estimate
+    from fct_orders o join shoppers c on o.customer_id = c.customer_id
+    where o.order_purchase_ts is not null
+),
+ranked as (
+    select *, row_number() over (partition by person order by order_purchase_ts, order_id) as rn,
+           count(distinct order_id) over (partition by person) as orders
+    from pairs
+),
+firsts as (
+    select orders,
+           case when days_late_vs_estimate is null then null
+                when days_late_vs_estimate <= 0 then 1
+                when days_late_vs_estimate <= 3 then 2
+                when days_late_vs_estimate <= 7 then 3
+                when days_late_vs_estimate <= 14 then 4
+                when days_late_vs_estimate <= 30 then 5
+                else 6 end as band
+    from ranked where rn = 1
+)
+select b.bucket, f.band as bucket_order, count(*) as persons,
+       count(*) filter (where f.orders >= 2) as repeat_persons,
+       count(*) filter (where f.orders >= 2) / count(*) as repeat_rate
+from firsts f left join bands b on f.band = b.bucket_order
+group by 1, 2
+"""

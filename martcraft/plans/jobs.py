@@ -314,6 +314,12 @@ def seller_revenue_top_share(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_revenue_top_share(_m(spark, root).fct_order_items)
 
 
+def repeat_rate_by_first_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people who order again, by the lateness band of their first order."""
+    m = _m(spark, root)
+    return A.repeat_rate_by_first_lateness(m.dim_customers, m.fct_orders)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""

@@ -23,7 +23,7 @@ BATCH_JOBS = [
     "executive_overview_page", "check_relationship", "freight_share_by_state",
     "category_delivery_lateness", "installment_plan_mix", "review_text_by_score",
     "repeat_rate_by_first_delivery", "state_pair_delivery", "seller_revenue_concentration",
-    "seller_revenue_top_share",
+    "seller_revenue_top_share", "repeat_rate_by_first_lateness",
 ]
 
 
