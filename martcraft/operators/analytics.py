@@ -536,3 +536,35 @@ def repeat_rate_by_first_lateness(dim_customers: DataFrame, fct_orders: DataFram
         )
         .withColumn("repeat_rate", F.col("repeat_persons") / F.col("persons"))
     )
+
+
+def seller_cohort_retention(fct_order_items: DataFrame) -> DataFrame:
+    """Sellers grouped by their first month with a sale, and how many sell again in
+    each later month.
+
+    A seller sells in a month when it has a line of a non-canceled order (a NULL
+    status is kept) purchased that month.  As for buyer cohorts, lines are first
+    reduced to distinct (seller, month) pairs, so the per-seller window sees at
+    most one row per calendar month however many lines a seller has.
+    """
+    pairs = (
+        fct_order_items.where(
+            F.col("order_purchase_ts").isNotNull()
+            & F.col("seller_id").isNotNull()
+            & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
+        )
+        .select("seller_id", month_start("order_purchase_ts").alias("month"))
+        .distinct()
+    )
+    with_cohort = pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("seller_id")))
+    cells = with_cohort.groupBy(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("sellers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("sellers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return cells.select(
+        "cohort_month", "months_since", "sellers", size.alias("cohort_size"),
+        (F.col("sellers") / size).alias("retention"),
+    )

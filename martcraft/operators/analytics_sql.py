@@ -325,3 +325,23 @@ select b.bucket, f.band as bucket_order, count(*) as persons,
 from firsts f left join bands b on f.band = b.bucket_order
 group by 1, 2
 """
+
+SELLER_COHORT_RETENTION_SQL = f"""
+with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
+pairs as (
+    select distinct seller_id, cast(date_trunc('month', order_purchase_ts) as date) as month
+    from fct_order_items
+    where order_purchase_ts is not null and seller_id is not null
+      and order_status is distinct from 'canceled'
+),
+cohorts as (select seller_id, min(month) as cohort_month from pairs group by 1),
+cells as (
+    select c.cohort_month, cast(datediff('month', c.cohort_month, p.month) as integer) as months_since,
+           count(*) as sellers
+    from pairs p join cohorts c using (seller_id)
+    group by 1, 2
+),
+sizes as (select cohort_month, count(*) as cohort_size from cohorts group by 1)
+select c.cohort_month, c.months_since, c.sellers, s.cohort_size, c.sellers / s.cohort_size as retention
+from cells c join sizes s using (cohort_month)
+"""

@@ -320,6 +320,11 @@ def repeat_rate_by_first_lateness(spark: SparkSession, root: str) -> DataFrame:
     return A.repeat_rate_by_first_lateness(m.dim_customers, m.fct_orders)
 
 
+def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers by first month with a sale, and how many sell again in each later month."""
+    return A.seller_cohort_retention(_m(spark, root).fct_order_items)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""

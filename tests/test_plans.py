@@ -24,6 +24,7 @@ BATCH_JOBS = [
     "category_delivery_lateness", "installment_plan_mix", "review_text_by_score",
     "repeat_rate_by_first_delivery", "state_pair_delivery", "seller_revenue_concentration",
     "seller_revenue_top_share", "repeat_rate_by_first_lateness",
+    "seller_cohort_retention",
 ]
 
 
