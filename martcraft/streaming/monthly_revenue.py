@@ -39,14 +39,26 @@ def counted_orders(orders: DataFrame) -> DataFrame:
     ).select("order_id", month_start("order_purchase_ts").alias("month"))
 
 
-def monthly_contributions(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """One +1 row per counted order and one cents row per payment of a counted order."""
+def monthly_contributions(orders: DataFrame, payments: DataFrame, salt_buckets: int = 1) -> DataFrame:
+    """One +1 row per counted order and one cents row per payment of a counted order.
+
+    With ``salt_buckets`` above 1 the join key is salted: each counted order is
+    kept in every salt slot and each payment goes to one slot chosen by a hash of
+    its own columns (deterministic, so a replayed batch matches the same way).
+    An order with a huge number of payments is then spread over that many state
+    partitions, at the price of keeping each order that many times.
+    """
     counted = counted_orders(orders)
     pays = payments.select(
         F.col("order_id").alias("paid_order_id"),
         (F.col("payment_value") * 100).cast("long").alias("cents"),
+        F.pmod(F.xxhash64(*[F.col(c) for c in payments.columns]), F.lit(salt_buckets)).cast("int").alias(
+            "pay_salt"
+        ),
     )
-    paid = counted.join(pays, F.col("order_id") == F.col("paid_order_id"), "inner").select(
+    salted = counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = (F.col("order_id") == F.col("paid_order_id")) & (F.col("salt") == F.col("pay_salt"))
+    paid = salted.join(pays, cond, "inner").select(
         "month", F.lit(0).cast("long").alias("orders"), F.col("cents").alias("revenue_cents")
     )
     placed = counted.select(
@@ -63,12 +75,13 @@ def start_monthly_revenue_stream(
     contributions_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    salt_buckets: int = 1,
 ) -> StreamingQuery:
     """Start the stream that appends monthly contributions under ``contributions_path``."""
     orders = read_stream(spark, orders_path, ORDERS, max_files_per_trigger)
     payments = read_stream(spark, payments_path, PAYMENTS, max_files_per_trigger)
     writer = (
-        monthly_contributions(orders, payments)
+        monthly_contributions(orders, payments, salt_buckets)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint_location)

@@ -113,3 +113,20 @@ def test_incremental_fct_orders_when_orders_arrive_last(spark, scratch_dir):
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
     got = I.read_stored_fct_orders(spark, f"{work}/fct")
     assert got.exceptAll(m.fct_orders).count() == 0 and m.fct_orders.exceptAll(got).count() == 0
+
+
+def test_salted_monthly_revenue_stream_equals_batch(spark, scratch_dir):
+    from martcraft.plans.model import MartSet
+
+    m = MartSet(spark, f"{data_root()}/sf0.001")
+    work = f"{scratch_dir}/salted-{uuid.uuid4().hex}"
+    land(spark, work, "orders", m.raw("purchases"), 0)
+    pays = m.raw("order_payments")
+    land(spark, work, "payments", pays.unionByName(pays.limit(0)), 0)
+    MR.start_monthly_revenue_stream(
+        spark, f"{work}/orders/*", f"{work}/payments/*",
+        checkpoint_location=f"{work}/ckpt", contributions_path=f"{work}/out", salt_buckets=4,
+    ).awaitTermination()
+    got = MR.read_monthly_revenue(spark, f"{work}/out")
+    want = R.monthly_revenue(m.fct_orders)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
