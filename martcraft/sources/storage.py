@@ -9,6 +9,7 @@ schema can serve marts to other tools.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -74,18 +75,21 @@ def read_parquet_mart(spark: SparkSession, root: str, table: str) -> DataFrame:
         raise
 
 
-def snapshot_marts(marts: Mapping[str, DataFrame], out_dir: str, zstd_level: int = 9) -> DataFrame:
+def snapshot_marts(
+    marts: Mapping[str, DataFrame], out_dir: str, zstd_level: int = 9, parallel_jobs: int = 4
+) -> DataFrame:
     """Write each mart as a zstd-compressed Parquet folder named after it.
 
-    Existing snapshots are overwritten.  Returns ``(table, rows)``, the rows
-    written, counted from the snapshot files' footers.
+    Existing snapshots are overwritten; up to ``parallel_jobs`` marts are written
+    at once.  Returns ``(table, rows)``, the rows written, counted from the
+    snapshot files' footers.
     """
     if not marts:
         raise ValueError("no marts to snapshot")
     spark = next(iter(marts.values())).sparkSession
     root = out_dir.rstrip("/")
-    counts: list[tuple[str, int]] = []
-    for name, df in marts.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{root}/{name}"
         (
             df.write.mode("overwrite")
@@ -93,7 +97,10 @@ def snapshot_marts(marts: Mapping[str, DataFrame], out_dir: str, zstd_level: int
             .option("parquet.compression.codec.zstd.level", str(zstd_level))
             .parquet(path)
         )
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(lambda item: write(*item), marts.items()))
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
