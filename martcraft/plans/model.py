@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martcraft.operators import marts as M
 from martcraft.operators import reports as R
 from martcraft.operators import staging as S
-from martcraft.sources.raw import read_raw_table
+from martcraft.schemas import RAW_SCHEMAS
+from martcraft.session import path_exists
+from martcraft.sources.raw import read_raw_csv, read_raw_table, table_path
 
 MART_NAMES: tuple[str, ...] = (
     "dim_customers",
@@ -32,8 +34,9 @@ MART_NAMES: tuple[str, ...] = (
 class MartSet:
     """Staged tables and marts over one set of raw tables.
 
-    Give either ``raw_root`` (a landing folder holding ``<table>.parquet``) or
-    ``raw`` (already loaded raw DataFrames keyed by raw table name).
+    Give either ``raw_root`` (a landing folder holding ``<table>.parquet`` or CSV
+    exports ``<table>.csv``) or ``raw`` (already loaded raw DataFrames keyed by
+    raw table name).
     """
 
     def __init__(
@@ -49,8 +52,17 @@ class MartSet:
         self._raw = dict(raw or {})
 
     def raw(self, table: str) -> DataFrame:
+        """A raw table: ``<table>.parquet`` under the landing folder, or, when there is
+        none, the CSV export ``<table>.csv`` read as text (staging casts it)."""
         if table not in self._raw:
-            self._raw[table] = read_raw_table(self.spark, self.raw_root, table)
+            parquet = table_path(self.raw_root, table)
+            csv = f"{self.raw_root.rstrip('/')}/{table}.csv"
+            if not path_exists(self.spark, parquet) and path_exists(self.spark, csv):
+                self._raw[table] = read_raw_csv(
+                    self.spark, csv, RAW_SCHEMAS[table], multiline=(table == "order_reviews")
+                )
+            else:
+                self._raw[table] = read_raw_table(self.spark, self.raw_root, table)
         return self._raw[table]
 
     # staged tables

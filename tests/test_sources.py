@@ -195,3 +195,16 @@ def test_marts_published_to_a_database_load_back(spark):
         back = storage.load_table(spark, name, jdbc=cfg)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_jobs_run_on_a_csv_landing_folder(spark, scratch_dir):
+    from martcraft.plans import jobs
+    from martcraft.sources.raw import RAW_TABLES, read_raw_table
+
+    root = f"{data_root()}/sf0.001"
+    csv_root = f"{scratch_dir}/csv-jobs-{uuid.uuid4().hex}"
+    for t in RAW_TABLES:
+        write_csv(read_raw_table(spark, root, t), f"{csv_root}/{t}.csv")
+    for job in (jobs.monthly_revenue, jobs.late_buckets, jobs.state_orders):
+        a, b = job(spark, csv_root), job(spark, root)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
