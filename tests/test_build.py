@@ -129,3 +129,17 @@ def test_failed_rules_are_reported_and_strict_raises(spark, scratch_dir):
     assert spark.table("dim_customers_unique").count() == 3  # built despite the failure
     with pytest.raises(RuntimeError, match="fct_orders"):
         B.build_marts(spark, landing, location, strict=True)
+
+
+def test_reports_from_catalog_tables_after_a_refresh(spark, scratch_dir):
+    from martcraft.operators import reports as R
+    from martcraft.plans.model import StoredMarts
+
+    root = f"{data_root()}/sf0.001"
+    B.build_marts(spark, root, f"{scratch_dir}/wh-{uuid.uuid4().hex}")
+    stored = StoredMarts(spark, spark.table)
+    raw = MartSet(spark, root)
+    a = R.monthly_revenue(stored.fct_orders)
+    b = R.monthly_revenue(raw.fct_orders)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert stored.delivered_orders.count() == raw.delivered_orders.count()
