@@ -52,19 +52,18 @@ class ByteBpe:
         for token, rank in self._ranks.items():
             self._matches.add_word(token, rank)
         self._most = max(map(len, self._ranks), default=0)
-        # The longest token that each token begins with, itself aside.
-        self._shorter = {rank: self._longest(token[:-1]) for token, rank in self._ranks.items()}
+        # The longest token that each start of a token begins with.
+        self._within: dict[str, int | None] = {"": None}
+        for token in self._ranks:
+            for size in range(1, len(token) + 1):
+                start = token[:size]
+                if start not in self._within:
+                    self._within[start] = self._ranks.get(start, self._within[start[:-1]])
+        self._shorter = {rank: self._within[token[:-1]] for token, rank in self._ranks.items()}
         self._fits = lru_cache(maxsize=500_000)(self._fit)
         self._left_of_border = lru_cache(maxsize=None)(partial(self._edge, side=-1))
         self._right_of_border = lru_cache(maxsize=None)(partial(self._edge, side=0))
 
-    def _longest(self, text: str) -> int | None:
-        """The longest token that the text begins with."""
-        size = self._matches.longest_prefix(text)
-        while size and text[:size] not in self._ranks:
-            size -= 1
-        return self._ranks[text[:size]] if size else None
-
     def merge(self, piece: bytes, below: int | None = None) -> list[bytes]:
         """BPE by its definition: merge the lowest-ranked pair, the leftmost first, until none is left.
 
@@ -109,35 +108,51 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        text = piece.decode("latin-1")
+        text, most = piece.decode("latin-1"), self._most
+        longest, within, shorter = self._matches.longest_prefix, self._within, self._shorter
+        fits, tokens = self._fits, self.tokens
         chosen: list[int] = []
         untried: dict[int, int | None] = {}
         at = 0
         while at < len(text):
-            token = untried[at] if at in untried else self._longest(text[at : at + self._most])
-            while token is not None and chosen and not self._fits(chosen[-1], token):
-                token = self._shorter[token]
+            if at in untried:
+                token = untried[at]
+            else:
+                ahead = text[at : at + most]
+                token = within[ahead[: longest(ahead)]]
+            while token is not None and chosen and not fits(chosen[-1], token):
+                token = shorter[token]
             if token is None:
                 untried[at] = None
-                at -= len(self.tokens[chosen.pop()])
+                at -= len(tokens[chosen.pop()])
             else:
-                untried[at] = self._shorter[token]
+                untried[at] = shorter[token]
                 chosen.append(token)
-                at += len(self.tokens[token])
+                at += len(tokens[token])
         return chosen
 
     def encode(self, text: str) -> list[int]:
         return [i for piece in self._split(text) for i in self.encode_piece(piece.encode("utf-8", "replace"))]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
-
-@lru_cache(maxsize=2)
-def _loaded(name: str, pattern: str) -> tuple[ByteBpe, PartEncoder]:
+def _ranks(name: str) -> dict[bytes, int]:
     with open(SparkFiles.get(name), "rb") as file:
-        bpe = ByteBpe(read_ranks(file.read()), pattern)
-    return bpe, PartEncoder(bpe.encode)
+        return read_ranks(file.read())
+
+
+@lru_cache(maxsize=1)
+def _encoder(name: str, pattern: str) -> PartEncoder:
+    return PartEncoder(ByteBpe(_ranks(name), pattern).encode)
+
+
+@lru_cache(maxsize=1)
+def _tokens(name: str) -> list[bytes]:
+    """The bytes of each token id."""
+    ranks = _ranks(name)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def encode_documents(
@@ -151,7 +166,7 @@ def encode_documents(
     name = share_file(docs.sparkSession, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = _loaded(name, pattern)
+        encoder = _encoder(name, pattern)
         for batch in batches:
             found = [encoder(text) for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
@@ -168,11 +183,11 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     name = share_file(encoded.sparkSession, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = _loaded(name, SPLIT_PATTERN)
+        token = _tokens(name).__getitem__
         for batch in batches:
             lists = batch.column("ids")
             ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-            texts = [bpe.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
+            texts = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
 
     kind = encoded.schema["id"].dataType.simpleString()

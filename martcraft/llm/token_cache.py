@@ -8,28 +8,34 @@ spaces are therefore encoded independently, and since words recur, mostly looked
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 _ADJACENT_SPACES = re.compile(r"\s\s")
 _BEFORE_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-# Remembered parts for each worker; the store starts anew beyond that.
-MAX_PARTS = 1_000_000
+# Parts remembered for each worker, in two halves: when the newer one is full, the older
+# one is forgotten, and parts that recur move over.  About 200 bytes each.
+MAX_PARTS = 500_000
 
 
 class _Known(dict):
     def __init__(self, encode: Callable[[str], Iterable[int]], lead: str, most: int):
         super().__init__()
-        self._encode, self._lead, self._most = encode, lead, most
+        self._encode, self._lead, self._half = encode, lead, most // 2
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self._encode(self._lead + part), "<u4").tobytes()
-        if len(self) >= self._most:
+        ids = self._older.get(part)
+        if ids is None:
+            ids = array("I", self._encode(self._lead + part)).tobytes()
+            if len(part) > 63:
+                return ids
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        if len(part) < 64:
-            self[part] = ids
+        self[part] = ids
         return ids
 
 
@@ -38,10 +44,10 @@ class PartEncoder:
 
     def __init__(self, encode: Callable[[str], Iterable[int]], most: int = MAX_PARTS):
         self._after_space = _Known(encode, " ", most)
-        self._whole = _Known(encode, "", most // 4)
+        self._whole = _Known(encode, "", most // 10)
 
     def __call__(self, text: str | None) -> bytes:
-        """The token ids as little-endian unsigned 32-bit numbers; none for NULL."""
+        """The token ids as unsigned 32-bit numbers; none for NULL."""
         if not text:
             return b""
         if _ADJACENT_SPACES.search(text):
