@@ -28,7 +28,8 @@ URL_RULES = (
 
 
 def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """A table of texts.  Batches sent to Python are limited by bytes, since texts may be long."""
+    """A table of texts.  Batches sent to Python are kept small, since texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 * 2**20))
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
