@@ -404,6 +404,28 @@ def repeat_rate_by_first_delivery(dim_customers: DataFrame, fct_orders: DataFram
     )
 
 
+def repeat_rate_by_first_review(dim_customers: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Whether people order again, by the review they left on their first order.
+
+    A person's first order is the earliest purchase, also among orders of any status
+    (a tie goes to the lowest order id; orders without a purchase time come last).  Of
+    several reviews of that order the best score counts; ``first_review_sentiment`` is
+    NULL if there is none with a score.  ``repeat_persons`` placed two or more orders.
+    """
+    people = dim_customers.select("customer_id", "customer_unique_id")
+    orders = fct_orders.select("order_id", "customer_id", "order_purchase_ts", "latest_review_score")
+    undated = F.col("order_purchase_ts").isNull().alias("undated")
+    per_person = orders.join(people, "customer_id", "inner").groupBy("customer_unique_id").agg(
+        F.min(F.struct(undated, "order_purchase_ts", "order_id", "latest_review_score")).alias("first"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return (
+        per_person.groupBy(sentiment("first.latest_review_score").alias("first_review_sentiment"))
+        .agg(F.count(F.lit(1)).alias("persons"), F.count_if(F.col("orders") >= 2).alias("repeat_persons"))
+        .withColumn("repeat_rate", F.col("repeat_persons") / F.col("persons"))
+    )
+
+
 def state_pair_delivery(
     fct_order_items: DataFrame, delivered: DataFrame, dim_sellers: DataFrame
 ) -> DataFrame:
@@ -436,7 +458,7 @@ def seller_revenue_concentration(fct_order_items: DataFrame) -> DataFrame:
     """How concentrated line revenue is among sellers, per purchase month.
 
     Over lines of orders that are not canceled (a NULL status is kept) with a
-    purchase time and a seller: ``sellers`` with revenue that month, ``revenue``
+    purchase time, a seller and a price: ``sellers`` with revenue that month, ``revenue``
     (sum of price), ``hhi`` -- the Herfindahl index, the sum of squared seller
     shares (1 means one seller holds everything) -- and the largest seller's id
     and share (a tie goes to the lower seller id).  Two partial aggregates, per
@@ -446,6 +468,7 @@ def seller_revenue_concentration(fct_order_items: DataFrame) -> DataFrame:
     lines = fct_order_items.where(
         F.col("order_purchase_ts").isNotNull()
         & F.col("seller_id").isNotNull()
+        & F.col("price").isNotNull()
         & ~F.col("order_status").eqNullSafe(F.lit("canceled"))
     )
     per_seller = lines.groupBy(

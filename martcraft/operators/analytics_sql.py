@@ -1,19 +1,9 @@
-"""DuckDB statements of the further analyses, over views named after the raw tables."""
+"""DuckDB statements of the further analyses, over views named after the raw tables and marts."""
 
-from martcraft.operators.marts_sql import (
-    DIM_CUSTOMERS_UNIQUE_SQL,
-    DIM_PRODUCTS_SQL,
-    FCT_ORDER_ITEMS_SQL,
-    FCT_ORDERS_SQL,
-    FCT_PAYMENTS_SQL,
-    FCT_REVIEWS_SQL,
-)
 from martcraft.operators.reports_sql import DELIVERED_ORDERS_SQL
 
 CATEGORY_REVIEW_SCORES_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}), dim_products as ({DIM_PRODUCTS_SQL}),
-fct_orders as ({FCT_ORDERS_SQL}),
-triples as (
+with triples as (
     select distinct p.product_category, p.category_group, i.order_id
     from fct_order_items i join dim_products p on i.product_id = p.product_id
 )
@@ -24,7 +14,7 @@ group by 1, 2
 """
 
 LATENESS_REVIEW_SENTIMENT_SQL = f"""
-with delivered as ({DELIVERED_ORDERS_SQL}), fct_reviews as ({FCT_REVIEWS_SQL}),
+with delivered as ({DELIVERED_ORDERS_SQL}),
 bands as (
     select * from (values
         ('On-time / early', 1), ('1–3 days late', 2), ('4–7 days late', 3),
@@ -48,7 +38,6 @@ group by 1, 2, 3
 """
 
 STATE_MONTHLY_REVENUE_SQL = f"""
-with fct_orders as ({FCT_ORDERS_SQL})
 select cast(date_trunc('month', o.order_purchase_ts) as date) as month, c.customer_state,
        count(*) as orders, coalesce(sum(o.payment_total), 0) as revenue
 from fct_orders o join shoppers c on o.customer_id = c.customer_id
@@ -58,8 +47,7 @@ group by 1, 2
 """
 
 PAYMENT_TYPE_MIX_SQL = f"""
-with fct_payments as ({FCT_PAYMENTS_SQL}),
-per_type as (
+with per_type as (
     select payment_type, count(*) as payments, count(distinct order_id) as orders,
            sum(payment_value) as total_value,
            avg(payment_installments) as avg_installments,
@@ -73,15 +61,14 @@ from per_type
 """
 
 REPEAT_PURCHASE_DISTRIBUTION_SQL = f"""
-with people as ({DIM_CUSTOMERS_UNIQUE_SQL})
+with people as (select * from dim_customers_unique)
 select total_orders, count(*) as persons,
        100.0 * count(*) / sum(count(*)) over () as share_pct
 from people group by 1
 """
 
 MONTHLY_COHORT_RETENTION_SQL = f"""
-with fct_orders as ({FCT_ORDERS_SQL}),
-pairs as (
+with pairs as (
     select c.customer_unique_id as person,
            cast(date_trunc('month', o.order_purchase_ts) as date) as month
     from fct_orders o join shoppers c on o.customer_id = c.customer_id
@@ -102,7 +89,7 @@ from cells c join sizes s using (cohort_month)
 """
 
 TOP_CUSTOMERS_BY_VALUE_SQL = f"""
-with people as ({DIM_CUSTOMERS_UNIQUE_SQL})
+with people as (select * from dim_customers_unique)
 select customer_unique_id, total_orders, delivered_orders, lifetime_payment_total,
        latest_customer_state, days_active
 from people where lifetime_payment_total is not null
@@ -111,7 +98,6 @@ limit 100
 """
 
 REVIEW_RESPONSE_BY_MONTH_SQL = f"""
-with fct_reviews as ({FCT_REVIEWS_SQL})
 select cast(date_trunc('month', review_creation_ts) as date) as month,
        count(*) as reviews,
        avg(cast(has_comment_title as double)) as titled_share,
@@ -122,16 +108,12 @@ from fct_reviews group by 1 order by 1
 """
 
 DAILY_REVIEW_SENTIMENT_SQL = f"""
-with fct_reviews as ({FCT_REVIEWS_SQL})
 select cast(review_creation_ts as date) as review_date, review_sentiment, count(*) as reviews
 from fct_reviews group by 1, 2
 """
 
 MART_TOTALS_RECONCILIATION_SQL = f"""
-with fct_orders as ({FCT_ORDERS_SQL}),
-fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-fct_payments as ({FCT_PAYMENTS_SQL}),
-ids as (select distinct order_id from purchases where order_id is not null),
+with ids as (select distinct order_id from purchases where order_id is not null),
 lines as (select i.*, i.order_id in (select order_id from ids) as matched from fct_order_items i),
 pays as (select p.*, p.order_id in (select order_id from ids) as matched from fct_payments p)
 select (select coalesce(sum(item_count), 0) from fct_orders) as item_count_total,
@@ -153,7 +135,7 @@ from delivered group by 1 order by 1
 """
 
 SELLER_DELIVERY_SCORECARD_SQL = f"""
-with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL})
+with delivered as ({DELIVERED_ORDERS_SQL})
 select i.seller_id, s.seller_state, count(distinct i.order_id) as orders, count(*) as line_rows,
        avg(cast(d.delivered_on_time as double)) as on_time_rate, avg(d.days_to_delivery) as avg_days
 from fct_order_items i
@@ -164,8 +146,7 @@ group by i.seller_id, s.seller_state
 """
 
 FREIGHT_SHARE_BY_STATE_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-agg as (
+with agg as (
     select cast(date_trunc('month', i.order_purchase_ts) as date) as month, c.customer_state,
            count(*) as lines, count(distinct i.order_id) as orders,
            coalesce(sum(i.price), 0) as price_total, coalesce(sum(i.freight_value), 0) as freight_total
@@ -179,8 +160,7 @@ from agg
 """
 
 CATEGORY_DELIVERY_LATENESS_SQL = f"""
-with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-dim_products as ({DIM_PRODUCTS_SQL})
+with delivered as ({DELIVERED_ORDERS_SQL})
 select p.category_group, count(*) as lines, count(distinct i.order_id) as orders,
        avg(cast(d.delivered_on_time as double)) as on_time_rate,
        avg(d.days_late_vs_estimate) as avg_days_late,
@@ -193,7 +173,6 @@ group by 1
 """
 
 INSTALLMENT_PLAN_MIX_SQL = f"""
-with fct_payments as ({FCT_PAYMENTS_SQL})
 select payment_installments, count(*) as payments, count(distinct order_id) as orders,
        sum(payment_value) as total_value, avg(cast(payment_value as double)) as avg_value
 from fct_payments group by 1
@@ -214,8 +193,7 @@ from r group by 1
 """
 
 REPEAT_RATE_BY_FIRST_DELIVERY_SQL = f"""
-with fct_orders as ({FCT_ORDERS_SQL}),
-pairs as (
+with pairs as (
     select c.customer_unique_id as person, o.order_id, o.order_purchase_ts, o.delivered_on_time
     from fct_orders o join shoppers c on o.customer_id = c.customer_id
     where o.order_purchase_ts is not null
@@ -232,7 +210,7 @@ from ranked where rn = 1 group by 1
 """
 
 STATE_PAIR_DELIVERY_SQL = f"""
-with delivered as ({DELIVERED_ORDERS_SQL}), fct_order_items as ({FCT_ORDER_ITEMS_SQL})
+with delivered as ({DELIVERED_ORDERS_SQL})
 select s.seller_state, d.customer_state, count(*) as lines, count(distinct i.order_id) as orders,
        avg(d.days_to_delivery) as avg_days, avg(cast(d.delivered_on_time as double)) as on_time_rate
 from fct_order_items i
@@ -243,8 +221,7 @@ group by 1, 2
 """
 
 SELLER_REVENUE_CONCENTRATION_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-per_seller as (
+with per_seller as (
     select cast(date_trunc('month', order_purchase_ts) as date) as month, seller_id,
            sum(price) as seller_revenue
     from fct_order_items
@@ -266,8 +243,7 @@ from ranked group by 1 order by 1
 """
 
 SELLER_REVENUE_TOP_SHARE_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-per_seller as (
+with per_seller as (
     select cast(date_trunc('month', order_purchase_ts) as date) as month, seller_id,
            sum(price) as seller_revenue
     from fct_order_items
@@ -291,8 +267,7 @@ from ranked group by 1 order by 1
 """
 
 REPEAT_RATE_BY_FIRST_LATENESS_SQL = f"""
-with fct_orders as ({FCT_ORDERS_SQL}),
-bands as (
+with bands as (
     select * from (values
         ('On-time / early', 1), ('1–3 days late', 2), ('4–7 days late', 3),
         ('8–14 days late', 4), ('15–30 days late', 5), ('30+ days late', 6)
@@ -327,8 +302,7 @@ group by 1, 2
 """
 
 SELLER_COHORT_RETENTION_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-pairs as (
+with pairs as (
     select distinct seller_id, cast(date_trunc('month', order_purchase_ts) as date) as month
     from fct_order_items
     where order_purchase_ts is not null and seller_id is not null

@@ -1,29 +1,10 @@
-"""Join and union helpers: a size check before broadcasting, and n-ary unions."""
+"""Unions of many DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup that is shipped whole to every task.  Lookups such as the
-# category map are fixed lists of tens of rows; anything past this bound is
-# joined with a shuffle instead.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unmarked and the
-    planner joins it with a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Union by column name of many DataFrames, paired up as a balanced tree.

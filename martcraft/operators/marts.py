@@ -29,7 +29,6 @@ from martcraft.functions import (
     on_time_flag,
     sentiment,
 )
-from martcraft.operators.joins import broadcast_if_small
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_ts", "order_approved_ts",
@@ -62,15 +61,12 @@ def dim_products(products: DataFrame, category_lookup: DataFrame) -> DataFrame:
 
     The raw category matches the lookup key exactly (case and spaces matter), but
     NULL and the empty string count as one key, so both find the lookup row whose
-    key is NULL.  No match gives ``'Unknown'`` for both name and group.  The lookup
-    is a short fixed list, broadcast after a size check.
+    key is NULL.  No match gives ``'Unknown'`` for both name and group.
     """
-    lookup = broadcast_if_small(
-        category_lookup.select(
-            F.coalesce(F.col("product_category_raw"), F.lit("")).alias("_lookup_key"),
-            F.col("category_clean"),
-            F.col("category_group"),
-        )
+    lookup = category_lookup.select(
+        F.coalesce(F.col("product_category_raw"), F.lit("")).alias("_lookup_key"),
+        F.col("category_clean"),
+        F.col("category_group"),
     )
     p = products.withColumn("_lookup_key", F.coalesce(F.col("product_category"), F.lit("")))
     joined = p.join(lookup, "_lookup_key", "left")
@@ -168,6 +164,37 @@ def fct_orders(
     )
 
 
+def order_lines(items: DataFrame) -> DataFrame:
+    """What the order-line fact takes from the lines alone: key, ids, price, freight and total.
+
+    Reports that need no order context read this, which spares them the join to orders.
+    """
+    return items.select(
+        composite_key("order_id", "order_item_id").alias("order_item_key"), "order_id", "order_item_id",
+        "product_id", "seller_id", "shipping_limit_ts", "price", "freight_value",
+        (F.col("price") + F.col("freight_value")).alias("item_total"),
+    )
+
+
+def order_payments(payments: DataFrame) -> DataFrame:
+    """What the payment fact takes from the payments alone, the installment flag included."""
+    return payments.select(
+        composite_key("order_id", "payment_sequential").alias("payment_key"), "order_id", "payment_sequential",
+        "payment_type", "payment_installments", "payment_value",
+        F.coalesce(F.col("payment_installments") > 1, F.lit(False)).alias("is_installment_plan"),
+    )
+
+
+def order_reviews(reviews: DataFrame) -> DataFrame:
+    """What the review fact takes from the reviews alone: key, score, sentiment, title and response time."""
+    return reviews.select(
+        composite_key("review_id", "order_id").alias("review_key"), "review_id", "order_id", "review_score",
+        sentiment("review_score").alias("review_sentiment"), "review_comment_title",
+        non_empty("review_comment_title").alias("has_comment_title"), "review_creation_ts", "review_answer_ts",
+        elapsed_hours("review_creation_ts", "review_answer_ts").alias("hours_to_response"),
+    )
+
+
 def _order_context(orders: DataFrame, *extra: str) -> DataFrame:
     return orders.select("order_id", "customer_id", "order_status", "order_purchase_ts", *extra)
 
@@ -178,9 +205,9 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     Lines whose order is missing keep NULL context.  ``item_total`` is price plus
     freight, NULL if either is.
     """
-    j = items.join(_order_context(orders), "order_id", "left")
+    j = order_lines(items).join(_order_context(orders), "order_id", "left")
     return j.select(
-        composite_key("order_id", "order_item_id").alias("order_item_key"),
+        "order_item_key",
         "order_id",
         "order_item_id",
         "customer_id",
@@ -191,7 +218,7 @@ def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
         "shipping_limit_ts",
         "price",
         "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("item_total"),
+        "item_total",
     )
 
 
@@ -201,9 +228,9 @@ def fct_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     ``is_installment_plan`` is true for more than one installment and false
     otherwise, including NULL and 0 installments.
     """
-    j = payments.join(_order_context(orders), "order_id", "left")
+    j = order_payments(payments).join(_order_context(orders), "order_id", "left")
     return j.select(
-        composite_key("order_id", "payment_sequential").alias("payment_key"),
+        "payment_key",
         "order_id",
         "payment_sequential",
         "customer_id",
@@ -212,7 +239,7 @@ def fct_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
         "payment_type",
         "payment_installments",
         "payment_value",
-        F.coalesce(F.col("payment_installments") > 1, F.lit(False)).alias("is_installment_plan"),
+        "is_installment_plan",
     )
 
 
@@ -223,20 +250,20 @@ def fct_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     ``days_after_delivery`` is negative for reviews written before delivery.
     """
     ctx = orders.select("order_id", "customer_id", "order_status", "order_delivered_customer_ts")
-    j = reviews.join(ctx, "order_id", "left")
+    j = order_reviews(reviews).join(ctx, "order_id", "left")
     return j.select(
-        composite_key("review_id", "order_id").alias("review_key"),
+        "review_key",
         "review_id",
         "order_id",
         "customer_id",
         "order_status",
         "review_score",
-        sentiment("review_score").alias("review_sentiment"),
+        "review_sentiment",
         "review_comment_title",
-        non_empty("review_comment_title").alias("has_comment_title"),
+        "has_comment_title",
         "review_creation_ts",
         "review_answer_ts",
-        elapsed_hours("review_creation_ts", "review_answer_ts").alias("hours_to_response"),
+        "hours_to_response",
         elapsed_days("order_delivered_customer_ts", "review_creation_ts").alias(
             "days_after_delivery"
         ),
@@ -245,15 +272,7 @@ def fct_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customer_orders(dim_customers_df: DataFrame, fct_orders_df: DataFrame) -> DataFrame:
     """Orders paired with their buyer record; orders without one drop (inner join)."""
-    c = dim_customers_df.select(
-        "customer_id", "customer_unique_id", "customer_state", "customer_city",
-        "customer_zip_code_prefix",
-    )
-    o = fct_orders_df.select(
-        "order_id", "customer_id", "order_purchase_ts", "order_status", "item_count",
-        "items_subtotal", "freight_total", "payment_total",
-    )
-    return o.join(c, "customer_id", "inner")
+    return fct_orders_df.join(dim_customers_df, "customer_id", "inner")
 
 
 def dim_customers_unique(dim_customers_df: DataFrame, fct_orders_df: DataFrame) -> DataFrame:

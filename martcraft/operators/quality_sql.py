@@ -1,21 +1,9 @@
 """DuckDB statements of the data checks and the rule report, over views named
-after the raw tables."""
-
-from martcraft.operators.marts_sql import (
-    DIM_CUSTOMERS_SQL,
-    DIM_CUSTOMERS_UNIQUE_SQL,
-    DIM_PRODUCTS_SQL,
-    DIM_SELLERS_SQL,
-    FCT_ORDER_ITEMS_SQL,
-    FCT_ORDERS_SQL,
-    FCT_PAYMENTS_SQL,
-    FCT_REVIEWS_SQL,
-)
+after the raw tables and marts."""
 
 CHECK_NOT_NULL_SQL = "select * from purchases where order_status is null"
 
 CHECK_UNIQUE_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL})
 select order_item_key, count(*) as n
 from fct_order_items where order_item_key is not null
 group by 1 having count(*) > 1
@@ -33,16 +21,6 @@ where review_score is not null and review_score not in (1, 2, 3, 4, 5)
 group by 1
 """
 
-MARTS_CTE = f"""with
-dim_customers as ({DIM_CUSTOMERS_SQL}),
-dim_sellers as ({DIM_SELLERS_SQL}),
-dim_products as ({DIM_PRODUCTS_SQL}),
-fct_orders as ({FCT_ORDERS_SQL}),
-fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
-fct_payments as ({FCT_PAYMENTS_SQL}),
-fct_reviews as ({FCT_REVIEWS_SQL}),
-dim_customers_unique as ({DIM_CUSTOMERS_UNIQUE_SQL})"""
-
 # (table, column, check, parent table or accepted values) in report order.
 _RULES = [
     ("dim_customers", "customer_id", "not_null", None),
@@ -129,12 +107,12 @@ def _report_sql(rules) -> str:
     return "\nunion all\n".join(_rule_sql(i, *r) for i, r in enumerate(rules))
 
 
-QUALITY_REPORT_SQL = f"""{MARTS_CTE},
+QUALITY_REPORT_SQL = f"""with
 rules as ({_report_sql(_RULES)})
 select "table", "column", "check", failures, failures = 0 as passed from rules order by pos
 """
 
-TEST_MARTS_SQL = f"""{MARTS_CTE},{EXAMPLES_CTE},
+TEST_MARTS_SQL = f"""with {EXAMPLES_CTE},
 rules as ({_report_sql(_RULES + _EXAMPLE_RULES)})
 select "table", "column", "check", failures, failures = 0 as passed from rules order by pos
 """

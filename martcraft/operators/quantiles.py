@@ -1,129 +1,58 @@
 """Exact order statistics without gathering a column into one task.
 
-Spark's exact ``median``/``percentile`` aggregate merges every distinct value into
-a single buffer for a global aggregate, which does not scale.  This module finds
-exact ranks by narrowing: an approximate percentile pass picks a value band that
-provably holds the wanted ranks, a counting pass checks it and measures how many
-values fall below it, and the band shrinks by roughly the sketch accuracy each
-round.  Only once the band holds at most ``max_band_rows`` values are those
-values sorted together.  Every pass is a distributed aggregate; the driver only
-sees a handful of numbers.
+Equal values are counted first, so repeats cost nothing.  The distinct values are then
+range-partitioned in order and each partition's rows counted; that tells which partition
+holds a wanted rank, and only there are counts summed up value by value.  The driver sees
+one number for each partition and the values asked for.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BAND_ROWS = 200_000
-DEFAULT_ACCURACY = 10_000
-_MAX_ROUNDS = 16
-_MAX_ACCURACY = 2_147_483_647
+from martcraft.session import checkpoint_root
 
 
-def _in_band(c: Column, lo, hi) -> Column:
-    cond = c.isNotNull()
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return cond
+def _counted(df: DataFrame, column: str) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Counts per distinct value with their range partition, and the rows of each partition in order."""
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = placed.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    return placed, [(r["part"], r["n"]) for r in sizes]
 
 
-def _clusters(ranks: list[int], gap: int = 2) -> list[list[int]]:
-    """Group sorted ranks so each group can share one narrowing band."""
-    groups: list[list[int]] = []
-    for k in ranks:
-        if groups and k - groups[-1][-1] <= gap:
-            groups[-1].append(k)
-        else:
-            groups.append([k])
-    return groups
+def _at_ranks(placed: DataFrame, sizes: list[tuple[int, int]], ranks: list[int]) -> list:
+    """The values at 0-based ``ranks`` of the ascending column."""
+    wanted, before = {}, 0
+    for part, n in sizes:
+        for rank in ranks:
+            if before <= rank < before + n:
+                wanted[rank] = (part, rank - before)
+        before += n
+    if len(wanted) < len(set(ranks)):
+        raise ValueError(f"ranks must lie in [0, {before})")
+    up_to = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    running = placed.where(F.col("part").isin(sorted({p for p, _ in wanted.values()}))).withColumn("up_to", up_to)
+    hits = [
+        F.min(F.when((F.col("part") == part) & (F.col("up_to") > offset), F.col("value")))
+        for part, offset in (wanted[r] for r in ranks)
+    ]
+    return list(running.agg(*hits).first())
 
 
-def _select(df: DataFrame, c: Column, ranks: list[int], n: int, max_band_rows: int, accuracy: int) -> list:
-    """Values at nearby ``ranks`` by narrowing one value band around them."""
-    lo = hi = None
-    below = 0  # non-NULL values strictly below lo
-    band_rows = n
-    for _ in range(_MAX_ROUNDS):
-        targets = [k - below for k in ranks]
-        if lo is not None and lo == hi:
-            return [lo for _ in ranks]
-        band = df.where(_in_band(c, lo, hi))
-        if band_rows <= max_band_rows:
-            values = band.agg(F.sort_array(F.collect_list(c)).alias("v")).first()["v"]
-            return [values[t] for t in targets]
-        margin = 2.0 * band_rows / accuracy + 1.0
-        probs = []
-        for t in targets:
-            probs.append(max(0.0, (t - margin) / band_rows))
-            probs.append(min(1.0, (t + margin) / band_rows))
-        approx = band.agg(F.percentile_approx(c, probs, accuracy).alias("q")).first()["q"]
-        new_lo, new_hi = min(approx), max(approx)
-        counts = band.agg(
-            F.count_if(c < F.lit(new_lo)).alias("under"),
-            F.count_if((c >= F.lit(new_lo)) & (c <= F.lit(new_hi))).alias("inside"),
-        ).first()
-        under, inside = counts["under"], counts["inside"]
-        holds = all(under <= t < under + inside for t in targets)
-        if holds and (inside < band_rows or new_lo == new_hi):
-            lo, hi = new_lo, new_hi
-            below += under
-            band_rows = inside
-        elif accuracy < _MAX_ACCURACY:
-            # The sketch missed its bound or made no progress: sharpen it.
-            accuracy = min(accuracy * 10, _MAX_ACCURACY)
-        else:
-            break
-    raise RuntimeError("exact order statistic did not converge")
+def exact_order_statistics(df: DataFrame, column: str, ranks: list[int]) -> list:
+    """Values at the given 0-based ranks of the ascending non-NULL ``column``."""
+    return _at_ranks(*_counted(df, column), ranks) if ranks else []
 
 
-def exact_order_statistics(
-    df: DataFrame,
-    column: str,
-    ranks: list[int],
-    max_band_rows: int = DEFAULT_MAX_BAND_ROWS,
-    accuracy: int = DEFAULT_ACCURACY,
-    n: int | None = None,
-) -> list:
-    """Values at the given 0-based ranks of the ascending non-NULL ``column``.
-
-    ``ranks`` must lie in ``[0, n)``; pass ``n``, the non-NULL count, if it is
-    already known.  Adjacent ranks (a median's two middle
-    values) share one narrowing; distant ranks are found separately.  Equal values
-    are handled: a band whose bounds are equal resolves at once.
-    """
-    if not ranks:
-        return []
-    c = F.col(column)
-    n = df.where(c.isNotNull()).count() if n is None else n
-    found: dict[int, object] = {}
-    for group in _clusters(sorted(set(ranks))):
-        found.update(zip(group, _select(df, c, group, n, max_band_rows, accuracy)))
-    return [found[k] for k in ranks]
-
-
-def exact_median(df: DataFrame, column: str, reuse: bool = True):
+def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of the non-NULL values (mean of the two middle values for an
-    even count); ``None`` when there are none.
-
-    With ``reuse`` the single column is first persisted, so the few passes
-    do not recompute an expensive upstream plan; lost blocks are recomputed from
-    lineage if an executor goes away.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    if reuse:
-        values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = values.count()
-        if n == 0:
-            return None
-        if n % 2:
-            return float(exact_order_statistics(values, "v", [n // 2], n=n)[0])
-        a, b = exact_order_statistics(values, "v", [n // 2 - 1, n // 2], n=n)
-        return (float(a) + float(b)) / 2.0
-    finally:
-        if reuse:
-            values.unpersist()
+    even count); ``None`` when there are none."""
+    placed, sizes = _counted(df, column)
+    n = sum(size for _, size in sizes)
+    if n == 0:
+        return None
+    low, high = _at_ranks(placed, sizes, [(n - 1) // 2, n // 2])
+    return (float(low) + float(high)) / 2.0

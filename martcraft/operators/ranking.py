@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martcraft.operators.joins import broadcast_if_small
 from martcraft.session import checkpoint_root
 
 
@@ -54,7 +53,7 @@ def rank_within_groups(
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_n").over(whole).alias("group_size"),
     )
-    ranked = local.join(broadcast_if_small(offsets), [*group_cols, "_part"], "inner")
+    ranked = local.join(offsets, [*group_cols, "_part"], "inner")
     return ranked.select(
         *[c for c in df.columns],
         (F.col("_offset") + F.col("_local_rank")).alias("group_rank"),

@@ -147,18 +147,18 @@ def top_state_share(state_orders_df: DataFrame) -> DataFrame:
     )
 
 
-def delivered_orders(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Delivered orders with a known delivery time and on-time flag, plus buyer state.
-
-    The state is NULL when the buyer record is missing; such orders stay.  The
-    filters run before the join, at the ``fct_orders`` side.
-    """
-    kept = fct_orders.where(
+def deliveries(fct_orders: DataFrame) -> DataFrame:
+    """Delivered orders with a known delivery time and on-time flag."""
+    return fct_orders.where(
         (F.col("order_status") == "delivered")
         & F.col("days_to_delivery").isNotNull()
         & F.col("delivered_on_time").isNotNull()
     )
-    return _with_state(kept, dim_customers).select(*FCT_ORDERS_COLUMNS, "customer_state")
+
+
+def delivered_orders(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """``deliveries`` with the buyer's state, NULL when the buyer record is missing."""
+    return _with_state(deliveries(fct_orders), dim_customers).select(*FCT_ORDERS_COLUMNS, "customer_state")
 
 
 def _delivery_kpi_aggregates(median: F.Column) -> list[F.Column]:
@@ -191,7 +191,7 @@ def delivery_kpis(delivered: DataFrame) -> DataFrame:
     try:
         figures = cols.agg(*_delivery_kpi_aggregates(F.lit(None).cast("double")))
         row = figures.first()
-        median = exact_median(cols, "days_to_delivery", reuse=False)
+        median = exact_median(cols, "days_to_delivery")
     finally:
         cols.unpersist()
     values = row.asDict()

@@ -1,14 +1,6 @@
-"""DuckDB statements of the dashboard reports, over views named after the raw tables."""
+"""DuckDB statements of the dashboard reports, over views named after the raw tables and marts."""
 
-from martcraft.operators.marts_sql import (
-    DIM_PRODUCTS_SQL,
-    FCT_ORDER_ITEMS_SQL,
-    FCT_ORDERS_SQL,
-)
-
-_WITH_ORDERS = f"with fct_orders as ({FCT_ORDERS_SQL})"
-
-EXECUTIVE_KPIS_SQL = f"""{_WITH_ORDERS}
+EXECUTIVE_KPIS_SQL = f"""
 select count(*) as total_orders,
        count(distinct customer_id) as total_customers,
        coalesce(sum(payment_total), 0) as total_revenue,
@@ -19,7 +11,7 @@ select count(*) as total_orders,
 from fct_orders where order_status = 'delivered'
 """
 
-MONTHLY_REVENUE_SQL = f"""{_WITH_ORDERS}
+MONTHLY_REVENUE_SQL = f"""
 select cast(date_trunc('month', order_purchase_ts) as date) as month,
        count(*) as orders,
        coalesce(sum(payment_total), 0) as revenue
@@ -29,7 +21,6 @@ group by 1 order by 1
 """
 
 TOP_CATEGORIES_SQL = f"""
-with fct_order_items as ({FCT_ORDER_ITEMS_SQL}), dim_products as ({DIM_PRODUCTS_SQL})
 select p.product_category, p.category_group,
        count(distinct i.order_id) as orders,
        coalesce(sum(i.item_total), 0) as revenue
@@ -39,7 +30,7 @@ order by revenue desc, product_category, category_group
 limit 10
 """
 
-STATE_ORDERS_SQL = f"""{_WITH_ORDERS}
+STATE_ORDERS_SQL = f"""
 select c.customer_state, count(distinct o.order_id) as orders,
        coalesce(sum(o.payment_total), 0) as revenue
 from fct_orders o left join shoppers c on o.customer_id = c.customer_id
@@ -54,7 +45,7 @@ select customer_state, orders, 100.0 * orders / (select sum(orders) from s) as s
 from s order by orders desc, customer_state limit 1
 """
 
-DELIVERED_ORDERS_SQL = f"""{_WITH_ORDERS}
+DELIVERED_ORDERS_SQL = f"""
 select o.*, c.customer_state
 from fct_orders o left join shoppers c on o.customer_id = c.customer_id
 where o.order_status = 'delivered' and o.days_to_delivery is not null
@@ -127,7 +118,6 @@ order by b.bucket_order
 """
 
 WORST_SELLERS_SQL = f"""{_WITH_DELIVERED},
-fct_order_items as ({FCT_ORDER_ITEMS_SQL}),
 per_seller as (
     select i.seller_id, count(distinct i.order_id) as orders,
            avg(cast(d.delivered_on_time as double)) as rate,

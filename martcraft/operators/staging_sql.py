@@ -52,3 +52,5 @@ select review_id, order_id, try_cast(review_score as integer) as review_score,
        review_comment_title, review_creation_ts, review_answer_ts
 from order_reviews
 """
+
+CATEGORY_LOOKUP_SQL = "select product_category_raw, category_clean, category_group from category_lookup"

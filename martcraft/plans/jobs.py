@@ -10,6 +10,7 @@ warehouse folder.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """The ten categories with the most line revenue, all statuses."""
     m = _m(spark, root)
-    return R.top_categories(m.fct_order_items, m.dim_products, limit=10)
+    return R.top_categories(m.order_lines, m.dim_products, limit=10)
 
 
 def state_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -163,22 +164,22 @@ def delivered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Delivery headline figures with the exact median of delivery days."""
-    return R.delivery_kpis(_m(spark, root).delivered_orders)
+    return R.delivery_kpis(_m(spark, root).deliveries)
 
 
 def delivery_kpis_approx_median(spark: SparkSession, root: str) -> DataFrame:
     """Delivery headline figures with a sketch median (single pass)."""
-    return R.delivery_kpis_approx_median(_m(spark, root).delivered_orders)
+    return R.delivery_kpis_approx_median(_m(spark, root).deliveries)
 
 
 def delivery_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders per one-day bin of delivery time, up to 60 days."""
-    return R.delivery_histogram(_m(spark, root).delivered_orders, max_days=60, bins=60)
+    return R.delivery_histogram(_m(spark, root).deliveries, max_days=60, bins=60)
 
 
 def delivery_tail(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders that took more than 60 days, count and share."""
-    return R.delivery_tail(_m(spark, root).delivered_orders, max_days=60)
+    return R.delivery_tail(_m(spark, root).deliveries, max_days=60)
 
 
 def state_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -188,13 +189,13 @@ def state_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def late_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders in six lateness bands against the estimate, with shares."""
-    return R.late_buckets(_m(spark, root).delivered_orders)
+    return R.late_buckets(_m(spark, root).deliveries)
 
 
 def worst_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The 15 sellers (50+ delivered orders) with the lowest line-weighted on-time rate."""
     m = _m(spark, root)
-    return R.worst_sellers(m.fct_order_items, m.delivered_orders, min_orders=50, limit=15)
+    return R.worst_sellers(m.order_lines, m.deliveries, min_orders=50, limit=15)
 
 
 # pages
@@ -212,13 +213,13 @@ def delivery_operations_page(spark: SparkSession, root: str) -> DataFrame:
 def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean order review score per category, each order counted once per category."""
     m = _m(spark, root)
-    return A.category_review_scores(m.fct_order_items, m.dim_products, m.fct_orders)
+    return A.category_review_scores(m.order_lines, m.dim_products, m.fct_orders)
 
 
 def lateness_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Review counts per lateness band and sentiment: does lateness sour reviews?"""
     m = _m(spark, root)
-    return A.lateness_review_sentiment(m.fct_reviews, m.delivered_orders)
+    return A.lateness_review_sentiment(m.order_reviews, m.deliveries)
 
 
 def state_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +230,7 @@ def state_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
     """Payment method mix: counts, orders, value and share, installment use."""
-    return A.payment_type_mix(_m(spark, root).fct_payments)
+    return A.payment_type_mix(_m(spark, root).order_payments)
 
 
 def repeat_purchase_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +251,7 @@ def top_customers_by_value(spark: SparkSession, root: str) -> DataFrame:
 
 def review_response_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per review month: volume, titled share, response hours, negative share."""
-    return A.review_response_by_month(_m(spark, root).fct_reviews)
+    return A.review_response_by_month(_m(spark, root).order_reviews)
 
 
 def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -261,13 +262,13 @@ def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
     """Delivery volume, on-time rate, mean days and late orders per purchase month."""
-    return A.monthly_delivery_trend(_m(spark, root).delivered_orders)
+    return A.monthly_delivery_trend(_m(spark, root).deliveries)
 
 
 def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Line-weighted delivery performance for every seller with deliveries."""
     m = _m(spark, root)
-    return A.seller_delivery_scorecard(m.fct_order_items, m.delivered_orders, m.dim_sellers)
+    return A.seller_delivery_scorecard(m.order_lines, m.deliveries, m.dim_sellers)
 
 
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -279,12 +280,12 @@ def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 def category_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Line-weighted on-time rate and lateness per category group."""
     m = _m(spark, root)
-    return A.category_delivery_lateness(m.fct_order_items, m.delivered_orders, m.dim_products)
+    return A.category_delivery_lateness(m.order_lines, m.deliveries, m.dim_products)
 
 
 def installment_plan_mix(spark: SparkSession, root: str) -> DataFrame:
     """Payments, orders and value per installment count."""
-    return A.installment_plan_mix(_m(spark, root).fct_payments)
+    return A.installment_plan_mix(_m(spark, root).order_payments)
 
 
 def review_text_by_score(spark: SparkSession, root: str) -> DataFrame:
@@ -298,10 +299,16 @@ def repeat_rate_by_first_delivery(spark: SparkSession, root: str) -> DataFrame:
     return A.repeat_rate_by_first_delivery(m.dim_customers, m.fct_orders)
 
 
+def repeat_rate_by_first_review(spark: SparkSession, root: str) -> DataFrame:
+    """Share of people who order again, by the sentiment of their first order's review."""
+    m = _m(spark, root)
+    return A.repeat_rate_by_first_review(m.dim_customers, m.fct_orders)
+
+
 def state_pair_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Line-weighted delivery days and on-time rate per seller and buyer state."""
     m = _m(spark, root)
-    return A.state_pair_delivery(m.fct_order_items, m.delivered_orders, m.dim_sellers)
+    return A.state_pair_delivery(m.order_lines, m.delivered_orders, m.dim_sellers)
 
 
 def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +340,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Order-line keys present more than once."""
-    return Q.check_unique(_m(spark, root).fct_order_items.select("order_item_key"), "order_item_key")
+    return Q.check_unique(_m(spark, root).order_lines.select("order_item_key"), "order_item_key")
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +357,9 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 42 mart and lookup rules, one row each with failures and pass flag."""
     m = _m(spark, root)
-    return Q.quality_report({**m.marts(), "category_lookup": m.category_lookup}, Q.MART_RULES)
+    # The rules look at no order context, so lines, payments and reviews are taken without it.
+    own = {"fct_order_items": m.order_lines, "fct_payments": m.order_payments, "fct_reviews": m.order_reviews}
+    return Q.quality_report({**m.marts(), **own, "category_lookup": m.category_lookup}, Q.MART_RULES)
 
 
 # storing and serving
@@ -375,8 +384,8 @@ def store_category_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the stored marts and write zstd level 9 Parquet snapshots."""
-    return B.snapshot_stored_marts(spark, root, f"{warehouse_root(spark)}/martcraft_snapshots")
+    """Refresh the stored marts and write zstd level 9 Parquet snapshots, in a new folder for each run."""
+    return B.snapshot_stored_marts(spark, root, f"{warehouse_root(spark)}/martcraft_snapshots/{uuid.uuid4().hex}")
 
 
 REVENUE_BY_GROUP_SQL = """

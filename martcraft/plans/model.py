@@ -131,7 +131,23 @@ class MartSet:
     def dim_customers_unique(self) -> DataFrame:
         return M.dim_customers_unique(self.dim_customers, self.fct_orders)
 
-    # shared report input
+    # shared report inputs; all but the last need no join
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return M.order_lines(self.order_items)
+
+    @cached_property
+    def order_payments(self) -> DataFrame:
+        return M.order_payments(self.payments)
+
+    @cached_property
+    def order_reviews(self) -> DataFrame:
+        return M.order_reviews(self.reviews)
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return R.deliveries(self.fct_orders)
+
     @cached_property
     def delivered_orders(self) -> DataFrame:
         return R.delivered_orders(self.fct_orders, self.dim_customers)

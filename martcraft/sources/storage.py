@@ -8,6 +8,8 @@ schema can serve marts to other tools.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -23,10 +25,8 @@ _NUMERIC_SPLIT_TYPES = (
     T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType,
 )
 
-# Default split points for text keys: ids are lower-case hexadecimal, so ranges of
-# the first character spread rows evenly.  Any other text still lands in exactly
-# one range, because the ranges cover the whole ordering.
-_HEX_DIGITS = "0123456789abcdef"
+# Writers in several threads of one session share its catalog.
+_CATALOG_LOCK = threading.Lock()
 
 
 def materialize(
@@ -37,11 +37,12 @@ def materialize(
 ) -> DataFrame:
     """Store ``df`` under ``name`` and return the stored relation.
 
-    ``as_="table"`` writes Parquet to ``<location>/<name>`` (default location:
-    ``martcraft/`` under the session's warehouse folder), replacing any previous
-    contents, and registers a catalog table over it; a rerun replaces rather than
-    appends.  ``as_="view"`` defines a temporary view instead.  ``df`` must not
-    read the table it replaces.
+    ``as_="table"`` writes Parquet to a new folder under ``<location>/<name>``
+    (default location: ``martcraft/`` under the session's warehouse folder), then
+    points the catalog table at it, so a rerun replaces rather than appends.  The
+    returned rows are those written here, whatever other writers of the table do
+    meanwhile.  Folders of earlier versions stay for their readers.
+    ``as_="view"`` defines a temporary view instead.
     """
     spark = df.sparkSession
     if as_ == "view":
@@ -50,13 +51,18 @@ def materialize(
     if as_ != "table":
         raise ValueError(f"as_ must be 'table' or 'view', not {as_!r}")
     root = (location or f"{warehouse_root(spark)}/martcraft").rstrip("/")
-    path = f"{root}/{name}"
-    df.write.mode("overwrite").format("parquet").save(path)
-    spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.refreshByPath(path)
-    return spark.table(name)
+    path = f"{root}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    with _CATALOG_LOCK:
+        spark.catalog.dropTempView(name)
+        if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            spark.catalog.createTable(name, path=path, source="parquet")
+    return stored
 
 
 def read_parquet_mart(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -113,6 +119,15 @@ class JdbcConfig:
     properties: Mapping[str, str] = field(default_factory=dict)
     partition_column: str | None = None
     num_partitions: int = 4
+    compare_as: str | None = None
+
+
+# The key that each mart's rows are split by when it is read from a database.
+MART_KEYS: dict[str, str] = {
+    "dim_customers": "customer_id", "dim_customers_unique": "customer_unique_id",
+    "dim_sellers": "seller_id", "dim_products": "product_id", "fct_orders": "order_id",
+    "fct_order_items": "order_id", "fct_payments": "order_id", "fct_reviews": "order_id",
+}
 
 
 def _qualified(schema: str | None, table: str) -> str:
@@ -146,9 +161,13 @@ def _text_split_predicates(column: str, bounds: Sequence[str], compare_as: str |
 
 
 def _default_text_bounds(num_partitions: int) -> list[str]:
-    step = len(_HEX_DIGITS) / num_partitions
-    bounds = sorted({_HEX_DIGITS[int(round(i * step))] for i in range(1, num_partitions)})
-    return bounds or [_HEX_DIGITS[len(_HEX_DIGITS) // 2]]
+    """Split points for text keys that are lower-case hexadecimal ids.
+
+    The space of their first digits is divided evenly.  Any other text still lands in
+    exactly one range, because the ranges cover the whole ordering.
+    """
+    digits = len(f"{num_partitions:x}") + 1
+    return [f"{i * 16**digits // num_partitions:0{digits}x}" for i in range(1, num_partitions)]
 
 
 def read_jdbc_table(
@@ -222,13 +241,14 @@ def load_table(
     """Load a mart from the configured database, otherwise from Parquet snapshots.
 
     When a database is configured it is the only source: if it cannot be reached
-    the load fails rather than silently serving older snapshots.
+    the load fails rather than silently serving older snapshots.  A mart is read in
+    parallel, split by its key unless the configuration names another column.
     """
     if jdbc is not None:
         return read_jdbc_table(
             spark, jdbc.url, table, schema=jdbc.schema,
-            partition_column=jdbc.partition_column, num_partitions=jdbc.num_partitions,
-            properties=jdbc.properties,
+            partition_column=jdbc.partition_column or MART_KEYS.get(table),
+            num_partitions=jdbc.num_partitions, properties=jdbc.properties, compare_as=jdbc.compare_as,
         )
     if snapshot_root is None:
         raise ValueError("neither a database nor a snapshot folder is configured")

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.operators.marts import FCT_ORDERS_COLUMNS, fct_orders
 from martcraft.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
-from martcraft.streaming.sources import read_stream
+from martcraft.streaming.sources import is_missing, read_stream
 
 SOURCES: dict[str, T.StructType] = {
     "orders": ORDERS,
@@ -67,7 +67,9 @@ def _history(spark: SparkSession, history_path: str, source: str, buckets: list[
     columns = ["batch", *[f.name for f in schema.fields]]
     try:
         h = spark.read.parquet(f"{history_path}/{source}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
         return empty.select(*columns)
     return h.where(F.col("bucket").isin(buckets)).select(*columns)
@@ -158,7 +160,9 @@ def read_stored_fct_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored table without its bucket column."""
     try:
         return spark.read.parquet(table_path).select(*FCT_ORDERS_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         empty = fct_orders(
             spark.createDataFrame([], ORDERS), spark.createDataFrame([], ORDER_ITEMS),
             spark.createDataFrame([], PAYMENTS), spark.createDataFrame([], REVIEWS),

@@ -2,7 +2,8 @@
 
 Each job starts its stream with an "available now" trigger, waits until every
 file present has been processed and returns the current result.  Checkpoints,
-sinks and history go to fresh folders under the session's checkpoint root.
+sinks and history go to ``work_folder``: called again with the same one, a job resumes
+where it stopped.  By default it is a fresh folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from martcraft.streaming import review_sentiment as RS
 FILES_PER_TRIGGER = 1000
 
 
-def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def orders_stream_monthly_revenue(spark: SparkSession, root: str, work_folder: str | None = None) -> DataFrame:
     """Monthly non-canceled orders and revenue, kept by a stream over orders and payments."""
-    work = scratch_path(spark, "orders-stream-monthly-revenue")
+    work = work_folder or scratch_path(spark, "orders-stream-monthly-revenue")
     q = MR.start_monthly_revenue_stream(
         spark,
         table_path(root, "purchases"),
@@ -35,9 +36,9 @@ def orders_stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return MR.read_monthly_revenue(spark, f"{work}/contributions")
 
 
-def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def reviews_stream_daily_sentiment(spark: SparkSession, root: str, work_folder: str | None = None) -> DataFrame:
     """Daily review counts per sentiment, kept by a stream over the review table."""
-    work = scratch_path(spark, "reviews-stream-daily-sentiment")
+    work = work_folder or scratch_path(spark, "reviews-stream-daily-sentiment")
     q = RS.start_daily_sentiment_stream(
         spark,
         table_path(root, "order_reviews"),
@@ -49,9 +50,9 @@ def reviews_stream_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return RS.read_daily_sentiment(spark, f"{work}/result")
 
 
-def incremental_fct_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+def incremental_fct_orders_upsert(spark: SparkSession, root: str, work_folder: str | None = None) -> DataFrame:
     """The order fact upserted by a stream over orders, lines, payments and reviews."""
-    work = scratch_path(spark, "incremental-fct-orders")
+    work = work_folder or scratch_path(spark, "incremental-fct-orders")
     q = I.start_incremental_fct_orders(
         spark,
         {

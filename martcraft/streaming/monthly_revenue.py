@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.functions import month_start
 from martcraft.schemas import ORDERS, PAYMENTS
-from martcraft.streaming.sources import read_stream
+from martcraft.streaming.sources import is_missing, read_stream
 
 CONTRIBUTION_SCHEMA = "month date, orders long, revenue_cents long"
 
@@ -110,6 +110,8 @@ def read_monthly_revenue(spark: SparkSession, contributions_path: str) -> DataFr
     """The current monthly table from the contribution log."""
     try:
         log = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contributions_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         log = spark.createDataFrame([], CONTRIBUTION_SCHEMA)
     return monthly_revenue_from_contributions(log)

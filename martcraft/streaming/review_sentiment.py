@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.operators.analytics import daily_review_sentiment
 from martcraft.schemas import RAW_REVIEWS
-from martcraft.streaming.sources import read_stream
+from martcraft.streaming.sources import is_missing, read_stream
 
 
 def start_daily_sentiment_stream(
@@ -46,5 +46,7 @@ def read_daily_sentiment(spark: SparkSession, output_path: str) -> DataFrame:
     """The latest published result (empty before the first trigger with input)."""
     try:
         return spark.read.parquet(output_path).select("review_date", "review_sentiment", "reviews")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], "review_date date, review_sentiment string, reviews bigint")

@@ -22,7 +22,7 @@ BATCH_JOBS = [
     "monthly_delivery_trend", "seller_delivery_scorecard", "quality_report",
     "executive_overview_page", "check_relationship", "freight_share_by_state",
     "category_delivery_lateness", "installment_plan_mix", "review_text_by_score",
-    "repeat_rate_by_first_delivery", "state_pair_delivery", "seller_revenue_concentration",
+    "repeat_rate_by_first_delivery", "repeat_rate_by_first_review", "state_pair_delivery", "seller_revenue_concentration",
     "seller_revenue_top_share", "repeat_rate_by_first_lateness",
     "seller_cohort_retention",
 ]
@@ -62,3 +62,32 @@ def test_line_rollup_aggregates_before_its_shuffle(spark):
     plan = plan_of(MartSet(spark, f"{data_root()}/sf0.001").fct_orders)
     # a partial aggregate sits below every exchange of the line rollup
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def scans(spark, name: str, table: str) -> int:
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        return plan_of(getattr(jobs, name)(spark, f"{data_root()}/sf0.001")).count(f"/{table}.parquet")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["delivery_kpis_approx_median", "delivery_histogram", "delivery_tail", "late_buckets", "monthly_delivery_trend"],
+)
+def test_delivery_reports_read_no_buyers(spark, name):
+    assert scans(spark, name, "shoppers") == 0 and scans(spark, name, "purchases") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["check_unique", "top_categories", "payment_type_mix", "installment_plan_mix", "review_response_by_month"],
+)
+def test_reports_of_child_tables_read_no_orders(spark, name):
+    assert scans(spark, name, "purchases") == 0
+
+
+def test_rule_report_joins(spark):
+    plan = plan_of(jobs.quality_report(spark, f"{data_root()}/sf0.001"))
+    assert sum(plan.count(f"{kind}Join ") for kind in ("SortMerge", "BroadcastHash", "ShuffledHash")) <= 14

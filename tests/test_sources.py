@@ -1,6 +1,7 @@
 """Readers and stores: CSV, Parquet snapshots, tables, views and JDBC."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,12 +188,14 @@ def test_marts_published_to_a_database_load_back(spark):
     cfg = storage.JdbcConfig(
         url=f"jdbc:derby:memory:p_{uuid.uuid4().hex};create=true",
         properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        compare_as="VARCHAR(128)",
     )
     marts = {"fct_orders": m.fct_orders, "dim_sellers": m.dim_sellers}
     counts = {r["table"]: r["rows"] for r in publish_marts(marts, cfg).collect()}
     assert counts == {"fct_orders": 6, "dim_sellers": 2}
     for name, df in marts.items():
         back = storage.load_table(spark, name, jdbc=cfg)
+        assert back.rdd.getNumPartitions() >= 4
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
@@ -208,3 +211,18 @@ def test_jobs_run_on_a_csv_landing_folder(spark, scratch_dir):
     for job in (jobs.monthly_revenue, jobs.late_buckets, jobs.state_orders):
         a, b = job(spark, csv_root), job(spark, root)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
+
+
+def test_two_writers_of_one_table_each_get_their_rows(spark, scratch_dir):
+    location = f"{scratch_dir}/shared-{uuid.uuid4().hex}"
+    frames = [spark.range(n).withColumnRenamed("id", "n") for n in range(1, 9)]
+    with ThreadPoolExecutor(8) as pool:
+        stored = list(pool.map(lambda df: storage.materialize(df, "contended", location), frames))
+    assert [df.count() for df in stored] == list(range(1, 9))
+    assert spark.table("contended").count() in range(1, 9)
+
+
+def test_text_ranges_cover_the_ids_for_any_number_of_partitions():
+    for parts in (2, 4, 32, 100):
+        bounds = storage._default_text_bounds(parts)
+        assert len(set(bounds)) == parts - 1 and bounds == sorted(bounds)
