@@ -60,7 +60,7 @@ class ByteBpe:
                 if start not in self._within:
                     self._within[start] = self._ranks.get(start, self._within[start[:-1]])
         self._shorter = {rank: self._within[token[:-1]] for token, rank in self._ranks.items()}
-        self._fits = lru_cache(maxsize=500_000)(self._fit)
+        self._fits = lru_cache(maxsize=200_000)(self._fit)
         self._left_of_border = lru_cache(maxsize=None)(partial(self._edge, side=-1))
         self._right_of_border = lru_cache(maxsize=None)(partial(self._edge, side=0))
 

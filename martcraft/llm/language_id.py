@@ -24,10 +24,10 @@ from martcraft.llm.text import filled
 
 UNKNOWN = "und"
 TRAINING_DOCS = 8_000
-MAX_WORDS = 100_000
+MAX_WORDS = 50_000
 LONGEST_SEQUENCE = 5
 _WORD = re.compile(r"[^\W\d_]+")
-_MAX_CACHED = 300_000
+_MAX_CACHED = 150_000
 
 
 @dataclass(frozen=True)
@@ -35,20 +35,21 @@ class LanguageModel:
     """Log frequencies per language of words and of letter sequences."""
 
     languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    sequences: dict[str, np.ndarray]
+    words: dict[str, int]  # rows of word_logs
+    word_logs: np.ndarray
+    sequences: dict[str, int]  # rows of sequence_logs
+    sequence_logs: np.ndarray
 
     def of_word(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.word_logs[known]
         marked = f"<{word}>"
         for size in range(LONGEST_SEQUENCE, 0, -1):
-            found = [
-                self.sequences[s] for i in range(len(marked) - size + 1) if (s := marked[i : i + size]) in self.sequences
-            ]
+            starts = range(len(marked) - size + 1)
+            found = [self.sequences[s] for i in starts if (s := marked[i : i + size]) in self.sequences]
             if found:
-                return np.mean(found, axis=0)
+                return self.sequence_logs[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -83,12 +84,11 @@ class _Scorer(dict):
         return self.model.languages[best], float(chance[best] / chance.sum())
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.5
+def _log_frequencies(counts: dict[str, np.ndarray], languages: int) -> tuple[dict[str, int], np.ndarray]:
+    """The row of each key, and each row's log frequency per language less their mean."""
+    table = np.array(list(counts.values())).reshape(-1, languages) + 0.5
     logs = np.log(table / table.sum(axis=0)).astype(np.float32)
-    return dict(zip(counts, logs - logs.mean(axis=1, keepdims=True)))
+    return {key: row for row, key in enumerate(counts)}, logs - logs.mean(axis=1, keepdims=True)
 
 
 def model_of_counts(languages: Sequence[str], counts: pd.DataFrame) -> LanguageModel:
@@ -102,7 +102,9 @@ def model_of_counts(languages: Sequence[str], counts: pd.DataFrame) -> LanguageM
         for size in range(1, LONGEST_SEQUENCE + 1):
             for i in range(len(marked) - size + 1):
                 sequences[marked[i : i + size]][at[lang]] += math.log1p(n)
-    return LanguageModel(tuple(languages), _log_frequencies(words), _log_frequencies(sequences))
+    if not at:
+        return LanguageModel((), {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
+    return LanguageModel(tuple(languages), *_log_frequencies(words, len(at)), *_log_frequencies(sequences, len(at)))
 
 
 def fit_language_model(

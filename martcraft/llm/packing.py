@@ -233,4 +233,7 @@ def pack_documents(
     packed as documents of their own, as are rows without one.  Other columns are not
     read; an empty table needs no sequence.
     """
-    return pack_pieces(cut_documents(docs, tokenizer_path, id_col, text_col, size).drop("ids"), size)
+    checkpoint_root(docs.sparkSession)
+    # Written before packing, so that an executor needs one Python process for each core, not two.
+    pieces = cut_documents(docs, tokenizer_path, id_col, text_col, size).drop("ids").checkpoint()
+    return pack_pieces(pieces, size)

@@ -17,7 +17,7 @@ _ADJACENT_SPACES = re.compile(r"\s\s")
 _BEFORE_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 # Parts remembered for each worker, in two halves: when the newer one is full, the older
 # one is forgotten, and parts that recur move over.  About 200 bytes each.
-MAX_PARTS = 500_000
+MAX_PARTS = 300_000
 
 
 class _Known(dict):

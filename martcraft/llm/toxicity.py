@@ -12,10 +12,10 @@ inflected and disguised forms that training has not seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,9 @@ MAX_FEATURES = 5_000
 LIMIT = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
-_MAX_CACHED = 500_000
+_MAX_CACHED = 150_000
 
 
-@lru_cache(maxsize=500_000)
 def _features(word: str) -> frozenset[str]:
     return frozenset((word, *(f"{word[:n]}*" for n in (4, 5) if len(word) >= n)))
 
@@ -72,12 +71,11 @@ def _any_toxic(log_odds: np.ndarray) -> float:
 def fit_sentences(texts: list[str], labels: np.ndarray, max_features: int = MAX_FEATURES, steps: int = 300) -> ToxicityModel:
     """Fit the noisy-or of sentence probabilities to document labels by gradient descent."""
     labels = np.asarray(labels, float)
-    split = [
-        [set().union(*map(_features, _WORD.findall(s))) for s in _SENTENCE.findall(t.lower())] for t in texts
-    ]
+    # Texts are gone through twice, so that only the chosen features of each sentence are held.
     positive, negative = Counter(), Counter()
-    for sentences, label in zip(split, labels):
-        (positive if label else negative).update(set().union(*sentences))
+    for text, label in zip(texts, labels):
+        words = set(_WORD.findall(text.lower()))
+        (positive if label else negative).update(set().union(*map(_features, words)))
     n_pos, n_neg = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
     if not labels.sum() or labels.all():
         return ToxicityModel({}, 6.0 if labels.any() else -12.0)
@@ -89,15 +87,21 @@ def fit_sentences(texts: list[str], labels: np.ndarray, max_features: int = MAX_
     names = sorted(sorted(apart, key=apart.get, reverse=True)[:max_features])
     names = [f for f in names if apart[f] > 5]
     at = {f: i for i, f in enumerate(names)}
-    doc, sentence, feature, n = [], [], [], 0
-    for d, sentences in enumerate(split):
-        for found in sentences or [set()]:
-            known = [at[f] for f in found if f in at]
-            feature += known
-            sentence += [n] * len(known)
+    del positive, negative, apart
+    chosen: dict[str, tuple[int, ...]] = {}
+    doc, sentence, feature, n = array("q"), array("q"), array("q"), 0
+    for d, text in enumerate(texts):
+        for found in _SENTENCE.findall(text.lower()) or [""]:
+            known: set[int] = set()
+            for word in set(_WORD.findall(found)):
+                if word not in chosen:
+                    chosen[word] = tuple(at[f] for f in _features(word) if f in at)
+                known.update(chosen[word])
+            feature.extend(known)
+            sentence.extend([n] * len(known))
             doc.append(d)
             n += 1
-    doc, sentence, feature = np.array(doc), np.array(sentence, int), np.array(feature, int)
+    doc, sentence, feature = (np.frombuffer(a, np.int64) if a else np.zeros(0, np.int64) for a in (doc, sentence, feature))
     w, base = np.zeros(len(names)), -5.0
     m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
