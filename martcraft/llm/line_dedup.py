@@ -32,15 +32,20 @@ MIN_DOCUMENTS = 10
 PARTS = 8
 
 
-def _key(line: Column) -> Column:
-    """Line, hash of the line and two independent hashes of its key; blank lines give NULL."""
-    key = ascii_lower(F.btrim(line, F.lit(WHITE_SPACE)))
-    return F.when(
-        F.length(key) > 0,
-        F.struct(
-            F.xxhash64(line).alias("line"), F.xxhash64(key).alias("key"), F.xxhash64(F.lit(1), key).alias("check")
-        ),
-    )
+def _line_keys(text: Column) -> Column:
+    """For each line that isn't blank: a hash of the line and two independent ones of its key.
+
+    Every step binds its result for the next, since a lambda repeats what it names twice.
+    """
+    trimmed = F.transform(lines_of(text), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.btrim(line, F.lit(WHITE_SPACE)).alias("key")
+    ))
+    lowered = F.transform(F.filter(trimmed, lambda t: F.length(t["key"]) > 0), lambda t: F.struct(
+        t["line"].alias("line"), ascii_lower(t["key"]).alias("key")
+    ))
+    return F.transform(lowered, lambda t: F.struct(
+        t["line"].alias("line"), F.xxhash64(t["key"]).alias("key"), F.xxhash64(F.lit(1), t["key"]).alias("check")
+    ))
 
 
 def _shard(shards: int) -> Column:
@@ -49,8 +54,7 @@ def _shard(shards: int) -> Column:
 
 def _lines(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
     """The distinct lines of each document, blank ones left out."""
-    found = F.array_distinct(F.filter(F.transform(lines_of(F.col(text_col)), _key), lambda k: k.isNotNull()))
-    return docs.select(*others, F.inline(found))
+    return docs.select(*others, F.inline(F.array_distinct(_line_keys(F.col(text_col)))))
 
 
 def count_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -59,8 +63,7 @@ def count_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The key is the line without white space at its ends and with A-Z lower-cased.
     """
     keys = F.array_distinct(F.transform(
-        F.filter(F.transform(lines_of(F.col(text_col)), _key), lambda k: k.isNotNull()),
-        lambda k: F.struct(k["key"].alias("key"), k["check"].alias("check")),
+        _line_keys(F.col(text_col)), lambda k: F.struct(k["key"].alias("key"), k["check"].alias("check"))
     ))
     return docs.select(F.inline(keys)).groupBy("key", "check").agg(F.count(F.lit(1)).alias("n_docs"))
 
