@@ -155,6 +155,30 @@ def _tokens(name: str) -> list[bytes]:
     return tokens
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: PartEncoder) -> Iterator[pa.RecordBatch]:
+    """``(id, ids)`` of batches of ``(id, text)``."""
+    for batch in batches:
+        found = [encoder(text) for text in batch.column("text").to_pylist()]
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+        ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, ids)], ["id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``(id, ids)`` with the bytes that the ids stand for."""
+    for batch in batches:
+        lists = batch.column("ids")
+        ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+        texts = [b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
+
+
+def _ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """The two columns to encode, and the type of the ids."""
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return narrow, docs.schema[id_col].dataType.simpleString()
+
+
 def encode_documents(
     docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -164,31 +188,29 @@ def encode_documents(
     special token.  Other columns are not read.
     """
     name = share_file(docs.sparkSession, ranks_path)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name, pattern)
-        for batch in batches:
-            found = [encoder(text) for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-            ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, ids)], ["id", "ids"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(encode, f"id {kind}, ids array<int>")
+    narrow, kind = _ids_and_texts(docs, id_col, text_col)
+    return narrow.mapInArrow(lambda batches: _encoded(batches, _encoder(name, pattern)), f"id {kind}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded(id, ids)`` with ``decoded``, the bytes that the ids stand for; none for NULL."""
     name = share_file(encoded.sparkSession, ranks_path)
+    kind = encoded.schema["id"].dataType.simpleString()
+    return encoded.select("id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, _tokens(name)), f"id {kind}, ids array<int>, decoded binary"
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(name).__getitem__
-        for batch in batches:
-            lists = batch.column("ids")
-            ends, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-            texts = [b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
 
-    kind = encoded.schema["id"].dataType.simpleString()
-    return encoded.select("id", "ids").mapInArrow(decode, f"id {kind}, ids array<int>, decoded binary")
+def encode_and_decode_documents(
+    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``(id, ids, decoded)``: as ``decode_documents`` of ``encode_documents``, in one pass.
+
+    A task then runs one Python process instead of two, and the ids cross to Python once.
+    """
+    name = share_file(docs.sparkSession, ranks_path)
+    narrow, kind = _ids_and_texts(docs, id_col, text_col)
+    return narrow.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, _encoder(name, pattern)), _tokens(name)),
+        f"id {kind}, ids array<int>, decoded binary",
+    )

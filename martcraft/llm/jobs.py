@@ -115,8 +115,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's BPE tokens, counted and hashed, and a hash of what they decode to."""
-    path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read_texts(spark, folder), path), path)
+    decoded = byte_bpe.encode_and_decode_documents(read_texts(spark, folder), vocabulary("byte_bpe_multi_50k.tiktoken"))
     return decoded.select(
         F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

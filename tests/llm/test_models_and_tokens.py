@@ -87,6 +87,7 @@ def test_bpe_equals_its_definition_and_decodes(spark):
     for row in decoded:
         text = texts[row.id] or ""
         assert row.ids == own.encode_ordinary(text) and bytes(row.decoded) == text.encode()
+    assert sorted(byte_bpe.encode_and_decode_documents(docs, VOCABULARY).collect()) == sorted(decoded)
 
 
 def test_tokenizer_file_gives_the_ids_of_its_library():
