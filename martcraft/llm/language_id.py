@@ -70,9 +70,11 @@ class _Scorer(dict):
         return row
 
     def score(self, text: str | None) -> tuple[str, float]:
-        words = _WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        text = text or ""
+        # Signs such as superscript digits count as word characters but not as letters.
+        if not self.model.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
+        words = _WORD.findall(text.lower())
         if len(self) > _MAX_CACHED:
             self.clear()
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))

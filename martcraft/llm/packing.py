@@ -192,7 +192,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         def pack(held: list[pd.DataFrame]) -> pd.DataFrame:
             frame = pd.concat(held, ignore_index=True)
             frame = frame.assign(sequence_id=np.arange(len(frame)), offset=0)
-            return _pack(frame, size, (part << 40) + packed, FAN_IN).assign(part=part)
+            # Ids of later rounds start at 1 << 56, which leaves room for 16 million partitions.
+            return _pack(frame, size, (part << 32) + packed, FAN_IN).assign(part=part)
 
         held: list[pd.DataFrame] = []
         for frame in frames:

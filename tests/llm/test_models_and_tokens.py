@@ -31,7 +31,7 @@ def test_language_from_words_and_shorter_sequences(spark):
     rng = random.Random(1)
     stems = {"xx": ["blor", "grem", "stov", "plin"], "yy": ["aiou", "oeia", "uola", "iele"]}
     docs = [(i, " ".join(rng.choices(stems[lang], k=9)), lang) for i, lang in enumerate(["xx", "yy"] * 40)]
-    docs += [(90, None, "xx"), (91, "12 !", None), (92, "Blorgrem stovplin", None), (93, "aiouuola", None)]
+    docs += [(90, None, "xx"), (91, "12² ½ !", None), (92, "Blorgrem stovplin", None), (93, "aiouuola", None)]
     frame = table(spark, docs, "doc_id long, text string, lang string")
     model = language_id.fit_language_model(frame.where("doc_id < 40 OR doc_id = 90"))
     found = {r.doc_id: r.l for r in frame.select("doc_id", language_id.language_of(model, F.col("text"), spark).alias("l")).collect()}
