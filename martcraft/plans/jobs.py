@@ -257,7 +257,7 @@ def review_response_by_month(spark: SparkSession, root: str) -> DataFrame:
 def mart_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Checks that order rollups agree with the line and payment facts."""
     m = _m(spark, root)
-    return A.mart_totals_reconciliation(m.fct_orders, m.fct_order_items, m.fct_payments, m.orders)
+    return A.mart_totals_reconciliation(m.fct_orders, m.order_lines, m.order_payments, m.orders)
 
 
 def monthly_delivery_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,55 @@
+"""An append-only log of micro-batches in which each batch counts once.
+
+A batch's rows are appended to one or more tables, marked with the batch and with this
+attempt to write it; a row in ``commits`` then makes the attempt count.  A batch that
+stops half-way is written again under a new attempt, and one that was committed before a
+restart is not written a second time.  Nothing is ever replaced or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martcraft.streaming.sources import is_missing
+
+_MARKS = [T.StructField("attempt", T.StringType()), T.StructField("batch", T.LongType())]
+
+
+def _read(spark: SparkSession, path: str, fields: list[T.StructField]) -> DataFrame:
+    schema = T.StructType(fields)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_batch(tables: Mapping[str, DataFrame], batch_id: int, path: str) -> None:
+    """Append one batch's rows to the tables of the log at ``path``, unless it has them."""
+    spark = next(iter(tables.values())).sparkSession
+    commits = _read(spark, f"{path}/commits", _MARKS)
+    if not commits.where(F.col("batch") == batch_id).isEmpty():
+        return
+    marks = [F.lit(uuid.uuid4().hex).alias("attempt"), F.lit(batch_id).cast("long").alias("batch")]
+    for name, rows in tables.items():
+        rows.select("*", *marks).write.mode("append").partitionBy("batch").parquet(f"{path}/{name}")
+    spark.range(0, 1, 1, 1).select(*marks).write.mode("append").parquet(f"{path}/commits")
+
+
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The latest batch that the log at ``path`` has, or ``None``."""
+    return _read(spark, f"{path}/commits", _MARKS).agg(F.max("batch")).first()[0]
+
+
+def read_batches(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
+    """All committed rows of one table of the log, with their ``batch``."""
+    rows = _read(spark, f"{path}/{name}", [*schema.fields, *_MARKS])
+    commits = _read(spark, f"{path}/commits", _MARKS).select("attempt")
+    return rows.join(commits, "attempt", "left_semi").select(*schema.fieldNames(), "batch")

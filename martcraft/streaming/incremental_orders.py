@@ -1,37 +1,31 @@
 """Keep a stored ``fct_orders`` current as raw order, line, payment and review rows arrive.
 
-The four raw tables are read as streams and unioned into one change stream.
-Each micro-batch:
-
-1. appends its rows to a raw history, partitioned by source, by a hash bucket of
-   ``order_id`` and by batch id -- rewriting a replayed batch's partitions rather
-   than adding to them, so a replay after a failure stays exactly-once;
-2. finds the buckets the batch touched;
-3. rebuilds ``fct_orders`` for exactly those buckets from their full history with
-   the same batch operator that builds the mart (``operators.marts.fct_orders``),
-   reading only those buckets thanks to partition pruning;
-4. replaces those bucket partitions of the stored table (dynamic partition
-   overwrite), leaving all other buckets untouched.
-
-An order's row is therefore inserted once and replaced whenever its own row or
-a child row arrives, late rows included, and no order is ever stored twice.
-After all input is processed the stored table equals ``fct_orders`` over the
-whole input, whatever the arrival order.  If an order row arrives again with new
-values, the version from the latest batch wins.  ``num_buckets`` trades the cost
-of rewriting one bucket against the number of bucket folders.
+The four raw tables are read as streams and unioned into one change stream.  A
+micro-batch only appends its rows to a history, so it costs what the batch costs,
+whatever the fact has grown to.  The fact is merged when it is read: the latest stored
+version holds the orders that nothing has happened to since, and the others are rebuilt
+from their history by the operator that builds the mart (``operators.marts.fct_orders``).
+Once ``merge_every`` batches have come in, the merged fact is stored as a new version.
+
+An order is therefore inserted once and replaced whenever its own row or a child row
+arrives, late rows included.  The result equals ``fct_orders`` over the whole input,
+whatever the arrival order.  If an order row arrives again with new values, the version
+from the latest batch wins.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martcraft.operators.marts import FCT_ORDERS_COLUMNS, fct_orders
+from martcraft.operators.marts import fct_orders
 from martcraft.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
-from martcraft.streaming.sources import is_missing, read_stream
+from martcraft.streaming.batch_log import append_batch, last_batch, read_batches
+from martcraft.streaming.sources import read_stream
 
 SOURCES: dict[str, T.StructType] = {
     "orders": ORDERS,
@@ -39,11 +33,8 @@ SOURCES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "reviews": REVIEWS,
 }
-
-
-def order_bucket(num_buckets: int) -> F.Column:
-    """Stable hash bucket of ``order_id`` (NULL ids share bucket 0)."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col("order_id"), F.lit(""))), F.lit(num_buckets)).cast("int")
+# Batches between two stored versions of the fact.
+MERGE_EVERY = 100
 
 
 def _change_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None) -> DataFrame:
@@ -57,79 +48,51 @@ def _change_stream(spark: SparkSession, paths: dict[str, str], max_files_per_tri
     return out
 
 
-def _history(spark: SparkSession, history_path: str, source: str, buckets: list[int]) -> DataFrame:
-    """A source's history rows in the given buckets, with their batch id.
-
-    A source with no rows yet has no files to read; it yields an empty table
-    of the same shape.
-    """
-    schema = SOURCES[source]
-    columns = ["batch", *[f.name for f in schema.fields]]
-    try:
-        h = spark.read.parquet(f"{history_path}/{source}")
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        empty = spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-        return empty.select(*columns)
-    return h.where(F.col("bucket").isin(buckets)).select(*columns)
-
-
 def _latest_orders(orders: DataFrame) -> DataFrame:
     """One row per order: the version from the latest batch (ties: greatest row)."""
-    cols = [f.name for f in ORDERS.fields]
     latest = orders.groupBy("order_id").agg(
-        F.max(F.struct(F.col("batch"), F.struct(*cols).alias("row"))).alias("v")
+        F.max(F.struct(F.col("batch"), F.struct(*ORDERS.fieldNames()).alias("row"))).alias("v")
     )
     return latest.select("v.row.*")
 
 
-def rebuild_buckets(
-    spark: SparkSession, history_path: str, buckets: list[int], num_buckets: int
-) -> DataFrame:
-    """``fct_orders`` rows of the given buckets, from their full history."""
-    orders = _latest_orders(_history(spark, history_path, "orders", buckets))
-    items = _history(spark, history_path, "order_items", buckets).drop("batch")
-    payments = _history(spark, history_path, "payments", buckets).drop("batch")
-    reviews = _history(spark, history_path, "reviews", buckets).drop("batch")
-    return fct_orders(orders, items, payments, reviews).withColumn("bucket", order_bucket(num_buckets))
+def _build(history: dict[str, DataFrame]) -> DataFrame:
+    return fct_orders(
+        _latest_orders(history["orders"]),
+        *[history[source].drop("batch") for source in ("order_items", "payments", "reviews")],
+    )
+
+
+def read_stored_fct_orders(spark: SparkSession, history_path: str, table_path: str) -> DataFrame:
+    """The order fact over all batches: the stored version, with orders that changed since rebuilt."""
+    history = {source: read_batches(spark, history_path, source, schema) for source, schema in SOURCES.items()}
+    version = last_batch(spark, table_path)
+    everything = _build(history)
+    if version is None:
+        return everything
+    changed = reduce(
+        DataFrame.union, [h.where(F.col("batch") > version).select("order_id") for h in history.values()]
+    ).select(F.col("order_id").alias("changed_id")).distinct()
+    is_changed = F.col("order_id").eqNullSafe(F.col("changed_id"))
+    stored = read_batches(spark, table_path, "fct_orders", everything.schema).where(F.col("batch") == version)
+    rebuilt = _build({source: h.join(changed, is_changed, "left_semi") for source, h in history.items()})
+    return stored.drop("batch").join(changed, is_changed, "left_anti").unionByName(rebuilt)
 
 
 def upsert_batch(
-    batch: DataFrame, batch_id: int, history_path: str, table_path: str, num_buckets: int
+    batch: DataFrame, batch_id: int, history_path: str, table_path: str, merge_every: int = MERGE_EVERY
 ) -> None:
-    """Apply one micro-batch of raw changes to the history and the stored table."""
+    """Add one micro-batch of raw changes to the history; now and then store the merged fact."""
     spark = batch.sparkSession
-    tagged = batch.withColumn("bucket", order_bucket(num_buckets)).withColumn(
-        "batch", F.lit(batch_id).cast("long")
-    ).persist()
+    batch.persist()
     try:
-        for source, schema in SOURCES.items():
-            # Rebalance groups each bucket's rows into few files; adaptive
-            # execution still splits a bucket that turns out skewed.
-            rows = (
-                tagged.where(F.col("_source") == source)
-                .select(*[f.name for f in schema.fields], "bucket", "batch")
-                .hint("rebalance", "bucket")
-            )
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "batch")
-                .parquet(f"{history_path}/{source}")
-            )
-        buckets = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
+        rows = {s: batch.where(F.col("_source") == s).select(*schema.fieldNames()) for s, schema in SOURCES.items()}
+        append_batch(rows, batch_id, history_path)
     finally:
-        tagged.unpersist()
-    if not buckets:
-        return
-    rebuilt = rebuild_buckets(spark, history_path, buckets, num_buckets).hint("rebalance", "bucket")
-    (
-        rebuilt.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+        batch.unpersist()
+    version = last_batch(spark, table_path)
+    if version is None or batch_id - version >= merge_every:
+        append_batch({"fct_orders": read_stored_fct_orders(spark, history_path, table_path)}, batch_id, table_path)
 
 
 def start_incremental_fct_orders(
@@ -138,7 +101,7 @@ def start_incremental_fct_orders(
     checkpoint_location: str,
     history_path: str,
     table_path: str,
-    num_buckets: int = 64,
+    merge_every: int = MERGE_EVERY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -150,21 +113,7 @@ def start_incremental_fct_orders(
     changes = _change_stream(spark, paths, max_files_per_trigger)
     writer = (
         changes.writeStream.option("checkpointLocation", checkpoint_location)
-        .foreachBatch(lambda df, i: upsert_batch(df, i, history_path, table_path, num_buckets))
+        .foreachBatch(lambda df, i: upsert_batch(df, i, history_path, table_path, merge_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_stored_fct_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    try:
-        return spark.read.parquet(table_path).select(*FCT_ORDERS_COLUMNS)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        empty = fct_orders(
-            spark.createDataFrame([], ORDERS), spark.createDataFrame([], ORDER_ITEMS),
-            spark.createDataFrame([], PAYMENTS), spark.createDataFrame([], REVIEWS),
-        )
-        return empty

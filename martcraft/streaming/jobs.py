@@ -67,4 +67,4 @@ def incremental_fct_orders_upsert(spark: SparkSession, root: str, work_folder: s
         max_files_per_trigger=FILES_PER_TRIGGER,
     )
     q.awaitTermination()
-    return I.read_stored_fct_orders(spark, f"{work}/fct_orders")
+    return I.read_stored_fct_orders(spark, f"{work}/history", f"{work}/fct_orders")

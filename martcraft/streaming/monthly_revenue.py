@@ -6,29 +6,31 @@ counts (purchase time known, status not canceled) contributes one order to its
 purchase month, and every payment of such an order contributes its value to the
 same month.  That is a stream-stream inner join on ``order_id`` -- Spark keeps
 both sides in its state store, so whichever side comes second still finds its
-partner -- unioned with the counted orders themselves.  The contributions go to
-an append-only Parquet sink whose commit log lands each trigger exactly once,
-while offsets and join state live in the checkpoint folder, so a restart neither
-loses nor double-counts rows.
-
-The monthly table is the sum of the contributions per month: a small aggregate
-over an append-only log, equal to the batch ``monthly_revenue`` over all rows seen
-so far.  Money is carried as integer cents so every sum is exact.  Everything
-runs in the JVM; there is no Python in the stream.
+partner -- unioned with the counted orders themselves.  Each trigger's contributions are
+summed up per month and appended to a log that counts every trigger once, while offsets
+and join state live in the checkpoint folder, so a restart neither loses nor double-counts
+rows.
+
+The monthly table is the sum of the log per month: one row per month and trigger, equal
+to the batch ``monthly_revenue`` over all rows seen so far.  Money is carried as integer
+cents so every sum is exact.  Everything runs in the JVM; there is no Python in the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.functions import month_start
 from martcraft.schemas import ORDERS, PAYMENTS
-from martcraft.streaming.sources import is_missing, read_stream
+from martcraft.streaming.batch_log import append_batch, read_batches
+from martcraft.streaming.sources import read_stream
 
-CONTRIBUTION_SCHEMA = "month date, orders long, revenue_cents long"
+CONTRIBUTION_SCHEMA = (
+    T.StructType().add("month", T.DateType()).add("orders", T.LongType()).add("revenue_cents", T.LongType())
+)
 
 
 def counted_orders(orders: DataFrame) -> DataFrame:
@@ -67,6 +69,13 @@ def monthly_contributions(orders: DataFrame, payments: DataFrame, salt_buckets:
     return placed.unionByName(paid)
 
 
+def _log_months(contributions: DataFrame, batch_id: int, path: str) -> None:
+    months = contributions.groupBy("month").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
+    )
+    append_batch({"months": months}, batch_id, path)
+
+
 def start_monthly_revenue_stream(
     spark: SparkSession,
     orders_path: str,
@@ -83,9 +92,8 @@ def start_monthly_revenue_stream(
     writer = (
         monthly_contributions(orders, payments, salt_buckets)
         .writeStream.outputMode("append")
-        .format("parquet")
         .option("checkpointLocation", checkpoint_location)
-        .option("path", contributions_path)
+        .foreachBatch(lambda df, i: _log_months(df, i, contributions_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -108,10 +116,6 @@ def monthly_revenue_from_contributions(contributions: DataFrame) -> DataFrame:
 
 def read_monthly_revenue(spark: SparkSession, contributions_path: str) -> DataFrame:
     """The current monthly table from the contribution log."""
-    try:
-        log = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(contributions_path)
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        log = spark.createDataFrame([], CONTRIBUTION_SCHEMA)
-    return monthly_revenue_from_contributions(log)
+    return monthly_revenue_from_contributions(
+        read_batches(spark, contributions_path, "months", CONTRIBUTION_SCHEMA)
+    )

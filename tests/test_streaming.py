@@ -7,6 +7,7 @@ from martcraft.operators import reports as R
 from martcraft.streaming import incremental_orders as I
 from martcraft.streaming import monthly_revenue as MR
 from martcraft.streaming import review_sentiment as RS
+from martcraft.streaming.batch_log import append_batch, last_batch, read_batches
 
 from .conftest import data_root
 from .worked_example import models
@@ -78,12 +79,12 @@ def test_incremental_fct_orders_equals_batch_after_late_children(spark, scratch_
     paths = {name: f"{work}/{name}/*" for name in tables}
     args = dict(
         checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", table_path=f"{work}/fct",
-        num_buckets=4, max_files_per_trigger=1,
+        max_files_per_trigger=1, merge_every=2,
     )
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
     land(spark, work, "orders", tables["orders"].where("order_id = 'o1'"), 1)
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    got = I.read_stored_fct_orders(spark, f"{work}/fct")
+    got = I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct")
     want = m.fct_orders
     assert got.count() == want.count() == 6
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -105,16 +106,51 @@ def test_incremental_fct_orders_when_orders_arrive_last(spark, scratch_dir):
     paths = {name: f"{work}/{name}/*" for name in tables}
     args = dict(
         checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", table_path=f"{work}/fct",
-        num_buckets=4,
     )
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    assert I.read_stored_fct_orders(spark, f"{work}/fct").count() == 0
+    assert I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct").count() == 0
     land(spark, work, "orders", tables["orders"], 1)
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    got = I.read_stored_fct_orders(spark, f"{work}/fct")
+    got = I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct")
     assert got.exceptAll(m.fct_orders).count() == 0 and m.fct_orders.exceptAll(got).count() == 0
 
 
+def written_rows(spark, folder):
+    """Rows that the files of all tables under a folder hold."""
+    return spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder).count()
+
+
+def test_a_small_batch_of_order_changes_writes_little(spark, scratch_dir):
+    from martcraft.plans.model import MartSet
+
+    m = MartSet(spark, f"{data_root()}/sf0.001")
+    work = f"{scratch_dir}/up-{uuid.uuid4().hex}"
+    tables = {"orders": m.orders, "order_items": m.order_items, "payments": m.payments, "reviews": m.reviews}
+    for name, df in tables.items():
+        land(spark, work, name, df, 0)
+    paths = {name: f"{work}/{name}/*" for name in tables}
+    args = dict(checkpoint_location=f"{work}/ckpt", history_path=f"{work}/log/hist", table_path=f"{work}/log/fct")
+    I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
+    before = written_rows(spark, f"{work}/log")
+    known = tables["payments"].join(tables["orders"], "order_id", "left_semi")
+    land(spark, work, "payments", known.limit(3), 1)
+    I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
+    assert written_rows(spark, f"{work}/log") - before == 4  # the three payments and the batch's commit
+    got = I.read_stored_fct_orders(spark, f"{work}/log/hist", f"{work}/log/fct")
+    assert got.count() == m.orders.count()
+    assert got.agg({"payment_count": "sum"}).first()[0] == m.fct_orders.agg({"payment_count": "sum"}).first()[0] + 3
+
+
+def test_a_batch_that_comes_again_counts_once(spark, scratch_dir):
+    path, rows = f"{scratch_dir}/log-{uuid.uuid4().hex}", spark.range(5)
+    assert last_batch(spark, path) is None and read_batches(spark, path, "ids", rows.schema).isEmpty()
+    # An attempt that stopped before its commit.
+    rows.selectExpr("id", "'stopped' AS attempt", "0L AS batch").write.partitionBy("batch").parquet(f"{path}/ids")
+    for batch in (0, 0, 1):
+        append_batch({"ids": rows}, batch, path)
+    assert read_batches(spark, path, "ids", rows.schema).count() == 10 and last_batch(spark, path) == 1
+
+
 def test_salted_monthly_revenue_stream_equals_batch(spark, scratch_dir):
     from martcraft.plans.model import MartSet
 
