@@ -8,6 +8,8 @@ one number for each partition and the values asked for.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,18 @@ def exact_median(df: DataFrame, column: str) -> float | None:
         return None
     low, high = _at_ranks(placed, sizes, [(n - 1) // 2, n // 2])
     return (float(low) + float(high)) / 2.0
+
+
+def rows_below(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """``(value, below)``: how many rows lie below each distinct non-NULL value; and the number of such rows."""
+    placed, sizes = _counted(df, column)
+    up_to_part = list(accumulate(n for _, n in sizes))
+    earlier = df.sparkSession.createDataFrame(
+        [(part, total - n) for (part, n), total in zip(sizes, up_to_part)], "part int, earlier long"
+    )
+    up_to = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    # One row for each shuffle partition is broadcast.
+    below = placed.withColumn("up_to", up_to).join(F.broadcast(earlier), "part").select(
+        "value", (F.col("earlier") + F.col("up_to") - F.col("n")).alias("below")
+    )
+    return below, up_to_part[-1] if sizes else 0

@@ -16,10 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.operators import analytics as A
+from martcraft.operators import marketing
 from martcraft.operators import marts as M
 from martcraft.operators import quality as Q
 from martcraft.operators import reports as R
 from martcraft.plans import build as B
+from martcraft.plans import clean
 from martcraft.plans import pages as P
 from martcraft.plans.model import MartSet
 from martcraft.session import warehouse_root
@@ -332,6 +334,16 @@ def seller_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return A.seller_cohort_retention(_m(spark, root).fct_order_items)
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every person scored from 1 to 5 on recency, frequency and value of their orders."""
+    return marketing.customer_rfm_scores(_m(spark, root).dim_customers_unique)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance."""
+    return marketing.products_bought_together(_m(spark, root).order_items)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""
@@ -368,6 +380,11 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return B.build_marts(spark, root)
 
 
+def build_clean_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh without repeated and faulty rows, which are set aside; row counts per raw table."""
+    return clean.build_clean_marts(_m(spark, root))
+
+
 def run_models(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the eight marts without rules; rows per mart."""
     return B.run_models(spark, root)
