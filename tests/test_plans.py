@@ -91,3 +91,7 @@ def test_reports_of_child_tables_read_no_orders(spark, name):
 def test_rule_report_joins(spark):
     plan = plan_of(jobs.quality_report(spark, f"{data_root()}/sf0.001"))
     assert sum(plan.count(f"{kind}Join ") for kind in ("SortMerge", "BroadcastHash", "ShuffledHash")) <= 14
+
+
+def test_reconciliation_reads_orders_three_times(spark):
+    assert plan_of(jobs.mart_totals_reconciliation(spark, f"{data_root()}/sf0.001")).count("purchases.parquet") <= 3
