@@ -23,6 +23,8 @@ TURNS = 12
 DISTRUST_LIMIT = 0.5
 # How often in the turns the ranks are written, which bounds what a lost executor costs.
 _WRITE_EVERY = 4
+# Tasks that the pages of one host are spread over when they meet its verdict.
+_HOST_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,13 @@ def judge_urls(
         distrust.select("host", F.lit(0.0).alias("good"), F.col("rank").alias("bad"))
     ).groupBy("host").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     blocked = known.where(F.col("bad") > distrust_limit * (F.col("good") + F.col("bad"))).select(
-        F.col("host").alias("__host"), F.lit("block").alias("by_links")
+        F.col("host").alias("__host"), F.lit("block").alias("by_links"),
+        F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))).alias("__part"),
     )
-    return judged.join(blocked, F.col("host") == F.col("__host"), "left").select(
+    part = F.pmod(F.xxhash64("id", "path"), F.lit(_HOST_PARTS)).cast("int")
+    return judged.withColumn("part", part).join(
+        blocked, (F.col("host") == F.col("__host")) & (F.col("part") == F.col("__part")), "left"
+    ).select(
         "id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", "by_links", F.lit("allow")).alias("verdict"),
     )
