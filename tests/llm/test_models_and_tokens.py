@@ -121,6 +121,28 @@ def test_documents_are_packed_whole_and_tightly(spark):
     assert packing.pack_documents(docs.where("false"), TOKENIZER).count() == 0
 
 
+def test_pieces_stored_by_length_are_packed_as_tightly_as_mixed_ones(spark):
+    rng = random.Random(6)
+    lengths = sorted([rng.randint(1, 64) for _ in range(1000)] + [36] * 1500 + [23] * 1500)
+    rooms = []
+    for length in reversed(lengths):
+        room = min((r for r in rooms if r >= length), default=None)
+        if room is None:
+            room = 64
+        else:
+            rooms.remove(room)
+        rooms.append(room - length)
+    pieces = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(lengths)), 40), "id long, length long")
+    places = defaultdict(list)
+    for r in packing.pack_pieces(pieces, 64).collect():
+        places[r.sequence_id].append((r.offset, r.length))
+    assert sum(map(len, places.values())) == len(lengths) and len(places) == len(rooms)
+    for own in places.values():
+        own.sort()
+        assert [at for at, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
+        assert sum(n for _, n in own) <= 64
+
+
 RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "a.net", "/en/"), url_filter.Rule("allow", "good.org")]
 
 
