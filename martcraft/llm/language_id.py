@@ -19,10 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martcraft.llm.sampling import sample_rows
+from martcraft.llm.sampling import sample_each
 from martcraft.llm.text import filled
+from martcraft.session import checkpoint_root
 
 UNKNOWN = "und"
+# For each language.
 TRAINING_DOCS = 8_000
 MAX_WORDS = 50_000
 LONGEST_SEQUENCE = 5
@@ -115,20 +117,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """A model of the languages named in ``lang_col``; rows where it is NULL are left out.
 
-    It learns from the whole texts of at most ``training_docs`` documents and keeps
-    the ``max_words`` most frequent pairs of word and language, which bounds its size.
-    Words are counted in Spark.
+    Of each language it learns from the whole texts of about ``training_docs`` documents
+    and keeps the ``max_words`` most frequent words, so that a rare language is learnt
+    beside frequent ones.  Words are counted in Spark.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = sample_rows(labelled.select(F.col(id_col).alias("__id")), "__id", training_docs).distinct()
-    texts = labelled.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
-    words = texts.select(
+    checkpoint_root(docs.sparkSession)
+    words = sample_each(labelled.select(id_col, lang_col, text_col), lang_col, id_col, training_docs).select(
         F.col(lang_col).alias("lang"),
         F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("word"),
     )
-    counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n"))
-    kept = counts.orderBy(F.desc("n"), "word", "lang").limit(max_words).toPandas()
-    return model_of_counts(sorted(kept["lang"].unique()), kept)
+    counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    kept = [
+        counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(max_words).toPandas()
+        for lang in languages
+    ]
+    return model_of_counts(languages, pd.concat(kept) if kept else pd.DataFrame(columns=counts.columns))
 
 
 def language_of(model: LanguageModel, text: Column, spark) -> Column:
@@ -136,7 +141,7 @@ def language_of(model: LanguageModel, text: Column, spark) -> Column:
 
     A NULL text, or one without any letter, has language ``und`` and score 0.
     """
-    shared = spark.sparkContext.broadcast(model)  # at most `max_words` words and their sequences
+    shared = spark.sparkContext.broadcast(model)  # at most `max_words` words of each language and their sequences
     scorers: list[_Scorer] = []
 
     @F.pandas_udf("lang string, score double")

@@ -15,6 +15,18 @@ def sample_rows(labelled: DataFrame, id_col: str, rows: int) -> DataFrame:
     return labelled.orderBy(F.xxhash64(id_col), id_col).limit(rows)
 
 
+def sample_each(labelled: DataFrame, label_col: str, id_col: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each label, the same ones on every run; all where it has no more.
+
+    Rows are chosen by a hash of their ids, so none are sorted or moved.
+    """
+    sizes = labelled.groupBy(F.col(label_col).alias("__label")).agg(F.count(F.lit(1)).alias("__size"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(2**31))
+    return labelled.join(F.broadcast(sizes), F.col(label_col) == F.col("__label")).where(
+        (F.col("__size") <= rows) | (place / 2**31 < F.lit(rows) / F.col("__size"))
+    ).select(*labelled.columns)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label_col: str, rows: int,
     id_col: str = "doc_id", text_col: str = "text",
