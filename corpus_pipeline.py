@@ -24,6 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language: those without any letter go."""
     model = language_id.fit_language_model(docs.where(~held_out(F.col("doc_id"), 5, 0)))
+    if not model.languages:  # no document names its language, but texts with letters have one
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language_of(model, F.col("text"), spark)["lang"] != language_id.UNKNOWN)
 
 
