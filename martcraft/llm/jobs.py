@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martcraft.llm import (
-    byte_bpe, exact_dedup, language_id, line_dedup, packing, quality, simhash, toxicity, url_filter,
+    byte_bpe, exact_dedup, fill_in_middle, language_id, line_dedup, packing, quality, simhash, source_mix, toxicity,
+    url_filter,
 )
 from martcraft.llm.sampling import labelled_texts
 from martcraft.llm.text import held_out
@@ -26,6 +27,9 @@ URL_RULES = (
     url_filter.Rule("allow", "org", "/fr/"),
 )
 
+# Weights of the sources by name, starting over after the last.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A table of texts.  Batches sent to Python are kept small, since texts may be long."""
@@ -121,3 +125,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, with its sources at target weights."""
+    mixed = source_mix.mix_sources(read_texts(spark, folder), SOURCE_WEIGHTS)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle training text, hashed, and a hash of the text restored from it."""
+    written = fill_in_middle.fill_in_middle(read_texts(spark, folder))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return written.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
