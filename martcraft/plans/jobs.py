@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.operators import analytics as A
-from martcraft.operators import marketing
+from martcraft.operators import buyers, forecasts, marketing, search, timelines
 from martcraft.operators import marts as M
 from martcraft.operators import quality as Q
 from martcraft.operators import reports as R
@@ -344,6 +344,64 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return marketing.products_bought_together(_m(spark, root).order_items)
 
 
+def fair_seller_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All sellers by on-time rate, small ones drawn towards the overall rate."""
+    return marketing.fair_seller_ranking(seller_delivery_scorecard(spark, root))
+
+
+def unusual_category_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a category sold unusually much or little, given its trend and season."""
+    m = _m(spark, root)
+    return marketing.unusual_category_months(m.orders, m.order_items, m.dim_products)
+
+
+SEARCHES = ("produto quebrado", "não recebi", "nota fiscal")
+
+
+def review_search(spark: SparkSession, root: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Reviews that match each search, by relevance, from a word index stored for the purpose."""
+    path = f"{warehouse_root(spark)}/martcraft/review_index/{uuid.uuid4().hex}"
+    search.store_review_index(_m(spark, root).raw("order_reviews"), path)
+    return search.search_reviews(spark, path, searches)
+
+
+# changes over time
+def active_buyers_by_span(spark: SparkSession, root: str, spans: tuple[int, ...] = (1, 7, 30, 90, 365)) -> DataFrame:
+    """Different people who bought in the days up to each day, from stored daily summaries."""
+    m = _m(spark, root)
+    daily = _store(spark, "daily_buyers", buyers.daily_buyers(m.dim_customers, m.orders))
+    return buyers.active_buyers_by_span(daily, spans)
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each order of the last two to three months is to arrive after its estimate."""
+    m = _m(spark, root)
+    return forecasts.late_delivery_risk(m.orders, m.order_items, m.customers, m.sellers)
+
+
+def reorder_waiting_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The share of people who haven't ordered again, by days since their first, second, ... order."""
+    m = _m(spark, root)
+    return timelines.reorder_waiting_curve(m.dim_customers, m.orders)
+
+
+def orders_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders are under way at every moment, from purchase to delivery."""
+    return timelines.orders_under_way(_m(spark, root).orders)
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The price of every sale against the same product's previous sale."""
+    m = _m(spark, root)
+    return timelines.product_price_changes(m.orders, m.order_items)
+
+
+def person_location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Where each person's orders went, from when to when."""
+    m = _m(spark, root)
+    return timelines.person_location_history(m.dim_customers, m.orders)
+
+
 # data checks
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Purchases whose status is missing."""
