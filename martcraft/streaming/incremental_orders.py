@@ -1,11 +1,10 @@
 """Keep a stored ``fct_orders`` current as raw order, line, payment and review rows arrive.
 
-The four raw tables are read as streams and unioned into one change stream.  A
-micro-batch only appends its rows to a history, so it costs what the batch costs,
-whatever the fact has grown to.  The fact is merged when it is read: the latest stored
-version holds the orders that nothing has happened to since, and the others are rebuilt
-from their history by the operator that builds the mart (``operators.marts.fct_orders``).
-Once ``merge_every`` batches have come in, the merged fact is stored as a new version.
+The four raw tables are read as streams and unioned into one stream of changes, which is
+appended to a history.  So a micro-batch costs what its rows cost, whatever the fact has
+grown to.  ``store_fct_orders`` then brings the stored fact up to date: it takes over the
+orders that nothing has happened to since the last stored version and rebuilds the others
+from their history with the operator that builds the mart (``operators.marts.fct_orders``).
 
 An order is therefore inserted once and replaced whenever its own row or a child row
 arrives, late rows included.  The result equals ``fct_orders`` over the whole input,
@@ -15,7 +14,7 @@ from the latest batch wins.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.operators.marts import fct_orders
 from martcraft.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
-from martcraft.streaming.batch_log import append_batch, last_batch, read_batches
-from martcraft.streaming.sources import read_stream
+from martcraft.streaming.sources import append_stream, read_appended, read_stream
 
 SOURCES: dict[str, T.StructType] = {
     "orders": ORDERS,
@@ -33,66 +31,70 @@ SOURCES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "reviews": REVIEWS,
 }
-# Batches between two stored versions of the fact.
-MERGE_EVERY = 100
+HISTORY = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("arrived", T.TimestampType())]
+    + list({f.name: f for schema in SOURCES.values() for f in schema.fields}.values())
+)
 
 
 def _change_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None) -> DataFrame:
     parts = []
     for source, schema in SOURCES.items():
         s = read_stream(spark, paths[source], schema, max_files_per_trigger)
-        parts.append(s.select(F.lit(source).alias("_source"), *[F.col(f.name) for f in schema.fields]))
+        parts.append(s.select(F.lit(source).alias("source"), *[F.col(f.name) for f in schema.fields]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    # Spark gives all rows of a micro-batch the same time.
+    return out.withColumn("arrived", F.current_timestamp())
 
 
 def _latest_orders(orders: DataFrame) -> DataFrame:
     """One row per order: the version from the latest batch (ties: greatest row)."""
     latest = orders.groupBy("order_id").agg(
-        F.max(F.struct(F.col("batch"), F.struct(*ORDERS.fieldNames()).alias("row"))).alias("v")
+        F.max(F.struct(F.col("arrived"), F.struct(*ORDERS.fieldNames()).alias("row"))).alias("v")
     )
     return latest.select("v.row.*")
 
 
-def _build(history: dict[str, DataFrame]) -> DataFrame:
+def _build(history: DataFrame) -> DataFrame:
+    rows = {s: history.where(F.col("source") == s).select("arrived", *schema.fieldNames()) for s, schema in SOURCES.items()}
     return fct_orders(
-        _latest_orders(history["orders"]),
-        *[history[source].drop("batch") for source in ("order_items", "payments", "reviews")],
+        _latest_orders(rows["orders"]), *[rows[source].drop("arrived") for source in ("order_items", "payments", "reviews")]
     )
 
 
-def read_stored_fct_orders(spark: SparkSession, history_path: str, table_path: str) -> DataFrame:
-    """The order fact over all batches: the stored version, with orders that changed since rebuilt."""
-    history = {source: read_batches(spark, history_path, source, schema) for source, schema in SOURCES.items()}
-    version = last_batch(spark, table_path)
-    everything = _build(history)
+def _newest_version(spark: SparkSession, table_path: str) -> str | None:
+    """Name of the newest version under ``table_path`` that Spark has marked as written completely."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((status.getPath().getParent().getName() for status in found), default=None)
+
+
+def store_fct_orders(spark: SparkSession, history_path: str, table_path: str) -> DataFrame:
+    """Bring the order fact under ``table_path`` up to date with the history, and return it as stored.
+
+    Each version is a new folder, named after the time of the last change in it; earlier
+    ones stay for their readers.  Without new changes nothing is written.
+    """
+    history = read_appended(spark, history_path, HISTORY)
+    until = history.agg(F.max(F.unix_micros("arrived"))).first()[0] or 0
+    version = _newest_version(spark, table_path)
+    since = int(version.split("-")[0]) if version else None
+    if since is not None and since >= until:
+        return spark.read.parquet(f"{table_path}/{version}")
+    # A stream that goes on meanwhile has later times.
+    history = history.where(F.unix_micros("arrived") <= until)
     if version is None:
-        return everything
-    changed = reduce(
-        DataFrame.union, [h.where(F.col("batch") > version).select("order_id") for h in history.values()]
-    ).select(F.col("order_id").alias("changed_id")).distinct()
-    is_changed = F.col("order_id").eqNullSafe(F.col("changed_id"))
-    stored = read_batches(spark, table_path, "fct_orders", everything.schema).where(F.col("batch") == version)
-    rebuilt = _build({source: h.join(changed, is_changed, "left_semi") for source, h in history.items()})
-    return stored.drop("batch").join(changed, is_changed, "left_anti").unionByName(rebuilt)
-
-
-def upsert_batch(
-    batch: DataFrame, batch_id: int, history_path: str, table_path: str, merge_every: int = MERGE_EVERY
-) -> None:
-    """Add one micro-batch of raw changes to the history; now and then store the merged fact."""
-    spark = batch.sparkSession
-    batch.persist()
-    try:
-        rows = {s: batch.where(F.col("_source") == s).select(*schema.fieldNames()) for s, schema in SOURCES.items()}
-        append_batch(rows, batch_id, history_path)
-    finally:
-        batch.unpersist()
-    version = last_batch(spark, table_path)
-    if version is None or batch_id - version >= merge_every:
-        append_batch({"fct_orders": read_stored_fct_orders(spark, history_path, table_path)}, batch_id, table_path)
+        current = _build(history)
+    else:
+        changed = history.where(F.unix_micros("arrived") > since).select(F.col("order_id").alias("changed_id")).distinct()
+        is_changed = F.col("order_id").eqNullSafe(F.col("changed_id"))
+        kept = spark.read.parquet(f"{table_path}/{version}").join(changed, is_changed, "left_anti")
+        current = kept.unionByName(_build(history.join(changed, is_changed, "left_semi")))
+    path = f"{table_path}/{until:020d}-{uuid.uuid4().hex}"
+    current.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_incremental_fct_orders(
@@ -100,20 +102,13 @@ def start_incremental_fct_orders(
     paths: dict[str, str],
     checkpoint_location: str,
     history_path: str,
-    table_path: str,
-    merge_every: int = MERGE_EVERY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the upserting stream.
+    """Start the stream that appends all changes to ``history_path``.
 
     ``paths`` maps ``orders``, ``order_items``, ``payments`` and ``reviews`` to
     their landing folders (or single files).
     """
     changes = _change_stream(spark, paths, max_files_per_trigger)
-    writer = (
-        changes.writeStream.option("checkpointLocation", checkpoint_location)
-        .foreachBatch(lambda df, i: upsert_batch(df, i, history_path, table_path, merge_every))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return append_stream(changes, history_path, checkpoint_location, available_now, partition_by="source")

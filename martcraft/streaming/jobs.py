@@ -63,8 +63,7 @@ def incremental_fct_orders_upsert(spark: SparkSession, root: str, work_folder: s
         },
         checkpoint_location=f"{work}/checkpoint",
         history_path=f"{work}/history",
-        table_path=f"{work}/fct_orders",
         max_files_per_trigger=FILES_PER_TRIGGER,
     )
     q.awaitTermination()
-    return I.read_stored_fct_orders(spark, f"{work}/history", f"{work}/fct_orders")
+    return I.store_fct_orders(spark, f"{work}/history", f"{work}/fct_orders")

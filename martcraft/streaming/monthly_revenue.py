@@ -6,13 +6,12 @@ counts (purchase time known, status not canceled) contributes one order to its
 purchase month, and every payment of such an order contributes its value to the
 same month.  That is a stream-stream inner join on ``order_id`` -- Spark keeps
 both sides in its state store, so whichever side comes second still finds its
-partner -- unioned with the counted orders themselves.  Each trigger's contributions are
-summed up per month and appended to a log that counts every trigger once, while offsets
-and join state live in the checkpoint folder, so a restart neither loses nor double-counts
-rows.
+partner -- unioned with the counted orders themselves.  The contributions are appended to a
+folder, while offsets and join state live in the checkpoint folder, so a restart neither
+loses nor double-counts rows.
 
-The monthly table is the sum of the log per month: one row per month and trigger, equal
-to the batch ``monthly_revenue`` over all rows seen so far.  Money is carried as integer
+The monthly table is their sum per month, equal to the batch ``monthly_revenue`` over all
+rows seen so far.  Money is carried as integer
 cents so every sum is exact.  Everything runs in the JVM; there is no Python in the stream.
 """
 
@@ -25,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.functions import month_start
 from martcraft.schemas import ORDERS, PAYMENTS
-from martcraft.streaming.batch_log import append_batch, read_batches
-from martcraft.streaming.sources import read_stream
+from martcraft.streaming.sources import append_stream, read_appended, read_stream
 
 CONTRIBUTION_SCHEMA = (
     T.StructType().add("month", T.DateType()).add("orders", T.LongType()).add("revenue_cents", T.LongType())
@@ -69,13 +67,6 @@ def monthly_contributions(orders: DataFrame, payments: DataFrame, salt_buckets:
     return placed.unionByName(paid)
 
 
-def _log_months(contributions: DataFrame, batch_id: int, path: str) -> None:
-    months = contributions.groupBy("month").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
-    )
-    append_batch({"months": months}, batch_id, path)
-
-
 def start_monthly_revenue_stream(
     spark: SparkSession,
     orders_path: str,
@@ -89,14 +80,8 @@ def start_monthly_revenue_stream(
     """Start the stream that appends monthly contributions under ``contributions_path``."""
     orders = read_stream(spark, orders_path, ORDERS, max_files_per_trigger)
     payments = read_stream(spark, payments_path, PAYMENTS, max_files_per_trigger)
-    writer = (
-        monthly_contributions(orders, payments, salt_buckets)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(lambda df, i: _log_months(df, i, contributions_path))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    contributions = monthly_contributions(orders, payments, salt_buckets)
+    return append_stream(contributions, contributions_path, checkpoint_location, available_now)
 
 
 def monthly_revenue_from_contributions(contributions: DataFrame) -> DataFrame:
@@ -115,7 +100,5 @@ def monthly_revenue_from_contributions(contributions: DataFrame) -> DataFrame:
 
 
 def read_monthly_revenue(spark: SparkSession, contributions_path: str) -> DataFrame:
-    """The current monthly table from the contribution log."""
-    return monthly_revenue_from_contributions(
-        read_batches(spark, contributions_path, "months", CONTRIBUTION_SCHEMA)
-    )
+    """The current monthly table from the contributions so far."""
+    return monthly_revenue_from_contributions(read_appended(spark, contributions_path, CONTRIBUTION_SCHEMA))

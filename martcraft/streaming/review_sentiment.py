@@ -1,21 +1,20 @@
 """Daily review counts by sentiment, kept current from the review stream.
 
-A streaming aggregate keyed by (creation date, sentiment) keeps one running count
-per key in the state store; every trigger rewrites the complete, small result
-(days x sentiments) to the output folder, so replaying a trigger after a failure
-writes the same rows again instead of adding to them.  Offsets and state live in
-the checkpoint folder, so a restart resumes where the last trigger committed.
+The stream appends the creation time and score of each review to a folder.  The counts are
+taken from there, so they are never rewritten in place and readers always find them whole.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martcraft.operators.analytics import daily_review_sentiment
 from martcraft.schemas import RAW_REVIEWS
-from martcraft.streaming.sources import is_missing, read_stream
+from martcraft.streaming.sources import append_stream, read_appended, read_stream
+
+SCORES = T.StructType([RAW_REVIEWS["review_creation_ts"], RAW_REVIEWS["review_score"]])
 
 
 def start_daily_sentiment_stream(
@@ -28,25 +27,9 @@ def start_daily_sentiment_stream(
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once current input is done."""
     stream = read_stream(spark, reviews_path, RAW_REVIEWS, max_files_per_trigger)
-    counts = daily_review_sentiment(stream)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return append_stream(stream.select(*SCORES.fieldNames()), output_path, checkpoint_location, available_now)
 
 
 def read_daily_sentiment(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest published result (empty before the first trigger with input)."""
-    try:
-        return spark.read.parquet(output_path).select("review_date", "review_sentiment", "reviews")
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return spark.createDataFrame([], "review_date date, review_sentiment string, reviews bigint")
+    """The counts over all reviews so far."""
+    return daily_review_sentiment(read_appended(spark, output_path, SCORES))

@@ -1,4 +1,8 @@
-"""Streaming readers for raw tables landing as Parquet files."""
+"""Streams from raw tables landing as Parquet files to folders that only grow.
+
+Spark's file sink records which files each micro-batch wrote, so a batch that is run again
+after a stop counts once, and readers never see a batch that is half written.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 
 def watch_path(path: str) -> str:
@@ -31,6 +36,22 @@ def read_stream(
     return reader.parquet(watch_path(path))
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """Whether a read failed only because nothing has been written there yet."""
-    return any(c in (error.getCondition() or "") for c in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
+def append_stream(
+    rows: DataFrame, path: str, checkpoint_location: str, available_now: bool = True, partition_by: str | None = None
+) -> StreamingQuery:
+    """Append a stream's rows to ``path``; with ``available_now`` it stops once current input is done."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_location)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows appended to ``path`` so far; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,5 +1,6 @@
 """Streams over files that land in several batches, late rows and a restart included."""
 
+import os
 import uuid
 
 from martcraft.operators import analytics as A
@@ -7,7 +8,6 @@ from martcraft.operators import reports as R
 from martcraft.streaming import incremental_orders as I
 from martcraft.streaming import monthly_revenue as MR
 from martcraft.streaming import review_sentiment as RS
-from martcraft.streaming.batch_log import append_batch, last_batch, read_batches
 
 from .conftest import data_root
 from .worked_example import models
@@ -78,13 +78,14 @@ def test_incremental_fct_orders_equals_batch_after_late_children(spark, scratch_
     land(spark, work, "orders", tables["orders"].where("order_id <> 'o1'"), 0)
     paths = {name: f"{work}/{name}/*" for name in tables}
     args = dict(
-        checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", table_path=f"{work}/fct",
-        max_files_per_trigger=1, merge_every=2,
+        checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", max_files_per_trigger=1,
     )
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
+    assert I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct").count() == 5
     land(spark, work, "orders", tables["orders"].where("order_id = 'o1'"), 1)
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    got = I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct")
+    got = I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct")
+    assert I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct").inputFiles() == got.inputFiles()  # nothing new
     want = m.fct_orders
     assert got.count() == want.count() == 6
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -105,21 +106,16 @@ def test_incremental_fct_orders_when_orders_arrive_last(spark, scratch_dir):
     spark.createDataFrame([], tables["orders"].schema).write.mode("append").parquet(f"{work}/orders/part0")
     paths = {name: f"{work}/{name}/*" for name in tables}
     args = dict(
-        checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist", table_path=f"{work}/fct",
+        checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist",
     )
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    assert I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct").count() == 0
+    assert I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct").count() == 0
     land(spark, work, "orders", tables["orders"], 1)
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    got = I.read_stored_fct_orders(spark, f"{work}/hist", f"{work}/fct")
+    got = I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct")
     assert got.exceptAll(m.fct_orders).count() == 0 and m.fct_orders.exceptAll(got).count() == 0
 
 
-def written_rows(spark, folder):
-    """Rows that the files of all tables under a folder hold."""
-    return spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(folder).count()
-
-
 def test_a_small_batch_of_order_changes_writes_little(spark, scratch_dir):
     from martcraft.plans.model import MartSet
 
@@ -129,26 +125,30 @@ def test_a_small_batch_of_order_changes_writes_little(spark, scratch_dir):
     for name, df in tables.items():
         land(spark, work, name, df, 0)
     paths = {name: f"{work}/{name}/*" for name in tables}
-    args = dict(checkpoint_location=f"{work}/ckpt", history_path=f"{work}/log/hist", table_path=f"{work}/log/fct")
+    args = dict(checkpoint_location=f"{work}/ckpt", history_path=f"{work}/hist")
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    before = written_rows(spark, f"{work}/log")
+    before = spark.read.parquet(f"{work}/hist").count()
+    assert I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct").count() == m.orders.count()
     known = tables["payments"].join(tables["orders"], "order_id", "left_semi")
     land(spark, work, "payments", known.limit(3), 1)
     I.start_incremental_fct_orders(spark, paths, **args).awaitTermination()
-    assert written_rows(spark, f"{work}/log") - before == 4  # the three payments and the batch's commit
-    got = I.read_stored_fct_orders(spark, f"{work}/log/hist", f"{work}/log/fct")
+    assert spark.read.parquet(f"{work}/hist").count() - before == 3
+    got = I.store_fct_orders(spark, f"{work}/hist", f"{work}/fct")
     assert got.count() == m.orders.count()
     assert got.agg({"payment_count": "sum"}).first()[0] == m.fct_orders.agg({"payment_count": "sum"}).first()[0] + 3
 
 
 def test_a_batch_that_comes_again_counts_once(spark, scratch_dir):
-    path, rows = f"{scratch_dir}/log-{uuid.uuid4().hex}", spark.range(5)
-    assert last_batch(spark, path) is None and read_batches(spark, path, "ids", rows.schema).isEmpty()
-    # An attempt that stopped before its commit.
-    rows.selectExpr("id", "'stopped' AS attempt", "0L AS batch").write.partitionBy("batch").parquet(f"{path}/ids")
-    for batch in (0, 0, 1):
-        append_batch({"ids": rows}, batch, path)
-    assert read_batches(spark, path, "ids", rows.schema).count() == 10 and last_batch(spark, path) == 1
+    reviews, work = models(spark).raw("order_reviews"), f"{scratch_dir}/again-{uuid.uuid4().hex}"
+    assert RS.read_daily_sentiment(spark, f"{work}/out").isEmpty()
+    land(spark, work, "reviews", reviews, 0)
+    args = dict(checkpoint_location=f"{work}/ckpt", output_path=f"{work}/out")
+    RS.start_daily_sentiment_stream(spark, f"{work}/reviews/*", **args).awaitTermination()
+    # As if the stream had stopped after writing the batch, but before noting it.
+    os.remove(f"{work}/ckpt/commits/0")
+    os.remove(f"{work}/ckpt/commits/.0.crc")
+    RS.start_daily_sentiment_stream(spark, f"{work}/reviews/*", **args).awaitTermination()
+    assert RS.read_daily_sentiment(spark, f"{work}/out").agg({"reviews": "sum"}).first()[0] == reviews.count()
 
 
 def test_salted_monthly_revenue_stream_equals_batch(spark, scratch_dir):
