@@ -24,9 +24,8 @@ from martcraft.llm.text import filled
 from martcraft.session import checkpoint_root
 
 UNKNOWN = "und"
-# For each language.
-TRAINING_DOCS = 8_000
-MAX_WORDS = 50_000
+# For each language; every word of these documents is learnt.
+TRAINING_DOCS = 2_000
 LONGEST_SEQUENCE = 5
 _WORD = re.compile(r"[^\W\d_]+")
 _MAX_CACHED = 150_000
@@ -113,13 +112,13 @@ def model_of_counts(languages: Sequence[str], counts: pd.DataFrame) -> LanguageM
 
 def fit_language_model(
     docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-    training_docs: int = TRAINING_DOCS, max_words: int = MAX_WORDS,
+    training_docs: int = TRAINING_DOCS,
 ) -> LanguageModel:
     """A model of the languages named in ``lang_col``; rows where it is NULL are left out.
 
-    Of each language it learns from the whole texts of about ``training_docs`` documents
-    and keeps the ``max_words`` most frequent words, so that a rare language is learnt
-    beside frequent ones.  Words are counted in Spark.
+    Of each language it learns every word in the whole texts of about ``training_docs``
+    documents, so that a rare language is learnt beside frequent ones.  Words are counted
+    in Spark.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     checkpoint_root(docs.sparkSession)
@@ -128,12 +127,8 @@ def fit_language_model(
         F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("word"),
     )
     counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-    kept = [
-        counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(max_words).toPandas()
-        for lang in languages
-    ]
-    return model_of_counts(languages, pd.concat(kept) if kept else pd.DataFrame(columns=counts.columns))
+    found = counts.toPandas()
+    return model_of_counts(sorted(found["lang"].unique()), found)
 
 
 def language_of(model: LanguageModel, text: Column, spark) -> Column:
@@ -141,7 +136,7 @@ def language_of(model: LanguageModel, text: Column, spark) -> Column:
 
     A NULL text, or one without any letter, has language ``und`` and score 0.
     """
-    shared = spark.sparkContext.broadcast(model)  # at most `max_words` words of each language and their sequences
+    shared = spark.sparkContext.broadcast(model)  # the words of a bounded sample and their sequences
     scorers: list[_Scorer] = []
 
     @F.pandas_udf("lang string, score double")
@@ -150,4 +145,5 @@ def language_of(model: LanguageModel, text: Column, spark) -> Column:
             scorers.append(_Scorer(shared.value))
         return pd.DataFrame([scorers[0].score(t) for t in texts], columns=["lang", "score"])
 
-    return predict(filled(text))
+    # Else Spark would predict once to filter by the result and once more to select it.
+    return predict.asNondeterministic()(filled(text))

@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from martcraft.llm.cuckoo import CuckooFilter
 from martcraft.llm.text import WHITE_SPACE, ascii_lower, filled, lines_of
@@ -30,22 +31,18 @@ SHARDS = 256
 MIN_DOCUMENTS = 10
 # Parts into which the lines of a shard are dealt.
 PARTS = 8
+# The seed of Spark's own XXH64.
+SPARK_SEED = 42
 
 
-def _line_keys(text: Column) -> Column:
-    """For each line that isn't blank: a hash of the line and two independent ones of its key.
+def _keys(lines: Column) -> Column:
+    """Each line without white space at its ends and with A-Z lower-cased."""
+    return F.transform(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))), ascii_lower)
 
-    Every step binds its result for the next, since a lambda repeats what it names twice.
-    """
-    trimmed = F.transform(lines_of(text), lambda line: F.struct(
-        F.xxhash64(line).alias("line"), F.btrim(line, F.lit(WHITE_SPACE)).alias("key")
-    ))
-    lowered = F.transform(F.filter(trimmed, lambda t: F.length(t["key"]) > 0), lambda t: F.struct(
-        t["line"].alias("line"), ascii_lower(t["key"]).alias("key")
-    ))
-    return F.transform(lowered, lambda t: F.struct(
-        t["line"].alias("line"), F.xxhash64(t["key"]).alias("key"), F.xxhash64(F.lit(1), t["key"]).alias("check")
-    ))
+
+def _hashed(key: Column) -> list[Column]:
+    """Two independent hashes of a key."""
+    return [F.xxhash64(key).alias("key"), F.xxhash64(F.lit(1), key).alias("check")]
 
 
 def _shard(shards: int) -> Column:
@@ -53,8 +50,14 @@ def _shard(shards: int) -> Column:
 
 
 def _lines(docs: DataFrame, text_col: str, *others: Column) -> DataFrame:
-    """The distinct lines of each document, blank ones left out."""
-    return docs.select(*others, F.inline(F.array_distinct(_line_keys(F.col(text_col)))))
+    """The distinct lines of each document, hashed, and the hashes of their keys; blank ones left out."""
+    # Distinct plain texts are found by hashing; distinct structs would be compared one by one.
+    lines = F.array_distinct(lines_of(F.col(text_col)))
+    both = docs.select(*others, lines.alias("__lines")).select(
+        "*", F.explode(F.arrays_zip(F.transform("__lines", lambda line: F.xxhash64(line)).alias("line"), _keys(F.col("__lines")).alias("text")))
+        .alias("__line")
+    ).where("__line.text <> ''")
+    return both.drop("__lines").select("*", F.col("__line.line").alias("line"), *_hashed(F.col("__line.text"))).drop("__line")
 
 
 def count_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -62,10 +65,8 @@ def count_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     The key is the line without white space at its ends and with A-Z lower-cased.
     """
-    keys = F.array_distinct(F.transform(
-        _line_keys(F.col(text_col)), lambda k: F.struct(k["key"].alias("key"), k["check"].alias("check"))
-    ))
-    return docs.select(F.inline(keys)).groupBy("key", "check").agg(F.count(F.lit(1)).alias("n_docs"))
+    keys = docs.select(F.explode(F.array_distinct(_keys(lines_of(F.col(text_col))))).alias("text"))
+    return keys.where("text <> ''").select(*_hashed(F.col("text"))).groupBy("key", "check").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def change_counts(counts: DataFrame, added: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:
@@ -171,6 +172,19 @@ def _may_repeat(lines: DataFrame, filters: DataFrame, id_type: str) -> DataFrame
     return sorted_parts.mapInArrow(probe, f"id {id_type}, line long, key long, check long")
 
 
+def _without_lines(texts: pd.Series, hashes: pd.Series) -> pd.DataFrame:
+    """Texts without the lines that have these hashes, and how many those are; NULL for NULL."""
+    rows = []
+    for text, own in zip(texts, hashes):
+        if text is None:
+            rows.append((None, None))
+            continue
+        unwanted, lines = set(np.asarray(own, np.int64).view(np.uint64).tolist()), text.split("\n")
+        kept = [line for line in lines if xxh64_intdigest(line.encode(), SPARK_SEED) not in unwanted]
+        rows.append((len(lines) - len(kept), "\n".join(kept)))
+    return pd.DataFrame(rows, columns=["n_dropped", "kept_text"])
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     counts: DataFrame,
@@ -196,17 +210,17 @@ def drop_repeated_lines(
         .groupBy("id").agg(F.collect_set("line").alias("repeated"))
         .select(F.col("id").alias("__id"), "repeated")
     )
-    all_lines = lines_of(F.col("text"))
-    kept = F.filter("lines", lambda line: ~F.array_contains("repeated", F.xxhash64(line)))
+    # Only texts with repeated lines go to Python, where looking up a line takes no longer the more there are.
+    affected = F.when(F.col("repeated").isNotNull(), F.col("text"))
+    without_lines = F.pandas_udf(_without_lines, "n_dropped long, kept_text string")
     return (
         docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
         .join(repeated, F.col("id").eqNullSafe(F.col("__id")), "left")
-        .select("id", "text", "repeated", F.when(F.col("repeated").isNotNull(), all_lines).alias("lines"))
-        .select("id", "text", "lines", F.when(F.col("repeated").isNotNull(), kept).alias("kept"))
+        .select("id", "text", without_lines(affected, "repeated").alias("rest"))
         .select(
             "id",
             (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("long").alias("n_lines"),
-            F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long").alias("n_dropped"),
-            F.coalesce(F.array_join("kept", "\n"), "text").alias("kept_text"),
+            F.coalesce("rest.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+            F.coalesce("rest.kept_text", "text").alias("kept_text"),
         )
     )

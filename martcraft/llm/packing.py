@@ -1,29 +1,35 @@
 """Best-fit packing of documents into training sequences of a fixed length.
 
 Documents longer than a sequence are cut into whole sequences and a rest; everything
-shorter stays in one piece.  Of all pieces of the corpus, the longest come first, and each
-goes into the fullest sequence that still has room.
-
-Where a piece goes depends only on the lengths, so the packing is planned from the number
-of pieces of each length, of which there are at most as many as a sequence has tokens.  The
-plan says where the first, second, third piece of a length lies; each piece then looks up
-its own number.  The result is that of packing all pieces in one place, however they are
-stored, and no task ever holds more than its share of them.
+shorter stays in one piece.  Pieces, without their texts, are dealt to partitions at random,
+so that each sees lengths of every kind however the corpus is ordered, and packed in rounds:
+
+* every partition packs its own pieces, the longest first, each into the fullest
+  sequence that still has room;
+* sequences that are nearly full are done.  Of the others, a partition hands on only those
+  that could still gain: its short ones (at most half full, of which best fit leaves one) and
+  as many of its emptiest ones as there are short ones to come.  A fuller sequence could
+  take none that an emptier one can't, so nothing is lost by closing it;
+* the sequences handed on by several partitions meet as items of the next round, and so
+  on up a tree, until one partition is left.
+
+What is handed on has a fixed bound for each partition, so no task ever holds more than
+its own share and a few sequences of its neighbours.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Window
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.llm.token_cache import PartEncoder, share_file
@@ -31,6 +37,9 @@ from martcraft.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# Pieces that a task packs at a time, and partitions whose open sequences meet in the next round.
+PIECES_PER_TASK = 250_000
+FAN_IN = 16
 
 _SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,73 +113,116 @@ def cut_documents(
     )
 
 
-def best_fit(counts: Mapping[int, int], size: int) -> pd.DataFrame:
-    """Where the pieces go, of which there are ``counts[length]`` of each length.
+def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence of each item and its place there; the longest items come first.
 
-    A row ``(length, first, sequence, each, offset)`` places the pieces of a length from
-    number ``first`` on, up to the next row: ``each`` of them, from ``offset`` on, in
-    ``sequence`` and in every one after it.  The longest pieces come first, and each goes
-    where it leaves the least room.  A bit mask of the rooms that occur finds the place
-    without a search.
+    Each goes where it leaves the least room.  A bit mask of the rooms that occur finds
+    the place without a search.
     """
-    runs: list[tuple[int, int, int, int, int]] = []
-    with_room: dict[int, list[tuple[int, int]]] = {}  # first sequence and number of sequences
-    rooms, sequences = 0, 0
-    for length in sorted(counts, reverse=True):
-        placed, total = 0, counts[length]
-        while placed < total:
-            fitting = rooms >> length
-            if fitting:
-                room = length + (fitting & -fitting).bit_length() - 1
-                first, many = with_room[room].pop()
-                if not with_room[room]:
-                    rooms ^= 1 << room
-            else:
-                room, first, many = size, sequences, -(-(total - placed) // (size // length))
-                sequences += many
-            # The fullest sequence with room stays the fullest, so it takes as many as fit.
-            each = min(room // length, total - placed)
-            used = min(many, (total - placed) // each)
-            runs.append((length, placed, first, each, size - room))
-            placed += used * each
-            for start, number, rest in ((first, used, room - each * length), (first + used, many - used, room)):
-                if number and rest:
-                    with_room.setdefault(rest, []).append((start, number))
-                    rooms |= 1 << rest
-    return pd.DataFrame(runs, columns=["length", "first", "sequence", "each", "offset"], dtype="int64")
+    chosen, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    with_room: dict[int, list[int]] = {}
+    rooms, count = 0, 0
+    for item in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[item])
+        fitting = rooms >> length
+        if fitting:
+            room = length + (fitting & -fitting).bit_length() - 1
+            bins = with_room[room]
+            target = bins.pop()
+            if not bins:
+                rooms ^= 1 << room
+        else:
+            target, room, count = count, size, count + 1
+        chosen[item], offset[item] = target, size - room
+        if room > length:
+            with_room.setdefault(room - length, []).append(target)
+            rooms |= 1 << room - length
+    return chosen, offset
+
+
+def _still_open(filled: np.ndarray, size: int, partners: int) -> np.ndarray:
+    """The sequences that could still gain from others: all up to half full, and the emptiest of the rest."""
+    order = np.argsort(filled, kind="stable")
+    short = int((2 * filled <= size).sum())
+    chosen = np.zeros(len(filled), bool)
+    chosen[order[: short + partners]] = True
+    return chosen & (filled < size)
+
+
+def _pack(frame: pd.DataFrame, size: int, first_id: int, partners: int) -> pd.DataFrame:
+    """One round: pack whole sequences of ``frame`` and mark those that stay open."""
+    items, row_item = np.unique(frame["sequence_id"].to_numpy(), return_inverse=True)
+    lengths = np.bincount(row_item, frame["length"].to_numpy(), len(items)).astype(np.int64)
+    chosen, offset = best_fit(lengths, size)
+    filled = np.bincount(chosen, lengths).astype(np.int64)
+    return frame.assign(
+        offset=frame["offset"].to_numpy() + offset[row_item],
+        sequence_id=first_id + chosen[row_item],
+        open=_still_open(filled, size, partners)[chosen[row_item]],
+    )
+
+
+def _next_round(size: int, level: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Packs the open sequences that meet in a group of partitions; the last round leaves none open."""
+
+    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        packed = _pack(frame, size, (level << 56) + (int(key[0]) << 24), FAN_IN).assign(part=key[0])
+        return packed.assign(open=False) if last else packed
+
+    return pack
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each lies, without gaps.
 
-    ``pieces`` needs a column ``length``, from 1 to ``size``.  Sequence ids count from 0.
+    ``pieces`` needs a column ``length``, from 1 to ``size``.  Sequence ids are unique
+    but not consecutive.
     """
     spark = pieces.sparkSession
     checkpoint_root(spark)
-    stored = pieces.withColumn("__part", F.spark_partition_id()).checkpoint()
-    # Pieces are numbered within a part, and the parts one after the other.
-    counts = stored.groupBy("__part", "length").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()
-    plan = best_fit({row.length: row.n for row in totals}, size)
-    shared = spark.sparkContext.broadcast({length: runs.to_numpy() for length, runs in plan.groupby("length")})
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-        found = np.zeros((len(lengths), 2), np.int64)
-        for length, rows in lengths.reset_index(drop=True).groupby(lengths.to_numpy()).groups.items():
-            runs, number = shared.value[length], numbers.to_numpy()[rows]
-            _, first, sequence, each, offset = runs[np.searchsorted(runs[:, 1], number, "right") - 1].T
-            found[rows, 0] = sequence + (number - first) // each
-            found[rows, 1] = offset + (number - first) % each * length
-        return pd.DataFrame(found, columns=["sequence_id", "offset"])
-
-    earlier = Window.partitionBy("length").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("__part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
-    # Rows that are equal in every column may swap places.
-    within = Window.partitionBy("__part", "length").orderBy(*pieces.columns)
-    numbered = stored.withColumn("__nth", F.row_number().over(within) - 1).join(before, ["__part", "length"])
-    placed = numbered.withColumn("__place", place("length", F.col("__before") + F.col("__nth")))
-    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
+    placed_columns = [*pieces.columns, "sequence_id", "offset"]
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = f"{kinds}, sequence_id long, offset long, open boolean, part long"
+
+    def first_round(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, packed = TaskContext.get().partitionId(), 0
+
+        def pack(held: list[pd.DataFrame]) -> pd.DataFrame:
+            frame = pd.concat(held, ignore_index=True)
+            frame = frame.assign(sequence_id=np.arange(len(frame)), offset=0)
+            # Ids of later rounds start at 1 << 56, which leaves room for 16 million partitions.
+            return _pack(frame, size, (part << 32) + packed, FAN_IN).assign(part=part)
+
+        held: list[pd.DataFrame] = []
+        for frame in frames:
+            held.append(frame)
+            if sum(map(len, held)) >= PIECES_PER_TASK:
+                yield pack(held)
+                packed += sum(map(len, held))
+                held = []
+        if any(map(len, held)):
+            yield pack(held)
+
+    # Rows that are equal in every column go together, which changes nothing.
+    dealt = pieces.repartition(F.xxhash64(*pieces.columns))
+    placed = dealt.mapInPandas(first_round, schema).checkpoint()
+    done = placed.where("NOT open").select(placed_columns)
+    still_open = placed.where("open")
+    level = 1
+    while True:
+        parts = still_open.agg(F.max("part")).first()[0]
+        if parts is None:
+            return done
+        last = parts < FAN_IN
+        merged = (
+            still_open.groupBy(F.floor(F.col("part") / FAN_IN).alias("group"))
+            .applyInPandas(_next_round(size, level, last), schema).checkpoint()
+        )
+        done = done.union(merged.where("NOT open").select(placed_columns))
+        if last:
+            return done
+        still_open = merged.where("open")
+        level += 1
 
 
 def pack_documents(
@@ -182,4 +234,6 @@ def pack_documents(
     packed as documents of their own, as are rows without one.  Other columns are not
     read; an empty table needs no sequence.
     """
-    return pack_pieces(cut_documents(docs, tokenizer_path, id_col, text_col, size).drop("ids"), size)
+    checkpoint_root(docs.sparkSession)
+    # Written before packing, so that an executor needs one Python process for each core, not two.
+    return pack_pieces(cut_documents(docs, tokenizer_path, id_col, text_col, size).drop("ids").checkpoint(), size)

@@ -56,7 +56,8 @@ def statistics(text: str | None) -> np.ndarray:
 def fit_quality(texts: DataFrame) -> Trees:
     """Fit to ``texts(text, label)``, a bounded sample as of ``labelled_texts``; label 1 is good.
 
-    The statistics are taken on the executors, so only they reach the driver.
+    The statistics are taken on the executors, so only they reach the driver.  Without any
+    text to learn from, every text is as likely good as not.
     """
 
     @F.pandas_udf("array<double>")
@@ -64,7 +65,7 @@ def fit_quality(texts: DataFrame) -> Trees:
         return pd.Series([statistics(t) for t in column])
 
     sample = texts.select(measured("text").alias("row"), F.col("label").cast("int").alias("label")).toPandas()
-    rows = np.array(sample["row"].tolist(), float).reshape(len(sample), -1)
+    rows = np.array(sample["row"].tolist(), float).reshape(len(sample), len(statistics(None)))
     return fit_trees(rows, sample["label"].to_numpy())
 
 

@@ -34,9 +34,9 @@ def labelled_texts(
     """``(text, label)`` of at most ``rows`` documents that ``labels`` has a label for."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     chosen = sample_rows(
-        known.select(F.col(id_col).alias("__id"), F.col(label_col).alias("label")), "__id", rows
+        known.select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label")), "__id", rows
     )
     # At most `rows` ids and labels are broadcast.
     return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
-        F.col(text_col).alias("text"), "label"
+        F.col(text_col).alias("text"), F.col("__label").alias("label")
     )

@@ -12,8 +12,6 @@ inflected and disguised forms that training has not seen.
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +20,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martcraft.llm.text import filled
+from martcraft.session import checkpoint_root
+
 TRAINING_DOCS = 6_000
-MAX_FEATURES = 5_000
+# A feature is used if so many documents of one label have it and its shares lie so far apart.
+LEAST_DOCS = 3
+STANDARD_ERRORS = 5
 LIMIT = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
@@ -68,42 +71,38 @@ def _any_toxic(log_odds: np.ndarray) -> float:
     return float(-np.expm1(-np.logaddexp(0, log_odds).sum()))
 
 
-def fit_sentences(texts: list[str], labels: np.ndarray, max_features: int = MAX_FEATURES, steps: int = 300) -> ToxicityModel:
-    """Fit the noisy-or of sentence probabilities to document labels by gradient descent."""
+def _telling_features(sample: DataFrame) -> list[str]:
+    """All features that toxic documents have clearly more or less often than others."""
+
+    @F.pandas_udf("array<string>")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(set().union(*map(_features, set(_WORD.findall(t.lower()))))) for t in texts], dtype=object)
+
+    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    n_toxic, n_clean = sample.agg(toxic, clean).first()
+    counts = sample.select("toxic", F.explode(features("text")).alias("feature")).groupBy("feature").agg(
+        toxic.alias("toxic"), clean.alias("clean")
+    )
+    share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    error = F.sqrt(share * (1 - share + 1e-9) * (1 / n_toxic + 1 / n_clean))
+    apart = F.abs(F.col("toxic") / n_toxic - F.col("clean") / n_clean) / error
+    told = counts.where((F.greatest("toxic", "clean") >= LEAST_DOCS) & (apart > STANDARD_ERRORS))
+    return sorted(row.feature for row in told.select("feature").collect())
+
+
+def _fit_weights(labels: np.ndarray, sentences: list[list[list[int]]], features: int, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Fit the noisy-or of sentence probabilities to document labels by gradient descent.
+
+    ``sentences`` holds the numbers of each sentence's features, for each document.
+    """
     labels = np.asarray(labels, float)
-    # Texts are gone through twice, so that only the chosen features of each sentence are held.
-    positive, negative = Counter(), Counter()
-    for text, label in zip(texts, labels):
-        words = set(_WORD.findall(text.lower()))
-        (positive if label else negative).update(set().union(*map(_features, words)))
-    n_pos, n_neg = max(1.0, labels.sum()), max(1.0, (1 - labels).sum())
-    if not labels.sum() or labels.all():
-        return ToxicityModel({}, 6.0 if labels.any() else -12.0)
-    # How far a feature's share of toxic documents lies from its share of the others, in standard errors.
-    apart = {}
-    for f in {f for f, n in positive.items() if n > 2} | {f for f, n in negative.items() if n > 2}:
-        share = (positive[f] + negative[f]) / len(labels)
-        apart[f] = abs(positive[f] / n_pos - negative[f] / n_neg) / np.sqrt(share * (1 - share + 1e-9) * (1 / n_pos + 1 / n_neg))
-    names = sorted(sorted(apart, key=apart.get, reverse=True)[:max_features])
-    names = [f for f in names if apart[f] > 5]
-    at = {f: i for i, f in enumerate(names)}
-    del positive, negative, apart
-    chosen: dict[str, tuple[int, ...]] = {}
-    doc, sentence, feature, n = array("q"), array("q"), array("q"), 0
-    for d, text in enumerate(texts):
-        for found in _SENTENCE.findall(text.lower()) or [""]:
-            known: set[int] = set()
-            for word in set(_WORD.findall(found)):
-                if word not in chosen:
-                    chosen[word] = tuple(at[f] for f in _features(word) if f in at)
-                known.update(chosen[word])
-            feature.extend(known)
-            sentence.extend([n] * len(known))
-            doc.append(d)
-            n += 1
-    doc, sentence, feature = (np.frombuffer(a, np.int64) if a else np.zeros(0, np.int64) for a in (doc, sentence, feature))
-    w, base = np.zeros(len(names)), -5.0
-    m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
+    doc = np.repeat(np.arange(len(labels)), [len(own) for own in sentences])
+    each = [np.asarray(found, np.int64) for own in sentences for found in own]
+    n = len(each)
+    sentence = np.repeat(np.arange(n), [len(found) for found in each])
+    feature = np.concatenate([*each, np.zeros(0, np.int64)])
+    w, base = np.zeros(features), -5.0
+    m, v = np.zeros(features + 1), np.zeros(features + 1)
     for step in range(1, steps + 1):
         odds = base + np.bincount(sentence, w[feature], n)
         clean = -np.bincount(doc, np.logaddexp(0, odds), len(labels))  # log of the chance that no sentence is toxic
@@ -111,18 +110,45 @@ def fit_sentences(texts: list[str], labels: np.ndarray, max_features: int = MAX_
         # d loss / d clean: 1 - y stands for -log(clean), y for -log(1 - clean).
         slope = -(1 - labels) + labels * np.exp(clean) / toxic
         by_sentence = -slope[doc] / (1 + np.exp(-odds))
-        gradient = np.r_[np.bincount(feature, by_sentence[sentence], len(names)), by_sentence.sum()] / len(labels)
+        gradient = np.r_[np.bincount(feature, by_sentence[sentence], features), by_sentence.sum()] / len(labels)
         gradient[:-1] += 1e-5 * w
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         move = 0.2 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, base = w - move[:-1], base - move[-1]
-    return ToxicityModel(dict(zip(names, w.tolist())), float(base))
+    return w, float(base)
 
 
 def fit_toxicity(texts: DataFrame) -> ToxicityModel:
-    """Fit to ``texts(text, label)``, a bounded sample as of ``labelled_texts``; label 1 is toxic."""
-    sample = texts.toPandas()
-    return fit_sentences(sample["text"].fillna("").tolist(), sample["label"].to_numpy() > 0)
+    """Fit to ``texts(text, label)``, a bounded sample as of ``labelled_texts``; label 1 is toxic.
+
+    Texts stay on the executors: the driver gets the telling features, then which of them
+    each sentence has.  If all labels are alike, so are all scores.
+    """
+    checkpoint_root(texts.sparkSession)
+    sample = texts.select(filled(F.col("text")).alias("text"), (F.col("label") > 0).alias("toxic")).checkpoint()
+    kinds = {row.toxic for row in sample.select("toxic").distinct().collect()}
+    if len(kinds) < 2:
+        return ToxicityModel({}, 6.0 if True in kinds else -12.0)
+    names = _telling_features(sample)
+    at = {name: i for i, name in enumerate(names)}
+
+    @F.pandas_udf("array<array<int>>")
+    def known_features(column: pd.Series) -> pd.Series:
+        of_word: dict[str, list[int]] = {}
+
+        def known(word: str) -> list[int]:
+            if word not in of_word:
+                of_word[word] = [at[f] for f in _features(word) if f in at]
+            return of_word[word]
+
+        return pd.Series([
+            [sorted({f for word in set(_WORD.findall(s)) for f in known(word)}) for s in _SENTENCE.findall(text.lower()) or [""]]
+            for text in column
+        ], dtype=object)
+
+    rows = sample.select("toxic", known_features("text").alias("sentences")).orderBy(F.xxhash64("text"), "toxic").collect()
+    weights, base = _fit_weights(np.array([r.toxic for r in rows]), [r.sentences for r in rows], len(names))
+    return ToxicityModel(dict(zip(names, weights.tolist())), base)
 
 
 def toxicity_of(model: ToxicityModel, text: Column) -> Column:

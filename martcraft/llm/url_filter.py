@@ -19,10 +19,11 @@ from martcraft.llm.text import ascii_lower, filled
 from martcraft.session import checkpoint_root
 
 DAMPING = 0.85
-TURNS = 12
+# Ranks have settled when none grows by a larger share in a turn.
+SETTLED = 0.01
 DISTRUST_LIMIT = 0.5
-# How often in the turns the ranks are written, which bounds what a lost executor costs.
-_WRITE_EVERY = 4
+# After so many turns the ranks are written and compared, which bounds what a lost executor costs.
+_TURNS = 4
 # Tasks that the pages of one host are spread over when they meet its verdict.
 _HOST_PARTS = 16
 
@@ -64,12 +65,14 @@ def host_links(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, turns: int = TURNS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, settled: float = SETTLED, damping: float = DAMPING) -> DataFrame:
     """``(host, rank)``: personalised PageRank from ``seeds(host, weight)`` along ``links``.
 
     In each turn a host passes on the ``damping`` part of its rank, split by its
     numbers of links, and the seeds receive the rest.  Rank that reaches a host
-    without links ends there.
+    without links ends there.  Turns go on until no further host is reached and no
+    rank grows by more than the share ``settled``, so the length of a chain of links
+    doesn't matter.
     """
     checkpoint_root(links.sparkSession)
     out = links.groupBy(F.col("source").alias("host")).agg(F.sum("links").alias("out"))
@@ -78,17 +81,22 @@ def spread(links: DataFrame, seeds: DataFrame, turns: int = TURNS, damping: floa
     ).checkpoint()
     total = seeds.agg(F.sum("weight")).first()[0] or 1
     first = seeds.select("host", (F.col("weight") / total * (1 - damping)).alias("rank")).checkpoint()
+    ranks = first.withColumn("before", F.lit(0.0))
     if shares.isEmpty():
         return first
-    ranks = first
-    for turn in range(1, turns + 1):
-        passed = ranks.join(shares, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
-        )
-        ranks = passed.union(first).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if turn % _WRITE_EVERY == 0:
-            ranks = ranks.checkpoint()
-    return ranks
+    # Ranks only ever grow, from nothing where a host hasn't been reached.
+    while not ranks.where(F.col("rank") > F.col("before") * (1 + settled)).isEmpty():
+        for _ in range(_TURNS):
+            passed = ranks.join(shares, F.col("host") == F.col("source")).select(
+                F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"), F.lit(0.0).alias("before")
+            )
+            # In the sum, "before" is the host's rank in the turn before.
+            known = ranks.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+            ranks = passed.unionByName(known).unionByName(first.withColumn("before", F.lit(0.0))).groupBy("host").agg(
+                F.sum("rank").alias("rank"), F.sum("before").alias("before")
+            )
+        ranks = ranks.checkpoint()
+    return ranks.drop("before")
 
 
 def judge_urls(

@@ -11,7 +11,7 @@ def test_a_language_with_one_document_is_learnt_beside_a_frequent_one(spark):
     common, rare = ["blor", "grem", "stov", "plin"], ["aiou", "oeia", "uola", "iele"]
     docs = [(i, " ".join(common * 5), "xx") for i in range(200)] + [(200, " ".join(rare), "yy")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
-    model = language_id.fit_language_model(frame, training_docs=20, max_words=4)
+    model = language_id.fit_language_model(frame, training_docs=20)
     assert model.languages == ("xx", "yy") and set(model.words) == {*common, *rare}
     texts = [(" ".join(rng.choices(words, k=6)), lang) for words, lang in ((common, "xx"), (rare, "yy")) for _ in range(20)]
     found = spark.createDataFrame(texts, "text string, lang string").select(

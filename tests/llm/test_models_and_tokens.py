@@ -13,6 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from martcraft.llm import byte_bpe, language_id, packing, quality, toxicity, url_filter
+from martcraft.llm.sampling import labelled_texts
 from martcraft.llm.text import held_out
 from martcraft.llm.token_cache import PartEncoder
 from pyspark.sql import functions as F
@@ -51,7 +52,10 @@ def test_toxicity_learns_from_documents_and_finds_the_sentence(spark):
         return ". ".join(sentences) + "."
     labels = [i % 4 == 0 for i in range(800)]
     texts = [text(bad) for bad in labels]
-    model = toxicity.fit_sentences(texts[:600], np.array(labels[:600]))
+    # A third kind of column called label would have made the sample ambiguous.
+    docs = table(spark, [(i, t, "x") for i, t in enumerate(texts[:600])], "doc_id long, text string, label string")
+    marked = table(spark, [(i, int(bad)) for i, bad in enumerate(labels[:600])], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(labelled_texts(docs, marked, "toxic", 600))
     frame = table(spark, [*enumerate(texts[600:]), (900, None), (901, "")], "doc_id long, text string")
     scores = {r.doc_id: r.s for r in frame.select("doc_id", toxicity.toxicity_of(model, F.col("text")).alias("s")).collect()}
     assert sum((scores[i] >= 0.7) == bad for i, bad in enumerate(labels[600:])) >= 196
@@ -166,13 +170,34 @@ def test_spread_is_personalised_pagerank(spark):
     links = np.array([[0, 2, 1], [1, 0, 0], [0, 3, 0]], float)
     rows = [(f"h{i}", f"h{j}", int(links[i, j])) for i in range(3) for j in range(3) if links[i, j]]
     step, first = 0.85 * links / links.sum(axis=1, keepdims=True), np.array([0.15, 0, 0])
-    expected = first
-    for _ in range(12):
-        expected = expected @ step + first
-    found = url_filter.spread(table(spark, rows, "source string, target string, links long"), table(spark, [("h0", 2)], "host string, weight long"))
+    expected = np.linalg.solve(np.eye(3) - step.T, first)
+    found = url_filter.spread(
+        table(spark, rows, "source string, target string, links long"), table(spark, [("h0", 2)], "host string, weight long"), 1e-9
+    )
     assert {r.host: r.rank for r in found.collect()} == pytest.approx({f"h{i}": expected[i] for i in range(3)})
 
 
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    pages = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">') for i in range(30)] + [(30, "http://h30.com/", '<a href="http://spam.net/">')]
+    pages += [(31, "http://spam.net/", None), (32, "http://other.com/", None)]
+    found = url_filter.judge_urls(table(spark, pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.id for r in found if r.verdict == "allow"} == {32}
+
+
+def test_quality_and_toxicity_without_labels(spark):
+    none = table(spark, [("a b", None)], "text string, label int").where("label = 1")
+    texts = table(spark, [("a b",), (None,)], "text string")
+    trees, model = quality.fit_quality(none), toxicity.fit_toxicity(none)
+    assert [r[0] for r in texts.select(quality.quality_of(trees, F.col("text"))).collect()] == [0.5, 0.5]
+    assert all(0 <= r[0] < 0.5 for r in texts.select(toxicity.toxicity_of(model, F.col("text"))).collect())
+
+
+def test_language_keeps_every_word_of_its_sample(spark):
+    words = [f"{a}{b}{c}" for a in "bcdfgh" for b in "aeiou" for c in "lmnrst"]
+    docs = table(spark, [(i, w, "xx") for i, w in enumerate(words)], "doc_id long, text string, lang string")
+    assert set(language_id.fit_language_model(docs).words) == set(words)
+
+
 def test_held_out_fold_uses_the_id_as_text(spark):
     import zlib
 
