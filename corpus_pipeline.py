@@ -7,6 +7,8 @@ executor never costs more than the stage it worked on.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(toxicity.toxicity_of(model, F.col("text")) < toxicity.LIMIT)
 
 
-def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language: those without any letter go."""
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Documents in a ``wanted`` language, by default any that the corpus names; those without any letter go.
+
+    A document that doesn't name its language gets the one found.
+    """
     model = language_id.fit_language_model(docs.where(~held_out(F.col("doc_id"), 5, 0)))
     if not model.languages:  # no document names its language, but texts with letters have one
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.language_of(model, F.col("text"), spark)["lang"] != language_id.UNKNOWN)
+    found = language_id.language_of(model, F.col("text"), spark)["lang"]
+    named = [F.coalesce("lang", "__found").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
+    return docs.withColumn("__found", found).where(F.col("__found").isin(*(wanted or model.languages))).select(*named)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +54,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_without_language),
+    ("language", keep_languages),
     ("exact copies", drop_exact_copies),
     ("near duplicates", drop_near_duplicates),
     ("packing", pack),
