@@ -14,6 +14,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,15 +51,22 @@ def _sketch(items: Column, cells: Column) -> Column:
             cell["check"].bitwiseXOR(F.xxhash64(item["key"])).alias("check"),
         )
 
+    # Digests are dealt to groups of cells first, as looking for each cell's among all would take a time
+    # that grows with the square of a long text.
+    side = F.ceil(F.sqrt(cells)).cast("int")
+
     def table(number: int) -> Column:
         # Each table places a digest by other bits of it.
         placed = F.transform(items, lambda i: F.struct(
-            i["n"].alias("n"), i["key"].alias("key"), F.pmod(F.shiftright(i["key"], 21 * number), cells).alias("at")
+            i["n"].alias("n"), i["key"].alias("key"), F.pmod(F.shiftright(i["key"], 21 * number), cells).cast("int").alias("at")
         ))
-        return F.transform(F.array(placed), lambda own: F.transform(
-            F.sequence(F.lit(0), cells - 1),
-            lambda at: F.aggregate(F.filter(own, lambda i: i["at"] == at), empty, add),
-        ))[0]
+
+        def dealt(own: Column, digit: Callable[[Column], Column]) -> Column:
+            return F.transform(F.sequence(F.lit(0), side - 1), lambda d: F.filter(own, lambda i: digit(i["at"]) == d))
+
+        groups = F.transform(F.array(placed), lambda own: dealt(own, lambda at: F.floor(at / side)))[0]
+        each = F.flatten(F.transform(groups, lambda own: dealt(own, lambda at: at % side)))
+        return F.transform(F.slice(each, F.lit(1), cells), lambda own: F.aggregate(own, empty, add))
 
     return F.concat(*[table(t) for t in range(_TABLES)])
 
@@ -75,7 +84,11 @@ def _peel(difference: Column, cells: Column) -> Column:
 
     def lone(sketch: Column) -> Column:
         single = F.filter(sketch, lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
-        return F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
+        # A digest may be alone in several tables.  Distinct texts are found by hashing, unlike distinct structs.
+        named = F.array_distinct(F.transform(single, lambda c: F.concat_ws(" ", c["n"], c["key"])))
+        return F.transform(named, lambda t: F.struct(
+            F.substring_index(t, " ", 1).cast("int").alias("n"), F.substring_index(t, " ", -1).cast("long").alias("key")
+        ))
 
     def step(state: Column, _: Column) -> Column:
         def without(found: Column) -> Column:
