@@ -146,7 +146,8 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
             for text in column
         ], dtype=object)
 
-    rows = sample.select("toxic", known_features("text").alias("sentences")).orderBy(F.xxhash64("text"), "toxic").collect()
+    rows = sample.select(F.xxhash64("text").alias("place"), "toxic", known_features("text").alias("sentences")).collect()
+    rows.sort(key=lambda r: (r.place, r.toxic))  # so that every run fits alike
     weights, base = _fit_weights(np.array([r.toxic for r in rows]), [r.sentences for r in rows], len(names))
     return ToxicityModel(dict(zip(names, weights.tolist())), base)
 
