@@ -15,6 +15,7 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from martcraft.llm.text import lines_of
 # Cells in each of the three tables of a fingerprint.
 TABLE_CELLS = 6
 _TABLES = 3
+# Up to so many cells, splitting them into groups costs more than it spares.
+_ONE_GROUP = 48
 # Enough to peel a sketch that isn't overfull; one that needs more is tried in a larger size.
 _PEELINGS = 12
 # Doublings of the size; the last has room for a hundred million differences.
@@ -40,7 +43,13 @@ def _items(digests: Column) -> Column:
     return F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key")))
 
 
-def _sketch(items: Column, cells: Column) -> Column:
+def _size(cells: int) -> Column:
+    """A number of cells for each table, with the groups that they are looked for in, worked out beforehand."""
+    width = cells if cells <= _ONE_GROUP else isqrt(cells)
+    return F.struct(*[F.lit(n).alias(name) for name, n in (("cells", cells), ("width", width), ("last_group", (cells - 1) // width))])
+
+
+def _sketch(items: Column, size: Column) -> Column:
     """The cells of all tables; each item's digest is added ``n`` times, 1 or -1."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("check"))
 
@@ -53,7 +62,7 @@ def _sketch(items: Column, cells: Column) -> Column:
 
     # Digests are dealt to groups of cells first, as looking for each cell's among all would take a time
     # that grows with the square of a long text.
-    side = F.ceil(F.sqrt(cells)).cast("int")
+    cells, width, last_group = (size[name] for name in ("cells", "width", "last_group"))
 
     def table(number: int) -> Column:
         # Each table places a digest by other bits of it.
@@ -61,11 +70,11 @@ def _sketch(items: Column, cells: Column) -> Column:
             i["n"].alias("n"), i["key"].alias("key"), F.pmod(F.shiftright(i["key"], 21 * number), cells).cast("int").alias("at")
         ))
 
-        def dealt(own: Column, digit: Callable[[Column], Column]) -> Column:
-            return F.transform(F.sequence(F.lit(0), side - 1), lambda d: F.filter(own, lambda i: digit(i["at"]) == d))
+        def dealt(own: Column, last: Column, digit: Callable[[Column], Column]) -> Column:
+            return F.transform(F.sequence(F.lit(0), last), lambda d: F.filter(own, lambda i: digit(i["at"]) == d))
 
-        groups = F.transform(F.array(placed), lambda own: dealt(own, lambda at: F.floor(at / side)))[0]
-        each = F.flatten(F.transform(groups, lambda own: dealt(own, lambda at: at % side)))
+        groups = F.transform(F.array(placed), lambda own: dealt(own, last_group, lambda at: (at / width).cast("int")))[0]
+        each = F.flatten(F.transform(groups, lambda own: dealt(own, width - 1, lambda at: at % width)))
         return F.transform(F.slice(each, F.lit(1), cells), lambda own: F.aggregate(own, empty, add))
 
     return F.concat(*[table(t) for t in range(_TABLES)])
@@ -79,7 +88,7 @@ def _subtract(left: Column, right: Column) -> Column:
     ))
 
 
-def _peel(difference: Column, cells: Column) -> Column:
+def _peel(difference: Column, size: Column) -> Column:
     """The digests of a subtracted sketch with their sign, or NULL if it can't be emptied."""
 
     def lone(sketch: Column) -> Column:
@@ -93,7 +102,7 @@ def _peel(difference: Column, cells: Column) -> Column:
     def step(state: Column, _: Column) -> Column:
         def without(found: Column) -> Column:
             return F.when(F.size(found) == 0, state).otherwise(F.struct(
-                _subtract(state["cells"], _sketch(found, cells)).alias("cells"),
+                _subtract(state["cells"], _sketch(found, size)).alias("cells"),
                 F.concat(state["found"], found).alias("found"),
             ))
 
@@ -114,13 +123,11 @@ def differing_paragraphs(old: Column, new: Column) -> Column:
     Sketches of both are subtracted and peeled, in twice the size after each failure.
     """
 
-    def attempt(known: Column, doubling: Column) -> Column:
-        cells = (F.lit(TABLE_CELLS) * F.pow(F.lit(2), doubling)).cast("int")
-        return F.coalesce(known, _peel(_subtract(_sketch(_items(old), cells), _sketch(_items(new), cells)), cells))
+    def attempt(known: Column, size: Column) -> Column:
+        return F.coalesce(known, _peel(_subtract(_sketch(_items(old), size), _sketch(_items(new), size)), size))
 
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(_DOUBLINGS)), F.lit(None).cast("array<struct<n:int,key:bigint>>"), attempt
-    )
+    sizes = F.array(*[_size(TABLE_CELLS * 2**doubling) for doubling in range(_DOUBLINGS + 1)])
+    return F.aggregate(sizes, F.lit(None).cast("array<struct<n:int,key:bigint>>"), attempt)
 
 
 def likeness(old: Column, new: Column) -> Column:
@@ -135,7 +142,7 @@ def fingerprint(digests: Column) -> Column:
     Equal texts have equal fingerprints.  Texts without a paragraph have that of an empty sketch.
     """
     cells = F.transform(
-        _sketch(_items(digests), F.lit(TABLE_CELLS)),
+        _sketch(_items(digests), _size(TABLE_CELLS)),
         lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(
             F.concat_ws(":", F.lower(F.hex(c["n"])), F.lower(F.hex(c["key"])), F.lower(F.hex(c["check"])))
         ),
