@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         help="fixed count; by default sized from the landing tables' bytes",
     )
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
-    parser.add_argument("--out", default=None, help="write the result as Parquet here instead")
+    parser.add_argument("--out", default=None, help="write the result as Parquet to this new folder instead")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument(
         "--explain", action="store_true",
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.explain:
         result.explain("formatted")
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martcraft.functions import elapsed_days
@@ -13,6 +13,10 @@ from martcraft.session import checkpoint_root
 
 # A state's typical delivery time counts as much as that of so many orders from everywhere.
 PRIOR_ORDERS = 20
+WEEKS_AHEAD = 4
+# Spans of weeks whose mean may be the forecast of a category's sales, and weeks they are tried on.
+WEEKS_BACK = (2, 4, 8, 13, 26, 52)
+TRIALS = 26
 _FACTORS = ["promised_days", "promised_log", "slack", "slack_log", "same_state", "lines"]
 
 
@@ -83,3 +87,54 @@ def late_delivery_risk(
     return model.transform(ahead).select(
         "order_id", F.when(F.col("no_estimate"), F.lit(share)).otherwise(chance).alias("late_probability"), "late"
     )
+
+
+def four_weeks_before(orders: DataFrame) -> str | None:
+    """Midnight 28 days before the day of the latest purchase; None without any."""
+    return orders.agg(F.date_sub(F.max("order_purchase_ts").cast("date"), 7 * WEEKS_AHEAD).cast("string")).first()[0]
+
+
+def category_demand_forecast(
+    orders: DataFrame, order_items: DataFrame, dim_products: DataFrame, cutoff: str | None = None
+) -> DataFrame:
+    """``(product_category, week_start, lines, forecast_lines)``: sales in each of the four weeks from ``cutoff``.
+
+    The forecast is a category's mean weekly sales over its last weeks before the cutoff.
+    How many weeks is learnt from the past: each choice in ``WEEKS_BACK`` forecasts the four
+    weeks that followed each of the last ``TRIALS`` weeks, and the one with the least error
+    over all categories is taken.  Short spans follow changes, long ones ignore chance.
+
+    ``lines`` is what was sold, 0 for weeks still to come.  Categories without a sale before
+    the cutoff are left out, repeated lines count once, and lines of an unknown order or
+    product don't count.  The default cutoff is ``four_weeks_before`` the latest purchase.
+    """
+    checkpoint_root(orders.sparkSession)
+    start = F.lit(cutoff or four_weeks_before(orders)).cast("date")
+    week = F.floor(F.date_diff(F.col("order_purchase_ts").cast("date"), start) / 7).cast("int")
+    sold = (
+        order_items.select("order_id", "order_item_id", "product_id").distinct()
+        .join(orders.select("order_id", week.alias("week")), "order_id")
+        .join(dim_products.select("product_id", "product_category"), "product_id")
+        .where(F.col("week") < WEEKS_AHEAD)
+        .groupBy("product_category", "week").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    )
+    # From here on there is one row for each category and week, so windows stay small.
+    weeks = sold.where("week < 0").groupBy("product_category").agg(F.explode(F.sequence(F.min("week"), F.lit(-1))).alias("week"))
+    category = Window.partitionBy("product_category").orderBy("week")
+    past = weeks.join(sold, ["product_category", "week"], "left").fillna(0, ["lines"]).select(
+        "product_category", "week", *[F.lead("lines", ahead).over(category).alias(f"next_{ahead}") for ahead in range(1, WEEKS_AHEAD + 1)],
+        *[F.avg("lines").over(category.rowsBetween(1 - back, 0)).alias(f"mean_{back}") for back in WEEKS_BACK],
+    ).checkpoint()
+    tried = past.where(F.col("week").between(-TRIALS - WEEKS_AHEAD, -1 - WEEKS_AHEAD))
+    missed = tried.agg(*[
+        F.sum(sum((F.abs(F.col(f"next_{ahead}") - F.col(f"mean_{back}")) for ahead in range(1, WEEKS_AHEAD + 1)), F.lit(0.0)))
+        for back in WEEKS_BACK
+    ]).first()
+    best = min(zip(missed, WEEKS_BACK))[1] if missed[0] is not None else WEEKS_BACK[0]
+    ahead = past.where("week = -1").select(
+        "product_category", F.col(f"mean_{best}").alias("forecast_lines"), F.explode(F.sequence(F.lit(0), F.lit(WEEKS_AHEAD - 1))).alias("week")
+    )
+    return ahead.join(sold, ["product_category", "week"], "left").select(
+        "product_category", F.date_add(start, F.col("week") * 7).alias("week_start"),
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "forecast_lines",
+    )

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martcraft.operators import analytics as A
-from martcraft.operators import buyers, forecasts, marketing, search, timelines
+from martcraft.operators import buyers, drivers, forecasts, marketing, search, settlement, timelines
 from martcraft.operators import marts as M
 from martcraft.operators import quality as Q
 from martcraft.operators import reports as R
@@ -355,6 +356,18 @@ def unusual_category_months(spark: SparkSession, root: str) -> DataFrame:
     return marketing.unusual_category_months(m.orders, m.order_items, m.dim_products)
 
 
+def review_score_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much lateness, delivery time, order size and freight each move the review score."""
+    return drivers.review_score_drivers(_m(spark, root).deliveries)
+
+
+def seller_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each seller is due per purchase month, from stored splits of every delivered order."""
+    m = _m(spark, root)
+    splits = _store(spark, "order_splits", settlement.order_splits(m.orders, m.order_items, m.payments))
+    return settlement.seller_settlement(splits)
+
+
 SEARCHES = ("produto quebrado", "não recebi", "nota fiscal")
 
 
@@ -379,6 +392,12 @@ def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.late_delivery_risk(m.orders, m.order_items, m.customers, m.sellers)
 
 
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each category sell in each of the last four weeks, as forecast before them."""
+    m = _m(spark, root)
+    return forecasts.category_demand_forecast(m.orders, m.order_items, m.dim_products)
+
+
 def reorder_waiting_curve(spark: SparkSession, root: str) -> DataFrame:
     """The share of people who haven't ordered again, by days since their first, second, ... order."""
     m = _m(spark, root)
@@ -459,8 +478,12 @@ def store_category_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the stored marts and write zstd level 9 Parquet snapshots, in a new folder for each run."""
-    return B.snapshot_stored_marts(spark, root, f"{warehouse_root(spark)}/martcraft_snapshots/{uuid.uuid4().hex}")
+    """Refresh the stored marts and write zstd level 9 Parquet snapshots, which replace earlier ones for readers.
+
+    ``storage.latest_snapshots`` of the warehouse's folder ``martcraft_snapshots`` gives the last run's.
+    """
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    return B.snapshot_stored_marts(spark, root, f"{warehouse_root(spark)}/martcraft_snapshots/{run}")
 
 
 REVENUE_BY_GROUP_SQL = """

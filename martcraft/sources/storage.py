@@ -25,6 +25,9 @@ _NUMERIC_SPLIT_TYPES = (
     T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType,
 )
 
+# Where a snapshot run notes the rows of each mart.
+_ROWS_WRITTEN = "rows_written"
+
 # Writers in several threads of one session share its catalog.
 _CATALOG_LOCK = threading.Lock()
 
@@ -42,7 +45,8 @@ def materialize(
     points the catalog table at it, so a rerun replaces rather than appends.  The
     returned rows are those written here, whatever other writers of the table do
     meanwhile.  Folders of earlier versions stay for their readers.
-    ``as_="view"`` defines a temporary view instead.
+    ``as_="view"`` defines a temporary view instead.  A table of that name whose files
+    the catalog manages is left alone and raises an error, since replacing it would remove them.
     """
     spark = df.sparkSession
     if as_ == "view":
@@ -50,6 +54,9 @@ def materialize(
         return spark.table(name)
     if as_ != "table":
         raise ValueError(f"as_ must be 'table' or 'view', not {as_!r}")
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name!r} is managed by the catalog; choose another name")
     root = (location or f"{warehouse_root(spark)}/martcraft").rstrip("/")
     path = f"{root}/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
@@ -86,9 +93,11 @@ def snapshot_marts(
 ) -> DataFrame:
     """Write each mart as a zstd-compressed Parquet folder named after it.
 
-    Existing snapshots are overwritten; up to ``parallel_jobs`` marts are written
-    at once.  Returns ``(table, rows)``, the rows written, counted from the
-    snapshot files' footers.
+    Each run needs a folder of its own, since files of earlier runs are never removed; a
+    folder that already holds one of the marts raises an error.  For runs that replace each
+    other, give every run a later name in a common folder and read ``latest_snapshots`` of
+    it.  Up to ``parallel_jobs`` marts are written at once.  Returns ``(table, rows)``, the
+    rows written, counted from the snapshot files' footers.
     """
     if not marts:
         raise ValueError("no marts to snapshot")
@@ -98,8 +107,7 @@ def snapshot_marts(
     def write(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{root}/{name}"
         (
-            df.write.mode("overwrite")
-            .option("compression", "zstd")
+            df.write.option("compression", "zstd")
             .option("parquet.compression.codec.zstd.level", str(zstd_level))
             .parquet(path)
         )
@@ -107,7 +115,19 @@ def snapshot_marts(
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         counts = list(pool.map(lambda item: write(*item), marts.items()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    written = spark.createDataFrame(counts, "table string, rows bigint")
+    # Written last, so its presence tells that all marts of the run are there.
+    written.coalesce(1).write.parquet(f"{root}/{_ROWS_WRITTEN}")
+    return written
+
+
+def latest_snapshots(spark: SparkSession, folder: str) -> str:
+    """The folder of the last complete run of ``snapshot_marts`` among those in ``folder``, by name."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/{_ROWS_WRITTEN}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no snapshots in {folder}")
+    return max(str(status.getPath().getParent().getParent()) for status in found)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from martcraft import schemas
@@ -61,7 +62,8 @@ def test_snapshots_round_trip_and_missing_table_raises(spark, scratch_dir):
     df = raw_tables(spark)["purchases"]
     counts = storage.snapshot_marts({"orders_copy": df}, root).collect()
     assert [tuple(r) for r in counts] == [("orders_copy", 6)]
-    storage.snapshot_marts({"orders_copy": df}, root)  # a rerun overwrites
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):  # never removes an earlier run's files
+        storage.snapshot_marts({"orders_copy": df}, root)
     back = storage.read_parquet_mart(spark, root, "orders_copy")
     assert back.schema == df.schema
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
@@ -69,6 +71,24 @@ def test_snapshots_round_trip_and_missing_table_raises(spark, scratch_dir):
         storage.read_parquet_mart(spark, root, "no_such_mart")
 
 
+def test_a_later_snapshot_run_replaces_the_one_before_for_readers(spark, scratch_dir):
+    folder = f"{scratch_dir}/snaps-{uuid.uuid4().hex}"
+    with pytest.raises(FileNotFoundError):
+        storage.latest_snapshots(spark, folder)
+    sellers = raw_tables(spark)["merchants"]
+    storage.snapshot_marts({"sellers": sellers}, f"{folder}/run1")
+    storage.snapshot_marts({"sellers": sellers.limit(1)}, f"{folder}/run2")
+    sellers.write.parquet(f"{folder}/run3/sellers")  # a run that stopped before its end doesn't count
+    assert storage.read_parquet_mart(spark, storage.latest_snapshots(spark, folder), "sellers").count() == 1
+
+
+def test_materialize_leaves_managed_tables_alone(spark):
+    spark.range(3).write.saveAsTable("kept_by_catalog")
+    with pytest.raises(ValueError, match="managed"):
+        storage.materialize(spark.range(1), "kept_by_catalog")
+    assert spark.table("kept_by_catalog").count() == 3
+
+
 def test_materialize_replaces_and_view_gives_same_rows(spark, scratch_dir):
     location = f"{scratch_dir}/tables-{uuid.uuid4().hex}"
     df = raw_tables(spark)["merchants"]
