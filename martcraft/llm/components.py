@@ -9,10 +9,13 @@ from martcraft.session import checkpoint_root
 
 
 def _star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its smallest one, itself included."""
+    """Link each node's larger neighbours to its smallest one, itself included.
+
+    The smallest ones are stored first, so that Spark can split the links of a node with very many.
+    """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
-    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    least = least.select(F.col("a").alias("node"), F.least("a", "least").alias("least")).checkpoint()
     return (
         both.where("b > a").join(least, F.col("a") == F.col("node"))
         .select(F.col("b").alias("a"), F.col("least").alias("b"))

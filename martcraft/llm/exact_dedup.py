@@ -4,13 +4,16 @@ Groups of possible copies are refined in three steps, each looking at more of th
 
 1. by length in bytes, then by a hash of the first characters, both taken in one scan
    that keeps two numbers per document;
-2. lengths and prefixes that several documents share go into a bitmap of fixed size,
-   which every task gets; a document whose pair is not in it has no copy and is done,
-   its content never hashed and its row never shuffled;
+2. lengths and prefixes that several documents share go into a bitmap, sized by their
+   number and bounded, which every task gets; a document whose pair is not in it has no
+   copy and is done, its content never hashed and its row never shuffled;
 3. only the others are read in full: their SHA-256 decides.
 
 The bitmap can only err by letting a document through to the full hash, never by
 holding one back, so its size affects speed and not the result.
+
+What is known of each group is stored before its rows are joined to it.  Spark can then
+split a group that holds a large part of all rows over many tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martcraft.llm.text import ascii_lower, filled
+from martcraft.session import checkpoint_root
 
 PREFIX_CHARS = 256
-# 2**25 bits are 4 MB: the most that is ever broadcast.
-BITMAP_BITS = 2**25
+# Bits for each shared length and prefix, and the most there are: 2**28 bits are 32 MB to broadcast.
+BITS_EACH = 16
+BITMAP_BITS = 2**28
 
 
 def normalised(text: Column) -> Column:
@@ -30,20 +35,23 @@ def normalised(text: Column) -> Column:
     return ascii_lower(filled(text))
 
 
-def _slot(text: Column, bits: int) -> Column:
-    """The bit that stands for a text's length and prefix."""
-    prefix = normalised(F.substring(text, 1, PREFIX_CHARS))
-    return F.pmod(F.xxhash64(F.octet_length(filled(text)), prefix), F.lit(bits))
+def _length_and_prefix(text: Column) -> Column:
+    """A number that stands for a text's length and prefix."""
+    return F.xxhash64(F.octet_length(filled(text)), normalised(F.substring(text, 1, PREFIX_CHARS)))
 
 
-def _shared_slots(docs: DataFrame, text_col: str, bits: int) -> DataFrame:
-    """Bitmaps of the slots that two or more documents fall into."""
-    slots = docs.select(_slot(F.col(text_col), bits).alias("slot")).groupBy("slot").count()
-    return (
-        slots.where("count > 1")
-        .groupBy(F.bitmap_bucket_number("slot").alias("__bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits"))
+def _shared_slots(docs: DataFrame, text_col: str, most_bits: int) -> tuple[DataFrame, int]:
+    """Bitmaps of the lengths and prefixes that two or more documents have, and their number of bits."""
+    shared = (
+        docs.select(_length_and_prefix(F.col(text_col)).alias("key")).groupBy("key").count()
+        .where("count > 1").select("key").checkpoint()
+    )
+    bits = min(most_bits, 1 << (BITS_EACH * shared.count()).bit_length())
+    slot = F.pmod("key", F.lit(bits))
+    bitmaps = shared.groupBy(F.bitmap_bucket_number(slot).alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("__bits")
     )
+    return bitmaps, bits
 
 
 def _is_set(bits: Column, position: Column) -> Column:
@@ -72,9 +80,10 @@ def mark_exact_copies(
     if into in docs.columns:
         raise ValueError(f"column {into!r} exists; choose another name with into=")
     text, doc_id = F.col(text_col), F.col(id_col)
-    slots = F.broadcast(_shared_slots(docs, text_col, bitmap_bits))
-    slot = _slot(text, bitmap_bits)
-    scanned = docs.join(slots, F.bitmap_bucket_number(slot) == F.col("__bucket"), "left")
+    checkpoint_root(docs.sparkSession)
+    slots, bits = _shared_slots(docs, text_col, bitmap_bits)
+    slot = F.pmod(_length_and_prefix(text), F.lit(bits))
+    scanned = docs.join(F.broadcast(slots), F.bitmap_bucket_number(slot) == F.col("__bucket"), "left")
     may_repeat = F.coalesce(_is_set(F.col("__bits"), F.bitmap_bit_position(slot)), F.lit(False))
 
     alone = scanned.where(~may_repeat).select(
@@ -86,7 +95,7 @@ def mark_exact_copies(
     )
     groups = read_in_full.groupBy(F.col("__digest").alias("__group")).agg(
         F.max(doc_id).alias("__keep_id"), F.count(F.lit(1)).alias("__size")
-    )
+    ).checkpoint()
     kept = F.coalesce(doc_id == F.col("__keep_id"), F.col("__keep_id").isNull())
     copies = read_in_full.join(groups, F.col("__digest") == F.col("__group")).select(
         *[F.col(c) for c in docs.columns],

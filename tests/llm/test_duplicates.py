@@ -166,3 +166,22 @@ def test_empty_tables(spark):
 def test_digest_of_normalised_text(spark):
     got = documents(spark, ["ÀBc", None]).select(F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("d")).collect()
     assert {r.d for r in got} == {hashlib.sha256(t.encode()).hexdigest() for t in ("Àbc", "")}
+
+
+def test_a_text_that_most_rows_share_is_split_over_tasks(spark):
+    split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4kb",
+    }
+    before = {key: spark.conf.get(key) for key in split}
+    for key, value in split.items():
+        spark.conf.set(key, value)
+    try:
+        texts = F.when(F.col("id") % 10 > 0, "Hot text").otherwise(F.concat(F.lit("text "), (F.col("id") / 20).cast("int")))
+        marked = exact_dedup.mark_exact_copies(spark.range(0, 20_000, 1, 8).select(F.col("id").alias("doc_id"), texts.alias("text")))
+        got = marked.groupBy("copies.group_size").agg(F.count_if("copies.kept").alias("kept"), F.count("*").alias("rows"))
+        assert {tuple(r) for r in got.collect()} == {(18_000, 1, 18_000), (2, 1_000, 2_000)}
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
