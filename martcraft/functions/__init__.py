@@ -15,6 +15,8 @@ from martcraft.functions.exprs import (
     rate,
     round_half_even,
     sentiment,
+    short_id,
+    text_id,
 )
 
 __all__ = [
@@ -32,4 +34,6 @@ __all__ = [
     "rate",
     "round_half_even",
     "sentiment",
+    "short_id",
+    "text_id",
 ]

@@ -50,7 +50,7 @@ def store_marts(
     spark = models.spark
     location = location or default_location(spark)
     first = [name for name in MART_NAMES if name != "dim_customers_unique"]
-    frames = {name: models.mart(name) for name in first}
+    frames = {name: models.mart(name) for name in first} | {"fct_orders": models.fct_orders_to_store}
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         futures = {name: pool.submit(materialize, frames[name], name, location) for name in first}
         stored = {name: futures[name].result() for name in first}
