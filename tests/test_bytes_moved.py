@@ -3,7 +3,11 @@
 
 
 from martcraft.functions import short_id, text_id
+from martcraft.operators.marts import dim_customers_unique
+from martcraft.plans.model import MartSet
 
+from .test_plans import plan_of
+from .worked_example import raw_tables
 
 
 def test_short_ids_keep_every_text_apart(spark):
@@ -14,3 +18,11 @@ def test_short_ids_keep_every_text_apart(spark):
     assert all(r.back == r.id for r in got)
     assert len({bytes(r.short) for r in got if r.short is not None}) == len(texts) - 1
     assert {len(r.short) for r in got[:2]} == {16}
+
+
+def test_order_and_person_marts_move_no_row_three_times(spark):
+    m = MartSet(spark, raw=raw_tables(spark))
+    orders = m.fct_orders_to_store
+    assert orders.exceptAll(m.fct_orders).isEmpty() and orders.count() == m.fct_orders.count()
+    assert "Expand" not in plan_of(orders)
+    assert "Expand" not in plan_of(dim_customers_unique(m.dim_customers, orders))
