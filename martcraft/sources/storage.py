@@ -40,7 +40,7 @@ def materialize(
 ) -> DataFrame:
     """Store ``df`` under ``name`` and return the stored relation.
 
-    ``as_="table"`` writes Parquet to a new folder under ``<location>/<name>``
+    ``as_="table"`` writes zstd-compressed Parquet to a new folder under ``<location>/<name>``
     (default location: ``martcraft/`` under the session's warehouse folder), then
     points the catalog table at it, so a rerun replaces rather than appends.  The
     returned rows are those written here, whatever other writers of the table do
@@ -59,7 +59,7 @@ def materialize(
             raise ValueError(f"table {name!r} is managed by the catalog; choose another name")
     root = (location or f"{warehouse_root(spark)}/martcraft").rstrip("/")
     path = f"{root}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
     with _CATALOG_LOCK:
         spark.catalog.dropTempView(name)

@@ -1,10 +1,13 @@
 """Full refreshes move little: short ids, narrow rows, and whole rows only where they differ."""
 
+import glob
+import uuid
 
 
 from martcraft.functions import short_id, text_id
 from martcraft.operators.marts import dim_customers_unique
 from martcraft.plans.model import MartSet
+from martcraft.sources.storage import materialize
 
 from .test_plans import plan_of
 from .worked_example import raw_tables
@@ -26,3 +29,9 @@ def test_order_and_person_marts_move_no_row_three_times(spark):
     assert orders.exceptAll(m.fct_orders).isEmpty() and orders.count() == m.fct_orders.count()
     assert "Expand" not in plan_of(orders)
     assert "Expand" not in plan_of(dim_customers_unique(m.dim_customers, orders))
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
+    folder, name = f"{scratch_dir}/{uuid.uuid4().hex}", "compressed_numbers"
+    materialize(spark.range(3), name, folder)
+    assert glob.glob(f"{folder}/{name}/*/*.zstd.parquet")
