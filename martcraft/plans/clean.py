@@ -12,11 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martcraft.functions import short_id
 from martcraft.operators.joins import union_all
 from martcraft.operators.quality import MART_RULES, quality_report
 from martcraft.plans.build import default_location, store_category_lookup, store_marts
 from martcraft.plans.model import MartSet
-from martcraft.session import checkpoint_root
+from martcraft.session import scratch_path
 from martcraft.sources.storage import materialize
 
 _TABLES = (
@@ -24,6 +25,29 @@ _TABLES = (
 )
 
 
+def _kept_aside(df: DataFrame) -> DataFrame:
+    """``df`` as written to scratch, so Spark knows its size and broadcasts it in joins if it is small."""
+    path = scratch_path(df.sparkSession, "checked")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _distinct(raw: DataFrame) -> DataFrame:
+    """The distinct rows of ``raw``; only rows whose hash occurs more than once are moved and compared."""
+    # A hash skips NULLs, so where they are is hashed as well.
+    of_row = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])
+    hashes = raw.groupBy(of_row.alias("_hash")).agg(F.count(F.lit(1)).alias("n"))
+    shared, same = _kept_aside(hashes.where(F.col("n") > 1).select("_hash")), of_row == F.col("_hash")
+    compared = _kept_aside(raw.join(shared, same, "left_semi").distinct())
+    return raw.join(shared, same, "left_anti").unionByName(compared)
+
+
+def _unknown(child: DataFrame, parent: DataFrame, column: str, name: str) -> DataFrame:
+    """The ids in ``column`` of ``child``, in their short form, that ``parent`` lacks."""
+    ids = child.where(F.col(column).isNotNull()).select(short_id(column).alias(name)).distinct()
+    return _kept_aside(ids.join(parent.select(short_id(column).alias(name)), name, "left_anti"))
+
+
 def _checked(
     raw: DataFrame, faults: Mapping[str, Column], parents: Mapping[str, DataFrame], required: tuple[str, ...]
 ) -> DataFrame:
@@ -31,16 +55,20 @@ def _checked(
 
     ``faults`` maps a fault to its condition, ``parents`` an id column to the table
     that must have the id.  Only ids in ``required`` may not be NULL.
+
+    Repeats and unknown ids are looked for once and written down, so reading the result
+    again moves no rows unless those are too many to broadcast.
     """
-    rows, found = raw.distinct(), [F.when(broken, F.lit(fault)) for fault, broken in faults.items()]
+    rows, found = _distinct(raw), [F.when(broken, F.lit(fault)) for fault, broken in faults.items()]
     for column, parent in parents.items():
-        known = f"_known_{column}"
-        ids = parent.select(F.col(column).alias(known)).distinct()
-        rows = rows.join(ids, F.col(column) == F.col(known), "left")
-        unknown = F.col(known).isNull() if column in required else F.col(known).isNull() & F.col(column).isNotNull()
+        name = f"_unknown_{column}"
+        rows = rows.join(_unknown(raw, parent, column, name), short_id(column) == F.col(name), "left")
+        unknown = F.col(name).isNotNull()
+        if column in required:
+            unknown |= F.col(column).isNull()
         found.append(F.when(unknown, F.lit(f"{column} is missing or unknown")))
     listed = F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
-    return rows.select(*[F.col(c) for c in raw.columns], listed.alias("faults")).checkpoint()
+    return rows.select(*[F.col(c) for c in raw.columns], listed.alias("faults"))
 
 
 def build_clean_marts(models: MartSet, location: str | None = None) -> DataFrame:
@@ -51,7 +79,6 @@ def build_clean_marts(models: MartSet, location: str | None = None) -> DataFrame
     table replaces its previous version.
     """
     spark = models.spark
-    checkpoint_root(spark)
     location = location or default_location(spark)
     kept: dict[str, DataFrame] = {}
     checked: dict[str, DataFrame] = {}

@@ -6,6 +6,7 @@ import uuid
 
 from martcraft.functions import short_id, text_id
 from martcraft.operators.marts import dim_customers_unique
+from martcraft.plans.clean import _distinct
 from martcraft.plans.model import MartSet
 from martcraft.sources.storage import materialize
 
@@ -31,6 +32,13 @@ def test_order_and_person_marts_move_no_row_three_times(spark):
     assert "Expand" not in plan_of(dim_customers_unique(m.dim_customers, orders))
 
 
+def test_distinct_rows_are_found_without_moving_the_others(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), (None, 1), (None, 1), ("b", 2)], "x string, y int")
+    distinct = _distinct(rows)
+    assert distinct.exceptAll(rows.distinct()).isEmpty() and distinct.count() == 4
+    assert "Exchange hashpartitioning" not in plan_of(distinct)
+
+
 def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
     folder, name = f"{scratch_dir}/{uuid.uuid4().hex}", "compressed_numbers"
     materialize(spark.range(3), name, folder)
