@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys are dealt to so many ranges of their hash; a checksum for each is all that is compared where nothing changed.
-RANGES = 2**16
+RANGES = 2**22
 
 
 def _checksums(rows: DataFrame, in_range: Column, name: str) -> DataFrame:

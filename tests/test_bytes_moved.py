@@ -3,8 +3,10 @@
 import glob
 import uuid
 
+from pyspark.sql import functions as F
 
 from martcraft.functions import short_id, text_id
+from martcraft.operators.comparison import RANGES
 from martcraft.operators.marts import dim_customers_unique
 from martcraft.plans.clean import _distinct
 from martcraft.plans.model import MartSet
@@ -39,6 +41,12 @@ def test_distinct_rows_are_found_without_moving_the_others(spark):
     assert "Exchange hashpartitioning" not in plan_of(distinct)
 
 
+def test_few_unchanged_rows_share_a_range_with_a_changed_one(spark):
+    keys = spark.range(400_000).withColumn("range", F.pmod(F.xxhash64("id"), F.lit(RANGES)))
+    changed = keys.where("id % 20 = 0").select("range").distinct()
+    assert keys.join(changed, "range", "left_semi").count() < 0.1 * 400_000
+
+
 def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
     folder, name = f"{scratch_dir}/{uuid.uuid4().hex}", "compressed_numbers"
     materialize(spark.range(3), name, folder)
